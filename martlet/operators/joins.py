@@ -1,0 +1,34 @@
+"""Join helpers that broadcast only a side whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be broadcast by ``sized_join``.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    The probe reads at most ``max_rows + 1`` rows, so it stays cheap for a
+    large table.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it is proven small, else unchanged.
+
+    An unmarked side is joined by a shuffle join, with adaptive execution
+    free to switch strategy from runtime sizes.
+    """
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def sized_join(
+    large: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
+    """Join ``large`` with ``small``, broadcasting ``small`` only when it is proven small."""
+    return large.join(maybe_broadcast(small, max_rows), on, how)
