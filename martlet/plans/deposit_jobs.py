@@ -185,3 +185,19 @@ f AS (SELECT *, COALESCE(lower_bound < upper_bound, false) AS lower_bound_less_t
 SELECT * FROM f
 WHERE NOT lower_bound_less_than_upper_bound OR NOT upper_bound_less_than_or_equal_next_lower_bound
 """
+
+
+def deposit_terms_current_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Maintain the current-state deposit table by merging the feed per change date.
+
+    Dates are merged a month's worth per commit; a replay of the same feed
+    changes nothing.  ``store`` is the folder of the maintained table (a
+    fresh one by default).
+    """
+    from martlet.plans.incremental import upsert_current_deposits
+    from martlet.session import run_dir
+
+    folder = store or run_dir(spark, "deposits-upsert")
+    feed = _deposits(spark, root)
+    upsert_current_deposits(feed, folder, batches_per_commit=31)
+    return upsert_current_deposits(feed, folder, batches_per_commit=31)

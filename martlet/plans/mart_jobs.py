@@ -143,3 +143,18 @@ def export_reports(
     audits = read_table(spark, root, "quality_audits")
     folder = out or run_dir(spark, "reports")
     return sinks.export_reports(spark, report_frames(kpis, audits, as_of), folder)
+
+
+def incremental_kpis_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Keep the mart current by merging export dates in arrival order.
+
+    Dates are merged a month's worth per commit; a second pass over the same
+    input finds every date in the log and changes nothing.  ``store`` is
+    the folder of the maintained mart (a fresh one by default).
+    """
+    from martlet.plans.incremental import upsert_customer_kpis
+
+    folder = store or run_dir(spark, "kpis-upsert")
+    raw = read_table(spark, root, "contact_raw")
+    upsert_customer_kpis(raw, folder, batches_per_commit=31)
+    return upsert_customer_kpis(raw, folder, batches_per_commit=31)
