@@ -257,6 +257,25 @@ def check_equal_rowcount(a: DataFrame, b: DataFrame, by: Sequence[str] = (), str
     )
 
 
+def check_rowcount_under_dedupe(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``check_equal_rowcount(df, df.distinct(), by)`` computed in one scan.
+
+    Rows are first counted per distinct whole row; per group, ``count_a`` is
+    the sum of those counts and ``count_b`` the number of distinct rows.
+    Groups with a NULL key are not compared, as in the two-table check.
+    """
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    keyed = per_row
+    for c in by:
+        keyed = keyed.where(F.col(c).isNotNull())
+    return (
+        keyed.groupBy(*by)
+        .agg(F.sum("__n").alias("count_a"), F.count(F.lit(1)).alias("count_b"))
+        .withColumn("diff_count", F.col("count_a") - F.col("count_b"))
+        .where(F.col("diff_count") > 0)
+    )
+
+
 def check_fewer_rows_than(a: DataFrame, b: DataFrame, by: Sequence[str] = (), strict: bool = False) -> DataFrame:
     """Groups where ``a`` does not have strictly fewer rows than ``b``.
 

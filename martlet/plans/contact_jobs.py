@@ -145,9 +145,12 @@ def dedupe_raw_contacts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_equal_rowcount(spark: SparkSession, root: str) -> DataFrame:
-    """Export files whose row count shrinks under de-duplication (re-delivered files)."""
-    raw = _raw(spark, root)
-    return checks.check_equal_rowcount(raw, raw.distinct(), ["source_file"])
+    """Export files whose row count shrinks under de-duplication (re-delivered files).
+
+    Compares each file's rows in the raw table with those of its
+    de-duplicated copy; both counts come from one scan and one shuffle.
+    """
+    return checks.check_rowcount_under_dedupe(_raw(spark, root), ["source_file"])
 
 
 def validate_raw_contacts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

@@ -96,3 +96,20 @@ def stream_landing_host_counts(spark: SparkSession, root: str, folder: str | Non
     stream = landing_host_counts_stream(stream_table(spark, root, "landing_hits", max_files_per_trigger=1))
     _run_to_end(stream, sink, f"{base}/checkpoint", "landing_hosts_stream")
     return sink.read(spark)
+
+
+# Reference SQL (DuckDB dialect) for the final results of the streams.
+
+STREAM_AUDIT_TREND_SQL = """
+SELECT CAST(audit_timestamp AT TIME ZONE 'UTC' AS DATE) AS audit_date, status, COUNT(*) AS daily_checks
+FROM quality_audits WHERE audit_timestamp IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_LANDING_HOST_COUNTS_SQL = """
+WITH h AS (SELECT DISTINCT hit_id,
+                  time_bucket(INTERVAL 1 HOUR, hit_at) AS window_start,
+                  split_part(split_part(replace(replace(replace(url, 'android-app://', ''), 'http://', ''),
+                    'https://', ''), '/', 1), '?', 1) AS url_host
+           FROM landing_hits)
+SELECT window_start, url_host, COUNT(*) AS hits FROM h GROUP BY ALL
+"""
