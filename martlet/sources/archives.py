@@ -115,6 +115,16 @@ def _unpack_batches(batches: Iterator[pd.DataFrame], members=tuple(LAYOUT_MEMBER
                 yield pd.DataFrame(out, columns=UNPACKED_SCHEMA.fieldNames())
 
 
+def read_archive_files(spark, path: str, pattern: str = "*.zip") -> DataFrame:
+    """Archives stored as files: ``archive_name`` (file path), ``received_at``, ``content``."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", True).load(path)
+    return files.select(
+        F.col("path").alias("archive_name"),
+        F.col("modificationTime").alias("received_at"),
+        F.col("content"),
+    )
+
+
 def distinct_archives(archives: DataFrame) -> DataFrame:
     """One delivery per archive name: the earliest received.
 
