@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlet.operators import checks
 from martlet.plans import audit, mart, reports
-from martlet.session import run_dir, warehouse_dir
+from martlet.session import run_dir, shared_dir, warehouse_dir
 from martlet.sources import sinks
 from martlet.sources.tables import read_table
 
@@ -29,6 +29,17 @@ def customer_kpis_frame(spark: SparkSession, root: str) -> DataFrame:
     return mart.build_customer_kpis(read_table(spark, root, "contact_raw"))
 
 
+def materialized_customer_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """The mart computed once and checkpointed to the shared folder.
+
+    Jobs that read the mart in several branches (unions, several
+    aggregates, nine reports) use this, so the raw contacts are scanned
+    and aggregated once rather than once per branch.
+    """
+    shared_dir(spark)
+    return customer_kpis_frame(spark, root).checkpoint(eager=True)
+
+
 def build_customer_kpis(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Build the mart from every raw contact and store it as table ``customer_kpis``."""
     location = warehouse or warehouse_dir(spark)
@@ -49,7 +60,7 @@ def segment_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_overview(spark: SparkSession, root: str) -> DataFrame:
     """Report 2: Overall and per-segment mean rate, sums and distinct customers."""
-    return reports.kpi_overview(customer_kpis_frame(spark, root))
+    return reports.kpi_overview(materialized_customer_kpis(spark, root))
 
 
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +80,8 @@ def conversion_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def executive_summary(spark: SparkSession, root: str) -> DataFrame:
     """Report 9: headline figures of the mart and the failed audit count."""
-    return reports.executive_summary(customer_kpis_frame(spark, root), read_table(spark, root, "quality_audits"))
+    kpis = materialized_customer_kpis(spark, root)
+    return reports.executive_summary(kpis, read_table(spark, root, "quality_audits"))
 
 
 def daily_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +101,7 @@ def kpi_violation_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def test_customer_kpis(spark: SparkSession, root: str) -> DataFrame:
     """The mart's six declared checks with failures and warn/error flags."""
-    return audit.test_customer_kpis(customer_kpis_frame(spark, root))
+    return audit.test_customer_kpis(materialized_customer_kpis(spark, root))
 
 
 def audit_customer_kpis(
@@ -116,7 +128,10 @@ def check_fewer_rows_than(spark: SparkSession, root: str) -> DataFrame:
 def check_mart_equality(spark: SparkSession, root: str) -> DataFrame:
     """Compare the mart over all raw rows with the mart over de-duplicated rows."""
     raw = read_table(spark, root, "contact_raw")
-    return checks.check_equality(mart.build_customer_kpis(raw), mart.build_customer_kpis(raw.distinct()))
+    shared_dir(spark)
+    full = mart.build_customer_kpis(raw).checkpoint(eager=True)
+    deduplicated = mart.build_customer_kpis(raw.distinct()).checkpoint(eager=True)
+    return checks.check_equality(full, deduplicated)
 
 
 def report_frames(kpis: DataFrame, audits: DataFrame, as_of) -> dict[str, object]:
@@ -139,7 +154,7 @@ def export_reports(
     spark: SparkSession, root: str, as_of: dt.datetime | str | None = SEASON_AS_OF, out: str | None = None
 ) -> DataFrame:
     """Publish the nine reports as CSV datasets and return the per-report status."""
-    kpis = customer_kpis_frame(spark, root)
+    kpis = materialized_customer_kpis(spark, root)
     audits = read_table(spark, root, "quality_audits")
     folder = out or run_dir(spark, "reports")
     return sinks.export_reports(spark, report_frames(kpis, audits, as_of), folder)
