@@ -18,6 +18,10 @@ from martlet.session import run_dir
 from martlet.sources.tables import stream_table
 from martlet.streaming.sink import KeyedUpsertSink
 
+# Files per micro-batch.  Each micro-batch rewrites the published table once,
+# so larger batches amortize that rewrite when many files arrive at once.
+FILES_PER_TRIGGER = 64
+
 
 def _run_to_end(stream: DataFrame, sink: KeyedUpsertSink, checkpoint: str, name: str) -> None:
     query = (
@@ -52,11 +56,13 @@ def customer_kpis_stream(contacts: DataFrame) -> DataFrame:
     )
 
 
-def stream_customer_kpis(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def stream_customer_kpis(
+    spark: SparkSession, root: str, folder: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER
+) -> DataFrame:
     """Maintain the KPI mart while raw contact files arrive; return the published mart."""
     base = folder or run_dir(spark, "stream-kpis")
     sink = KeyedUpsertSink(f"{base}/mart", ["customer_id", "customer_segment"])
-    stream = customer_kpis_stream(stream_table(spark, root, "contact_raw", max_files_per_trigger=1))
+    stream = customer_kpis_stream(stream_table(spark, root, "contact_raw", max_files_per_trigger=files_per_trigger))
     _run_to_end(stream, sink, f"{base}/checkpoint", "customer_kpis_stream")
     return sink.read(spark)
 
@@ -70,11 +76,13 @@ def audit_trend_stream(audits: DataFrame) -> DataFrame:
     )
 
 
-def stream_audit_trend(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def stream_audit_trend(
+    spark: SparkSession, root: str, folder: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER
+) -> DataFrame:
     """Count audit rows per day and status as they are appended; return the counts."""
     base = folder or run_dir(spark, "stream-audit-trend")
     sink = KeyedUpsertSink(f"{base}/trend", ["audit_date", "status"])
-    stream = audit_trend_stream(stream_table(spark, root, "quality_audits", max_files_per_trigger=1))
+    stream = audit_trend_stream(stream_table(spark, root, "quality_audits", max_files_per_trigger=files_per_trigger))
     _run_to_end(stream, sink, f"{base}/checkpoint", "audit_trend_stream")
     return sink.read(spark)
 
@@ -89,11 +97,13 @@ def landing_host_counts_stream(hits: DataFrame) -> DataFrame:
     )
 
 
-def stream_landing_host_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def stream_landing_host_counts(
+    spark: SparkSession, root: str, folder: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER
+) -> DataFrame:
     """Hourly hits per landing host from the hit stream; return the counts."""
     base = folder or run_dir(spark, "stream-landing-hosts")
     sink = KeyedUpsertSink(f"{base}/hosts", ["window_start", "url_host"])
-    stream = landing_host_counts_stream(stream_table(spark, root, "landing_hits", max_files_per_trigger=1))
+    stream = landing_host_counts_stream(stream_table(spark, root, "landing_hits", max_files_per_trigger=files_per_trigger))
     _run_to_end(stream, sink, f"{base}/checkpoint", "landing_hosts_stream")
     return sink.read(spark)
 

@@ -151,10 +151,11 @@ def test_stream_restart_resumes_without_double_counting(spark, sf001, tmp_path):
     for i in range(2):
         pq.write_table(parts[i], table_dir / f"part-{i}.parquet")
     folder = str(tmp_path / "stream")
-    streaming.stream_customer_kpis(spark, str(tmp_path / "tables"), folder=folder)
+    tables = str(tmp_path / "tables")
+    streaming.stream_customer_kpis(spark, tables, folder=folder, files_per_trigger=1)
     pq.write_table(parts[2], table_dir / "part-2.parquet")
-    done = streaming.stream_customer_kpis(spark, str(tmp_path / "tables"), folder=folder)
-    again = streaming.stream_customer_kpis(spark, str(tmp_path / "tables"), folder=folder)
+    done = streaming.stream_customer_kpis(spark, tables, folder=folder, files_per_trigger=1)
+    again = streaming.stream_customer_kpis(spark, tables, folder=folder, files_per_trigger=1)
     full = mart_jobs.customer_kpis_frame(spark, sf001)
     assert done.exceptAll(full).count() == 0 and full.exceptAll(done).count() == 0
     assert again.exceptAll(done).count() == 0 and done.exceptAll(again).count() == 0
