@@ -278,3 +278,35 @@ WITH a AS (SELECT client_ref AS value, COUNT(*) AS num_rows FROM contact_raw GRO
 b AS (SELECT client_ref AS value, COUNT(*) AS num_rows FROM landing_hits GROUP BY 1)
 (SELECT * FROM a EXCEPT SELECT * FROM b) UNION ALL (SELECT * FROM b EXCEPT SELECT * FROM a)
 """
+
+
+def contact_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery lag of dialer exports, per export date.
+
+    The export date is the date in the file path.  ``late_contacts`` counts
+    calls made two or more days (UTC) before their export date;
+    ``max_lag_days`` is the largest gap; ``late_share`` is late over all.
+    """
+    from martlet.plans.incremental import export_date
+
+    raw = _raw(spark, root).select(
+        F.to_date(export_date(), "yyyy-MM-dd").alias("export_date"), fn.utc_date("contacted_at").alias("call_date")
+    )
+    lag = F.datediff(F.col("export_date"), F.col("call_date"))
+    return raw.groupBy("export_date").agg(
+        F.count(F.lit(1)).alias("contacts"),
+        F.count_if(lag >= 2).alias("late_contacts"),
+        F.max(lag).cast("bigint").alias("max_lag_days"),
+        (F.count_if(lag >= 2) / F.count(F.lit(1))).alias("late_share"),
+    )
+
+
+CONTACT_LATE_ARRIVALS_SQL = """
+WITH r AS (SELECT CAST(regexp_extract(source_file, '/(\\d{4}-\\d{2}-\\d{2})/', 1) AS DATE) AS export_date,
+                  CAST(contacted_at AT TIME ZONE 'UTC' AS DATE) AS call_date FROM contact_raw)
+SELECT export_date, COUNT(*) AS contacts,
+       COUNT(*) FILTER (WHERE export_date - call_date >= 2) AS late_contacts,
+       CAST(MAX(export_date - call_date) AS BIGINT) AS max_lag_days,
+       COUNT(*) FILTER (WHERE export_date - call_date >= 2) / COUNT(*) AS late_share
+FROM r GROUP BY export_date
+"""

@@ -201,3 +201,35 @@ def deposit_terms_current_upsert(spark: SparkSession, root: str, store: str | No
     feed = _deposits(spark, root)
     upsert_current_deposits(feed, folder, batches_per_commit=31)
     return upsert_current_deposits(feed, folder, batches_per_commit=31)
+
+
+def branch_deposit_book(spark: SparkSession, root: str) -> DataFrame:
+    """The current deposit book per branch region.
+
+    Current deposits are the latest version of each deposit.  They are
+    joined to the (small, size-checked, broadcast) branch table;
+    ``branch_known`` is false for deposits whose branch is missing or NULL.
+    Per region: deposits, active deposits (status ``active`` ignoring case
+    and blanks), total amount and mean rate.
+    """
+    current = latest_deposits(_deposits(spark, root))
+    branches = read_table(spark, root, "branches").select(F.col("branch_id").alias("b_id"), "region")
+    joined = current.join(maybe_broadcast(branches), F.col("branch_id") == F.col("b_id"), "left")
+    return joined.groupBy("region", F.col("b_id").isNotNull().alias("branch_known")).agg(
+        F.count(F.lit(1)).alias("deposits"),
+        F.count_if(F.lower(F.trim(F.col("status"))) == "active").alias("active_deposits"),
+        F.sum("amount").alias("total_amount"),
+        F.avg("rate_pct").alias("avg_rate_pct"),
+    )
+
+
+BRANCH_DEPOSIT_BOOK_SQL = """
+WITH cur AS (SELECT * EXCLUDE (rn) FROM (
+       SELECT *, row_number() OVER (PARTITION BY term_id ORDER BY version DESC) AS rn FROM deposit_terms)
+     WHERE rn = 1)
+SELECT b.region, b.branch_id IS NOT NULL AS branch_known, COUNT(*) AS deposits,
+       COUNT(*) FILTER (WHERE lower(trim(c.status)) = 'active') AS active_deposits,
+       SUM(c.amount) AS total_amount, AVG(c.rate_pct) AS avg_rate_pct
+FROM cur c LEFT JOIN branches b ON c.branch_id = b.branch_id
+GROUP BY ALL
+"""
