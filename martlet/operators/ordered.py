@@ -85,8 +85,11 @@ def assign_row_ids(
 
     With ``order_by`` the ids follow that (ascending) order; rows that tie on
     it get consecutive ids in an arbitrary order.  Without it the ids follow
-    the order in which Spark reads the rows.  The offsets table has one row
-    per partition, so broadcasting it is bounded by the partition count.
+    the order in which Spark reads the rows; the counting pass and the
+    numbering pass read ``df`` twice within one query, so ``df`` must read
+    back the same rows per partition (a table scan does); otherwise pass
+    ``order_by``.  The offsets table has one row per partition, so
+    broadcasting it is bounded by the partition count.
     """
     if order_by:
         positioned = range_sorted(df, order_by, num_partitions)

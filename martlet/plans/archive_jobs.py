@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from martlet.operators.reshape import union_relations
 from martlet.plans import audit, mart
 from martlet.plans.mart_jobs import AUDIT_LOG_TABLE, SEASON_AS_OF, report_frames
-from martlet.session import run_dir, warehouse_dir
+from martlet.session import run_dir, shared_dir, warehouse_dir
 from martlet.sources import archives as arch
 from martlet.sources import sinks
 from martlet.sources.tables import read_table
@@ -28,8 +28,13 @@ def ingest_contact_archives(spark: SparkSession, root: str, warehouse: str | Non
 
 
 def union_contact_layouts(spark: SparkSession, root: str) -> DataFrame:
-    """Contacts of both export layouts in one table, by column name, tagged by layout."""
-    unpacked = arch.unpack_archives(read_table(spark, root, "contact_archives"))
+    """Contacts of both export layouts in one table, by column name, tagged by layout.
+
+    The unpacked lines are checkpointed once, so each archive is unzipped
+    once although both layout relations read them.
+    """
+    shared_dir(spark)
+    unpacked = arch.unpack_archives(read_table(spark, root, "contact_archives")).checkpoint(eager=True)
     relations = {layout: arch.layout_rows(unpacked, layout, keep=()) for layout in arch.LAYOUTS}
     return union_relations(relations, source_column_name="_source_relation")
 

@@ -145,37 +145,35 @@ def normalized_header(header: Column) -> Column:
     return F.transform(header, lambda h: F.regexp_replace(F.lower(F.trim(h)), "[ .]", "_"))
 
 
+def _typed_fields(by_name: Column, layout: Sequence[tuple[str, T.DataType]]) -> list[Column]:
+    cols = []
+    for name, dtype in layout:
+        raw = F.nullif(by_name.getItem(name), F.lit(""))
+        cols.append((raw if isinstance(dtype, T.StringType) else raw.try_cast(dtype)).alias(name))
+    return cols
+
+
+def _by_name() -> Column:
+    return F.map_from_arrays(normalized_header(F.col("header")), F.col("fields"))
+
+
 def layout_rows(unpacked: DataFrame, layout: str, keep: Sequence[str] = ("archive_name",)) -> DataFrame:
     """Typed rows of one export layout, columns named by the normalized header.
 
     Empty fields are NULL; text is kept exactly; numbers that do not parse
     are NULL.
     """
-    rows = unpacked.where(F.col("layout") == layout)
-    by_name = F.map_from_arrays(normalized_header(F.col("header")), F.col("fields"))
-    rows = rows.select(*keep, by_name.alias("__m"))
-    cols = []
-    for name, dtype in LAYOUTS[layout]:
-        raw = F.nullif(F.col("__m").getItem(name), F.lit(""))
-        cols.append((raw if isinstance(dtype, T.StringType) else raw.try_cast(dtype)).alias(name))
-    return rows.select(*keep, *cols)
+    rows = unpacked.where(F.col("layout") == layout).select(*keep, _by_name().alias("__m"))
+    return rows.select(*keep, *_typed_fields(F.col("__m"), LAYOUTS[layout]))
 
 
 def contacts_from_archives(archives: DataFrame) -> DataFrame:
     """Raw contacts from delivered archives: the archive name, 20 attributes and ``y``.
 
-    Lines of the older layout have no ``day_of_week`` nor economic
-    indicators (NULL there) and lose their ``balance`` and ``day`` columns.
+    Columns are looked up by normalized header name, so lines of the older
+    layout get NULL for the columns they lack (``day_of_week`` and the
+    economic indicators) and their ``balance`` and ``day`` are left out.
+    Each archive is unpacked once.
     """
-    unpacked = unpack_archives(archives)
-    out = None
-    target = ["archive_name", *[n for n, _ in ADDITIONAL_LAYOUT]]
-    types = dict(ADDITIONAL_LAYOUT)
-    for layout in LAYOUTS:
-        rows = layout_rows(unpacked, layout)
-        present = set(rows.columns)
-        aligned = rows.select(
-            *[F.col(c) if c in present else F.lit(None).cast(types[c]).alias(c) for c in target]
-        )
-        out = aligned if out is None else out.unionByName(aligned)
-    return out
+    unpacked = unpack_archives(archives).select("archive_name", _by_name().alias("__m"))
+    return unpacked.select("archive_name", *_typed_fields(F.col("__m"), ADDITIONAL_LAYOUT))
