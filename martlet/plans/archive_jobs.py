@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -15,15 +16,19 @@ from martlet.sources import archives as arch
 from martlet.sources import sinks
 from martlet.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def ingest_contact_archives(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Load the delivered archives into table ``raw_contacts``, replacing it.
 
-    Returns the stored rows; the loaded row count is logged by the writer.
+    The number of loaded rows is counted while writing and logged.  Returns
+    the stored rows.
     """
     location = warehouse or warehouse_dir(spark)
     contacts = arch.contacts_from_archives(read_table(spark, root, "contact_archives"))
     written = sinks.replace_table(contacts, location, "raw_contacts")
+    log.info("loaded %d contacts into %s", written.rows, written.path)
     return spark.read.parquet(written.path)
 
 

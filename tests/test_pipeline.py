@@ -216,3 +216,26 @@ def test_plans_push_filters_and_stay_in_the_jvm(spark, sf001):
         assert "Python" not in plan and "MapInPandas" not in plan
     pruned = contact_jobs.flag_conversions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<source_file:string,source_line:bigint,y:string>" in pruned
+
+
+def test_read_delimited_keeps_text_and_infers_types(spark, tmp_path):
+    # Made-up export lines for the test, with a dotted header and a blank-padded value.
+    path = tmp_path / "export.csv"
+    path.write_text('"age";"job";"emp.var.rate";"y"\r\n30;" admin.";1.1;"yes"\r\n;"";-0.5;"no"\r\n')
+    from martlet.operators.reshape import normalize_column_names
+    from martlet.sources.delimited import read_delimited
+
+    df = normalize_column_names(read_delimited(spark, str(path)))
+    assert df.columns == ["age", "job", "emp_var_rate", "y"]
+    assert dict(df.dtypes)["age"] == "int" and dict(df.dtypes)["emp_var_rate"] == "double"
+    assert [tuple(r) for r in df.collect()] == [(30, " admin.", 1.1, "yes"), (None, None, -0.5, "no")]
+
+
+def test_archives_read_from_files(spark, sf001, tmp_path):
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    for row in pq.read_table(f"{sf001}/contact_archives.parquet").to_pylist():
+        (folder / os.path.basename(row["archive_name"])).write_bytes(row["content"])
+    files = arch.read_archive_files(spark, str(folder))
+    assert files.columns == ["archive_name", "received_at", "content"]
+    assert arch.contacts_from_archives(files).count() == len(_brute_force_archive_rows(sf001))
