@@ -3,14 +3,16 @@
 A streaming aggregation in ``update`` mode emits, per micro-batch, the new
 full value of every key that changed.  ``KeyedUpsertSink`` merges those rows
 into a stored table: rows of the changed keys are replaced, the rest kept.
-Each micro-batch writes a complete new version named after its epoch; a
-replayed epoch whose version already exists is skipped, so restarts never
-apply a batch twice.  Progress and aggregation state live in the query's
+Each micro-batch writes a complete new version named after its epoch (plus
+an attempt id, so a half-written attempt is never reused or removed); a
+replayed epoch that already has a complete version is skipped, so restarts
+never apply a batch twice.  Progress and aggregation state live in the query's
 checkpoint folder.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,23 +28,23 @@ class KeyedUpsertSink:
         self.store = store.rstrip("/")
         self.keys = list(keys)
 
-    def _version(self, epoch: int) -> str:
-        return f"{self.store}/e{epoch:015d}"
+    def _complete(self, spark: SparkSession) -> list[str]:
+        names = [n for n in fs.list_subdirs(spark, self.store) if n.startswith("e")]
+        return [n for n in names if fs.exists(spark, f"{self.store}/{n}/_SUCCESS")]
 
     def current(self, spark: SparkSession) -> str | None:
         """Path of the newest complete version."""
-        for name in reversed(fs.list_subdirs(spark, self.store)):
-            path = f"{self.store}/{name}"
-            if name.startswith("e") and fs.exists(spark, f"{path}/_SUCCESS"):
-                return path
-        return None
+        complete = self._complete(spark)
+        return f"{self.store}/{complete[-1]}" if complete else None
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        target = self._version(epoch)
-        if fs.exists(spark, f"{target}/_SUCCESS"):
+        prefix = f"e{epoch:015d}-"
+        complete = self._complete(spark)
+        if any(n.startswith(prefix) for n in complete):
             return
-        previous = self.current(spark)
+        target = f"{self.store}/{prefix}{uuid.uuid4().hex[:8]}"
+        previous = f"{self.store}/{complete[-1]}" if complete else None
         if previous is None:
             merged = batch
         else:
@@ -53,7 +55,7 @@ class KeyedUpsertSink:
                 term = old[k].eqNullSafe(changed[f"__k{i}"])
                 cond = term if cond is None else cond & term
             merged = old.join(changed, cond, "left_anti").unionByName(batch.select(*old.columns))
-        merged.write.mode("overwrite").parquet(target)
+        merged.write.mode("errorifexists").parquet(target)
 
     def read(self, spark: SparkSession) -> DataFrame:
         path = self.current(spark)

@@ -103,10 +103,11 @@ def test_export_continues_past_a_failing_report(spark, tmp_path):
     out = sinks.export_reports(spark, {"Uno": ok, "Dos": broken, "Tres Conversión": ok}, str(tmp_path))
     rows = [tuple(r) for r in out.collect()]
     assert rows == [("Uno", 1, "ok", None), ("Dos", None, "error", "source table missing"), ("Tres Conversión", 1, "ok", None)]
-    again = sinks.export_reports(spark, {"Uno": ok}, str(tmp_path))
-    assert again.first().rows == 1
-    assert spark.read.option("header", True).csv(str(tmp_path / "uno")).count() == 1
-    assert os.path.isdir(tmp_path / "tres_conversion")
+    again = sinks.export_reports(spark, {"Uno": ok.union(ok)}, str(tmp_path))
+    assert again.first().rows == 2
+    current = sinks.current_report(spark, str(tmp_path), "Uno")
+    assert spark.read.option("header", True).csv(current).count() == 2
+    assert sinks.current_report(spark, str(tmp_path), "Tres Conversión").startswith(str(tmp_path / "tres_conversion"))
 
 
 def test_versioned_replace_never_exposes_partial_tables(spark, tmp_path):
