@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from martlet.operators.reshape import union_relations
 from martlet.plans import audit, mart
-from martlet.plans.mart_jobs import AUDIT_LOG_TABLE, SEASON_AS_OF, report_frames
+from martlet.plans.mart_jobs import AUDIT_LOG_TABLE, SEASON_AS_OF, audit_log_path, report_frames
 from martlet.session import run_dir, shared_dir, warehouse_dir
 from martlet.sources import archives as arch
 from martlet.sources import sinks
@@ -60,7 +60,9 @@ def nightly_mart_run(
 
     Steps run in order and an error stops the later ones.  The raw table and
     the mart are replaced as whole new versions; the six checks are stored;
-    three audit rows are appended to the log; the nine reports are exported.
+    three audit rows are appended to the log (which starts from the
+    delivered audit history); the nine reports, audit reports included, are
+    exported from the mart and that log.
     The archives carry no client key, so each contact gets its own customer
     number.  Returns ``(dataset, row_count)`` per output.
     """
@@ -74,10 +76,11 @@ def nightly_mart_run(
     kpis = spark.read.parquet(built.path)
 
     sinks.replace_table(audit.test_customer_kpis(kpis), location, "customer_kpis_test_results")
-    appended = audit.audit_customer_kpis(kpis, f"{location}/data_quality_audits", as_of, AUDIT_LOG_TABLE)
+    log_path = audit_log_path(spark, root, location)
+    appended = audit.audit_customer_kpis(kpis, log_path, as_of, AUDIT_LOG_TABLE)
     appended_rows = len(appended.collect())
 
-    audits = read_table(spark, root, "quality_audits")
+    audits = spark.read.parquet(log_path)
     exported = sinks.export_reports(
         spark, report_frames(kpis, audits, as_of), reports_dir or run_dir(spark, "nightly-reports")
     ).collect()

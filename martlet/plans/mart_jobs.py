@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martlet.operators import checks
 from martlet.plans import audit, mart, reports
 from martlet.session import run_dir, shared_dir, warehouse_dir
-from martlet.sources import sinks
+from martlet.sources import fs, sinks
 from martlet.sources.tables import read_table
 
 # Cut-off of the 2025 campaign season that the bundled report jobs describe;
@@ -104,17 +104,32 @@ def test_customer_kpis(spark: SparkSession, root: str) -> DataFrame:
     return audit.test_customer_kpis(materialized_customer_kpis(spark, root))
 
 
+def audit_log_path(spark: SparkSession, root: str, location: str) -> str:
+    """The audit log in the warehouse, created from the delivered history when missing.
+
+    The first run copies the existing ``quality_audits`` rows into the log
+    once; later runs only append to it.
+    """
+    path = f"{location.rstrip('/')}/data_quality_audits"
+    if not fs.exists(spark, path):
+        history = read_table(spark, root, "quality_audits")
+        sinks.append_audit_log(history, path, AUDIT_LOG_TABLE)
+    return path
+
+
 def audit_customer_kpis(
     spark: SparkSession, root: str, as_of: dt.datetime | str | None = SEASON_AS_OF, warehouse: str | None = None
 ) -> DataFrame:
     """Audit the stored mart and append its three rows to the audit log.
 
-    The mart is built and stored first, then audited from storage; the log
-    lives in the warehouse folder and keeps its history across runs.
+    The mart is built and stored first, then audited from storage.  The log
+    lives in the warehouse folder, starts from the delivered audit history
+    and keeps growing across runs; the appended rows are returned.
     """
     location = warehouse or warehouse_dir(spark)
     stored = build_customer_kpis(spark, root, location)
-    return audit.audit_customer_kpis(stored, f"{location}/data_quality_audits", as_of, AUDIT_LOG_TABLE)
+    log_path = audit_log_path(spark, root, location)
+    return audit.audit_customer_kpis(stored, log_path, as_of, AUDIT_LOG_TABLE)
 
 
 def check_fewer_rows_than(spark: SparkSession, root: str) -> DataFrame:

@@ -205,7 +205,7 @@ def test_nightly_run_reports_each_output_and_rerun_is_stable(spark, sf001, tmp_p
     assert first == second and first["audit_rows_appended"] == 3 and len(first) == 12
     assert first["raw_contacts"] == first["customer_kpis"] == len(_brute_force_archive_rows(sf001))
     log = spark.read.parquet(str(tmp_path / "data_quality_audits"))
-    assert log.count() == 6
+    assert log.count() == read_table(spark, sf001, "quality_audits").count() + 6
 
 
 def test_plans_push_filters_and_stay_in_the_jvm(spark, sf001):
