@@ -94,8 +94,14 @@ def check_sequential_versions(spark: SparkSession, root: str) -> DataFrame:
     return checks.check_sequential_values(_deposits(spark, root), "version", interval=1, by=["term_id"])
 
 
-def latest_deposits(deposits: DataFrame) -> DataFrame:
-    """The highest version of each deposit, whole row."""
+def latest_deposits(deposits: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The highest version of each deposit: the whole row, or only ``columns``.
+
+    Rows sharing a deposit and version are copies, so keeping only the
+    needed columns picks the same values and lets the scan read just those.
+    """
+    if columns is not None:
+        deposits = deposits.select("term_id", "version", *[c for c in columns if c not in ("term_id", "version")])
     return ordered.latest_per_key(deposits, ["term_id"], "version")
 
 
@@ -106,7 +112,7 @@ def deduplicate_deposit_terms(spark: SparkSession, root: str) -> DataFrame:
 
 def check_deposit_ranges(spark: SparkSession, root: str) -> DataFrame:
     """Clients whose current deposits overlap in time (or are inverted)."""
-    current = latest_deposits(_deposits(spark, root))
+    current = latest_deposits(_deposits(spark, root), ["client_ref", "opened_on", "matures_on"])
     return checks.check_mutually_exclusive_ranges(
         current, "opened_on", "matures_on", partition_by=["client_ref"], gaps="allowed",
         zero_length_range_allowed=False,
@@ -212,7 +218,7 @@ def branch_deposit_book(spark: SparkSession, root: str) -> DataFrame:
     Per region: deposits, active deposits (status ``active`` ignoring case
     and blanks), total amount and mean rate.
     """
-    current = latest_deposits(_deposits(spark, root))
+    current = latest_deposits(_deposits(spark, root), ["branch_id", "status", "amount", "rate_pct"])
     branches = read_table(spark, root, "branches").select(F.col("branch_id").alias("b_id"), "region")
     joined = current.join(maybe_broadcast(branches), F.col("branch_id") == F.col("b_id"), "left")
     return joined.groupBy("region", F.col("b_id").isNotNull().alias("branch_known")).agg(
