@@ -282,7 +282,11 @@ def check_fewer_rows_than(a: DataFrame, b: DataFrame, by: Sequence[str] = (), st
     ``row_count_delta`` is the excess of ``a`` over ``b``, 1 for a tie and 0
     otherwise; only positive deltas are returned.
     """
-    paired = _paired_counts(a, b, by, strict)
+    return fewer_rows_delta(_paired_counts(a, b, by, strict))
+
+
+def fewer_rows_delta(paired: DataFrame) -> DataFrame:
+    """Add ``row_count_delta`` to groups with ``count_a`` and ``count_b``; keep positive deltas."""
     delta = (
         F.when(F.col("count_a") > F.col("count_b"), F.col("count_a") - F.col("count_b"))
         .when(F.col("count_a") == F.col("count_b"), F.lit(1))
@@ -292,6 +296,20 @@ def check_fewer_rows_than(a: DataFrame, b: DataFrame, by: Sequence[str] = (), st
     return paired.withColumn("row_count_delta", delta).where(F.col("row_count_delta") > 0)
 
 
+def _one_sided_rows(a: DataFrame, b: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct rows of ``a`` or ``b`` found on one side only, with flags ``__in_a``/``__in_b``.
+
+    Both sides are tagged, unioned and grouped on all columns once (NULL
+    equal to NULL), so each input is read and shuffled a single time and
+    repeated rows collapse in the map-side partial aggregate.
+    """
+    tagged = a.select(*cols, F.lit(True).alias("__a"), F.lit(False).alias("__b")).unionByName(
+        b.select(*cols, F.lit(False).alias("__a"), F.lit(True).alias("__b"))
+    )
+    grouped = tagged.groupBy(*cols).agg(F.max("__a").alias("__in_a"), F.max("__b").alias("__in_b"))
+    return grouped.where(F.col("__in_a") != F.col("__in_b"))
+
+
 def check_equality(
     a: DataFrame,
     b: DataFrame,
@@ -323,10 +341,9 @@ def check_equality(
             out.append(col.alias(c))
         return df.select(*out)
 
-    pa, pb = prepared(a), prepared(b)
-    return pa.subtract(pb).withColumn("which_diff", F.lit("a_minus_b")).unionByName(
-        pb.subtract(pa).withColumn("which_diff", F.lit("b_minus_a"))
-    )
+    diff = _one_sided_rows(prepared(a), prepared(b), cols)
+    label = F.when(F.col("__in_a"), F.lit("a_minus_b")).otherwise(F.lit("b_minus_a"))
+    return diff.select(*cols, label.alias("which_diff"))
 
 
 def equality_score(diff: DataFrame) -> Column:
@@ -343,7 +360,7 @@ def check_cardinality_equality(df: DataFrame, column: str, to: DataFrame, field:
     """
     fa = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("num_rows"))
     fb = to.groupBy(F.col(field).alias("value")).agg(F.count(F.lit(1)).alias("num_rows"))
-    return fa.subtract(fb).unionByName(fb.subtract(fa))
+    return _one_sided_rows(fa, fb, ["value", "num_rows"]).select("value", "num_rows")
 
 
 def check_sequential_values(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.columns import instant
-from martlet.operators.checks import Check, check_unique, run_checks
+from martlet.operators.checks import Check, check_unique, fewer_rows_delta, run_checks
 from martlet.plans.mart import CUSTOMER_KPIS_SQL
 from martlet.sources.sinks import append_audit_log
 from martlet.sources.tables import AUDIT_LOG_SCHEMA
@@ -54,6 +54,19 @@ SELECT check_name, CAST(failures AS BIGINT) AS failures, failures <> 0 AS should
 """
 
 
+def fewer_mart_rows_than_staged(kpis: DataFrame) -> DataFrame:
+    """Segments where the mart does not have fewer rows than the staged contacts.
+
+    The staged contacts of a segment are the sum of its mart rows'
+    ``total_contacts``, so both counts come from one aggregate over the
+    mart.  Returns ``(customer_segment, count_a, count_b, row_count_delta)``.
+    """
+    paired = kpis.groupBy("customer_segment").agg(
+        F.count(F.lit(1)).alias("count_a"), F.sum("total_contacts").alias("count_b")
+    )
+    return fewer_rows_delta(paired)
+
+
 def kpi_violation_counts(kpis: DataFrame) -> DataFrame:
     """One row of invariant violations, counted in a single scan.
 

@@ -116,3 +116,17 @@ def test_executive_summary_text(spark):
     assert rows[reports.SUCCESS_METRIC] == "1"
     assert rows[reports.CUSTOMERS_METRIC] == "2"
     assert rows[reports.FAILED_AUDITS_METRIC] == "1"
+
+
+def test_fewer_mart_rows_equals_two_table_check(spark):
+    from martlet.operators import checks
+
+    raw = spark.createDataFrame(
+        [(1, 20, "yes"), (1, 21, "no"), (2, 40, "no"), (3, 45, "yes"), (None, 70, "no"), (None, 71, "no"), (4, 80, "y")],
+        "client_ref bigint, age bigint, y string",
+    )
+    staged = mart.stage_contacts(raw)
+    kpis = mart.customer_kpis(staged)
+    expected = checks.check_fewer_rows_than(kpis, mart.segment_by_age(staged), ["customer_segment"])
+    got = audit.fewer_mart_rows_than_staged(kpis)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect())) == [("adult", 2, 2, 1)]
