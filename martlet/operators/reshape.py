@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martlet.functions.names import normalized_name
+
 
 def normalize_column_names(df: DataFrame) -> DataFrame:
     """Trim and lower-case every column name, turning spaces and dots into ``_``.
 
     Values are untouched.  Two names that become equal raise ``ValueError``.
     """
-    names = [re.sub(r"[ .]", "_", c.strip().lower()) for c in df.columns]
+    names = [normalized_name(c) for c in df.columns]
     seen: dict[str, str] = {}
     for old, new in zip(df.columns, names):
         if new in seen:

@@ -2,10 +2,11 @@
 
 Spark cannot split or open a ZIP, so one Python step per archive does only
 what needs Python: it opens the outer and inner archive, picks the member
-(the preferred path first, then the fallback) and tokenizes the CSV.  It
-emits one row per data line with the file's header and the raw fields as
-text.  Everything else -- header normalization, choosing columns, empty
-fields to NULL, typing -- is done by Spark expressions afterwards.
+(the preferred path first, then the fallback), tokenizes the CSV and
+normalizes the file's header once.  It emits one row per data line whose
+raw text fields are aligned to a fixed list of known columns (NULL where
+the file has no such column).  Typing and empty-field handling are Spark
+expressions afterwards.
 
 Each archive is unpacked by exactly one task, so parallelism is one task
 per archive (or per group of archives in one input partition); output lines
@@ -27,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martlet.functions import names
 from martlet.operators.joins import maybe_broadcast
 from martlet.sources.tables import CONTACT_ATTRIBUTES
 
@@ -63,12 +65,18 @@ ADDITIONAL_LAYOUT: list[tuple[str, T.DataType]] = [*CONTACT_ATTRIBUTES, ("y", T.
 
 LAYOUTS = {"additional": ADDITIONAL_LAYOUT, "full": FULL_LAYOUT}
 
+# Every known column of either layout, in a fixed order: the current layout's
+# columns, then those only the older layout has.
+KNOWN_COLUMNS = [n for n, _ in ADDITIONAL_LAYOUT] + [
+    n for n, _ in FULL_LAYOUT if n not in {m for m, _ in ADDITIONAL_LAYOUT}
+]
+_POSITION = {n: i for i, n in enumerate(KNOWN_COLUMNS)}
+
 UNPACKED_SCHEMA = T.StructType(
     [
         T.StructField("archive_name", T.StringType()),
         T.StructField("layout", T.StringType()),
         T.StructField("line_number", T.LongType()),
-        T.StructField("header", T.ArrayType(T.StringType())),
         T.StructField("fields", T.ArrayType(T.StringType())),
     ]
 )
@@ -76,9 +84,10 @@ UNPACKED_SCHEMA = T.StructType(
 _CHUNK = 50_000
 
 # The unpacking function runs in executor Python workers; shipping this
-# module's code with the task means executors do not need the package
-# installed.
+# module's code (and the name rule it uses) with the task means executors do
+# not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(names)
 
 
 def _open_member(name: str, content: bytes, members: Sequence[tuple[str, str, str]]) -> tuple[str, bytes]:
@@ -99,15 +108,20 @@ def _unpack_batches(batches: Iterator[pd.DataFrame], members=tuple(LAYOUT_MEMBER
         for name, content in zip(batch["archive_name"], batch["content"]):
             layout, data = _open_member(name, bytes(content), members)
             reader = csv.reader(io.StringIO(data.decode("utf-8"), newline=""), delimiter=";", quotechar='"')
-            header = None
+            slots = None
             out: list[tuple] = []
             for line_number, fields in enumerate(reader, start=1):
-                if header is None:
-                    header = fields
+                if slots is None:
+                    # Position in KNOWN_COLUMNS of each header field (None: unknown column).
+                    slots = [_POSITION.get(names.normalized_name(h)) for h in fields]
                     continue
                 if not fields:
                     continue
-                out.append((name, layout, line_number, header, fields))
+                aligned: list[str | None] = [None] * len(KNOWN_COLUMNS)
+                for slot, value in zip(slots, fields):
+                    if slot is not None:
+                        aligned[slot] = value
+                out.append((name, layout, line_number, aligned))
                 if len(out) >= _CHUNK:
                     yield pd.DataFrame(out, columns=UNPACKED_SCHEMA.fieldNames())
                     out = []
@@ -140,40 +154,30 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
     return distinct_archives(archives).select("archive_name", "content").mapInPandas(_unpack_batches, UNPACKED_SCHEMA)
 
 
-def normalized_header(header: Column) -> Column:
-    """Header names trimmed, lower-cased, with spaces and dots turned into ``_``."""
-    return F.transform(header, lambda h: F.regexp_replace(F.lower(F.trim(h)), "[ .]", "_"))
-
-
-def _typed_fields(by_name: Column, layout: Sequence[tuple[str, T.DataType]]) -> list[Column]:
+def _typed_fields(layout: Sequence[tuple[str, T.DataType]]) -> list[Column]:
     cols = []
     for name, dtype in layout:
-        raw = F.nullif(by_name.getItem(name), F.lit(""))
+        raw = F.nullif(F.col("fields")[_POSITION[name]], F.lit(""))
         cols.append((raw if isinstance(dtype, T.StringType) else raw.try_cast(dtype)).alias(name))
     return cols
 
 
-def _by_name() -> Column:
-    return F.map_from_arrays(normalized_header(F.col("header")), F.col("fields"))
-
-
 def layout_rows(unpacked: DataFrame, layout: str, keep: Sequence[str] = ("archive_name",)) -> DataFrame:
     """Typed rows of one export layout, columns named by the normalized header.
 
     Empty fields are NULL; text is kept exactly; numbers that do not parse
     are NULL.
     """
-    rows = unpacked.where(F.col("layout") == layout).select(*keep, _by_name().alias("__m"))
-    return rows.select(*keep, *_typed_fields(F.col("__m"), LAYOUTS[layout]))
+    rows = unpacked.where(F.col("layout") == layout)
+    return rows.select(*keep, *_typed_fields(LAYOUTS[layout]))
 
 
 def contacts_from_archives(archives: DataFrame) -> DataFrame:
     """Raw contacts from delivered archives: the archive name, 20 attributes and ``y``.
 
-    Columns are looked up by normalized header name, so lines of the older
+    Columns are matched by normalized header name, so lines of the older
     layout get NULL for the columns they lack (``day_of_week`` and the
     economic indicators) and their ``balance`` and ``day`` are left out.
     Each archive is unpacked once.
     """
-    unpacked = unpack_archives(archives).select("archive_name", _by_name().alias("__m"))
-    return unpacked.select("archive_name", *_typed_fields(F.col("__m"), ADDITIONAL_LAYOUT))
+    return unpack_archives(archives).select("archive_name", *_typed_fields(ADDITIONAL_LAYOUT))
