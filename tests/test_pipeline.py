@@ -240,3 +240,13 @@ def test_archives_read_from_files(spark, sf001, tmp_path):
     files = arch.read_archive_files(spark, str(folder))
     assert files.columns == ["archive_name", "received_at", "content"]
     assert arch.contacts_from_archives(files).count() == len(_brute_force_archive_rows(sf001))
+
+
+def test_validation_when_every_row_is_rejected(spark, tmp_path):
+    from martlet.plans.validation import split_valid
+
+    raw = spark.createDataFrame([("f", 2, None, "yes"), ("f", 3, 40, None)], "source_file string, source_line bigint, age bigint, y string")
+    rejected = sorted(tuple(r) for r in split_valid(raw, str(tmp_path)).collect())
+    assert rejected == [("f", 2, "missing_age"), ("f", 3, "missing_y")]
+    assert spark.table("contacts_validated").count() == 0
+    assert spark.table("contacts_validated").columns == raw.columns
