@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.functions.columns import instant
+from martlet.functions.columns import instant, utc_date
 from martlet.operators.joins import maybe_broadcast
 from martlet.operators.ordered import with_neighbour
 
@@ -190,8 +190,9 @@ def check_recency(
     threshold = add_interval(instant(as_of), datepart, -interval)
     newest = F.max(F.col(field))
     if ignore_time_component:
-        threshold = F.to_date(threshold)
-        newest = F.to_date(newest)
+        threshold = utc_date(threshold)
+        if dict(df.dtypes)[field] != "date":
+            newest = utc_date(newest)
     grouped = df.groupBy(*by).agg(newest.alias("most_recent"))
     return grouped.select(*by, "most_recent", threshold.alias("threshold")).where(
         F.col("most_recent") < F.col("threshold")
