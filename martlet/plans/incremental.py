@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martlet.functions.columns import utc_date
+from martlet.functions.columns import age_segment, conversion_flag, utc_date
 from martlet.operators.ordered import latest_per_key
 from martlet.plans import mart
 from martlet.sources import fs, sinks
@@ -58,13 +58,17 @@ def merge_batches(
     batch: Column,
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
     batches_per_commit: int = 1,
+    reduce: Callable[[DataFrame], DataFrame] | None = None,
 ) -> str | None:
     """Merge every batch of ``source`` not yet in the log, oldest first.
 
-    ``batch`` computes a sortable batch id per row.  ``merge(current,
-    rows)`` returns the complete new table from the current one (None at
-    first) and the rows of the batches being committed.  Only batch ids
-    reach the driver.  Returns the path of the current version.
+    ``batch`` computes a sortable batch id per row.  The rows of all pending
+    batches are first reduced in one pass by ``reduce`` (which receives and
+    keeps the ``__batch`` column, e.g. per-batch counts per key) and
+    checkpointed, so the source is read once however many commits follow.
+    ``merge(current, rows)`` returns the complete new table from the current
+    one (None at first) and the reduced rows of the batches being committed.
+    Only batch ids reach the driver.  Returns the path of the current version.
     """
     tagged = source.withColumn("__batch", batch)
     done = {r["batch"] for r in merged_batches(spark, store).select("batch").collect()}
@@ -72,9 +76,12 @@ def merge_batches(
     log = merged_batches(spark, store)
     commit = (log.agg(F.max("commit")).first()[0] or 0) + 1
     path = current_path(spark, store)
+    if pending:
+        staged = tagged.where(F.col("__batch").isin(pending))
+        staged = (reduce(staged) if reduce is not None else staged).checkpoint(eager=True)
     for start in range(0, len(pending), batches_per_commit):
         group = pending[start : start + batches_per_commit]
-        rows = tagged.where(F.col("__batch").isin(group)).drop("__batch")
+        rows = staged.where(F.col("__batch").isin(group)).drop("__batch")
         current = spark.read.parquet(path) if path else None
         written = sinks.write_version(merge(current, rows), store, "versions")
         stamp = dt.datetime.now(dt.timezone.utc)
@@ -98,11 +105,16 @@ def export_date(source_file: str = "source_file") -> Column:
 _COUNT_KEYS = ["customer_id", "customer_segment"]
 
 
-def _kpi_counts(raw: DataFrame) -> DataFrame:
-    staged = mart.stage_contacts(raw)
+def _batch_kpi_counts(tagged_raw: DataFrame) -> DataFrame:
+    """Per batch, customer and segment: successes and contacts (the mart's sums)."""
     return (
-        staged.select("customer_id", "converted", mart.age_segment("age").alias("customer_segment"))
-        .groupBy(*_COUNT_KEYS)
+        tagged_raw.select(
+            "__batch",
+            F.col("client_ref").cast("bigint").alias("customer_id"),
+            conversion_flag("y").alias("converted"),
+            age_segment("age").alias("customer_segment"),
+        )
+        .groupBy("__batch", *_COUNT_KEYS)
         .agg(
             F.count_if(F.col("converted") == 1).alias("successful_contacts_count"),
             F.count(F.lit(1)).alias("total_contacts"),
@@ -110,11 +122,10 @@ def _kpi_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def _merge_kpis(current: DataFrame | None, rows: DataFrame) -> DataFrame:
-    delta = _kpi_counts(rows)
-    if current is None:
-        return mart.customer_kpis_from_counts(delta).select(*mart.MART_COLUMNS)
-    both = current.select(*_COUNT_KEYS, "successful_contacts_count", "total_contacts").unionByName(delta)
+def _merge_kpis(current: DataFrame | None, counts: DataFrame) -> DataFrame:
+    both = counts if current is None else current.select(
+        *_COUNT_KEYS, "successful_contacts_count", "total_contacts"
+    ).unionByName(counts)
     summed = both.groupBy(*_COUNT_KEYS).agg(
         F.sum("successful_contacts_count").alias("successful_contacts_count"),
         F.sum("total_contacts").alias("total_contacts"),
@@ -130,7 +141,7 @@ def upsert_customer_kpis(raw: DataFrame, store: str, batches_per_commit: int = 1
     from all merged rows.  Returns the current mart.
     """
     spark = raw.sparkSession
-    path = merge_batches(spark, store, raw, export_date(), _merge_kpis, batches_per_commit)
+    path = merge_batches(spark, store, raw, export_date(), _merge_kpis, batches_per_commit, reduce=_batch_kpi_counts)
     if path is None:
         raise ValueError("no batches to merge and no stored mart")
     return spark.read.parquet(path)
@@ -139,6 +150,11 @@ def upsert_customer_kpis(raw: DataFrame, store: str, batches_per_commit: int = 1
 # -- current deposits, merged per change date -------------------------------
 
 
+def _batch_latest_deposits(tagged_feed: DataFrame) -> DataFrame:
+    """Per batch, the highest version of each deposit changed in it."""
+    return latest_per_key(tagged_feed, ["__batch", "term_id"], "version")
+
+
 def _merge_deposits(current: DataFrame | None, rows: DataFrame) -> DataFrame:
     merged = rows if current is None else current.unionByName(rows)
     return latest_per_key(merged, ["term_id"], "version")
@@ -152,7 +168,7 @@ def upsert_current_deposits(feed: DataFrame, store: str, batches_per_commit: int
     """
     spark = feed.sparkSession
     batch = F.date_format(utc_date("updated_at"), "yyyy-MM-dd")
-    path = merge_batches(spark, store, feed, batch, _merge_deposits, batches_per_commit)
+    path = merge_batches(spark, store, feed, batch, _merge_deposits, batches_per_commit, reduce=_batch_latest_deposits)
     if path is None:
         raise ValueError("no batches to merge and no stored table")
     return spark.read.parquet(path)
