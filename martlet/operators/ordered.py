@@ -197,3 +197,49 @@ def deduplicate(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[s
     ordering = [F.col(c).desc() if d == "desc" else F.col(c).asc() for c, d in parsed]
     w = Window.partitionBy(*keys).orderBy(*ordering)
     return df.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")
+
+
+def next_match_time(
+    events: DataFrame,
+    matches: DataFrame,
+    key: str,
+    time: str,
+    name: str = "next_match_time",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add to each event the earliest ``matches`` time at or after it for the same key.
+
+    An as-of lookup without emitting pairs: events and matches are sorted
+    together by (key, time), events before matches at equal times, in
+    ranges of a global sort, so a hot key is spread over many ranges.
+    Within a range the next match follows from a window over the rows
+    after each event; an event whose key continues past its range takes
+    the first match of the nearest later range that has one, when that
+    match has the same key.  NULL keys match nothing.
+    """
+    spark = events.sparkSession
+    ev = events.withColumn("__kind", F.lit(0)).withColumn("__mt", F.lit(None).cast("timestamp"))
+    mt = matches.select(
+        F.col(key), F.col(time), F.lit(1).alias("__kind"), F.col(time).alias("__mt")
+    )
+    both = ev.unionByName(mt, allowMissingColumns=True).where(F.col(key).isNotNull())
+    positioned = range_sorted(both, [key, time, "__kind"], num_partitions)
+
+    rest = Window.partitionBy(_PID, key).orderBy(_POS).rowsBetween(1, Window.unboundedFollowing)
+    local = positioned.withColumn("__next", F.min("__mt").over(rest))
+
+    # First match of each range, then for every range the first match in any later range.
+    n = positioned.rdd.getNumPartitions()
+    firsts = positioned.where(F.col("__kind") == 1).groupBy(_PID).agg(
+        F.min_by(F.struct(F.col(key).alias("k"), F.col("__mt").alias("t")), _POS).alias("__first")
+    )
+    later = Window.orderBy(_PID).rowsBetween(1, Window.unboundedFollowing)
+    carry = (
+        spark.range(n)
+        .select(F.col("id").cast("int").alias(_PID))
+        .join(firsts, _PID, "left")
+        .select(_PID, F.first("__first", ignorenulls=True).over(later).alias("__carry"))
+    )
+    joined = local.where(F.col("__kind") == 0).join(F.broadcast(carry), _PID, "left")
+    carried = F.when(F.col("__carry.k") == F.col(key), F.col("__carry.t"))
+    return joined.select(*events.columns, F.coalesce(F.col("__next"), carried).alias(name))

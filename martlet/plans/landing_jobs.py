@@ -101,3 +101,49 @@ SELECT NULLIF(split_part(split_part(url, 'utm_campaign=', 2), '&', 1), '') AS ut
        COUNT(DISTINCT {_HOST_SQL}) AS hosts
 FROM landing_hits GROUP BY 1, 2
 """
+
+
+def hit_to_subscription(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Identified landing visits followed by a subscription within ``days`` days, per campaign.
+
+    A subscription is a call whose outcome counts as converted, by the same
+    client reference, at or after the visit.  Resent hits count once.  The
+    next subscription of each visit is found with a sorted as-of lookup, so
+    a client with very many visits and calls does not produce visit-call
+    pairs.  Per ``utm_campaign`` (NULL a value): identified visits, those
+    followed by a subscription, and the distinct clients behind each.
+    """
+    from martlet.operators.ordered import next_match_time
+
+    hits = (
+        _hits(spark, root)
+        .where(F.col("client_ref").isNotNull())
+        .dropDuplicates(["hit_id"])
+        .select("hit_id", "client_ref", "hit_at", fn.url_parameter("url", "utm_campaign").alias("utm_campaign"))
+    )
+    conversions = (
+        read_table(spark, root, "contact_raw")
+        .where(fn.conversion_flag("y") == 1)
+        .select("client_ref", F.col("contacted_at").alias("hit_at"))
+    )
+    looked_up = next_match_time(hits, conversions, "client_ref", "hit_at", name="next_subscription")
+    within = F.col("next_subscription") <= F.col("hit_at") + F.make_dt_interval(F.lit(days))
+    return looked_up.groupBy("utm_campaign").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count_if(within).alias("converted_visits"),
+        F.count_distinct("client_ref").alias("visitors"),
+        F.count_distinct(F.when(within, F.col("client_ref"))).alias("converted_visitors"),
+    )
+
+
+HIT_TO_SUBSCRIPTION_SQL = """
+WITH h AS (SELECT DISTINCT hit_id, client_ref, hit_at,
+                  NULLIF(split_part(split_part(url, 'utm_campaign=', 2), '&', 1), '') AS utm_campaign
+           FROM landing_hits WHERE client_ref IS NOT NULL),
+s AS (SELECT client_ref, contacted_at FROM contact_raw WHERE lower(y) IN ('yes', 'y', '1', 'true', 't')),
+f AS (SELECT h.*, EXISTS (SELECT 1 FROM s WHERE s.client_ref = h.client_ref AND s.contacted_at >= h.hit_at
+                          AND s.contacted_at <= h.hit_at + INTERVAL 30 DAY) AS within FROM h)
+SELECT utm_campaign, COUNT(*) AS visits, COUNT(*) FILTER (WHERE within) AS converted_visits,
+       COUNT(DISTINCT client_ref) AS visitors, COUNT(DISTINCT CASE WHEN within THEN client_ref END) AS converted_visitors
+FROM f GROUP BY utm_campaign
+"""

@@ -85,3 +85,28 @@ def test_sequential_check_with_hot_term(spark):
     bad = sorted(tuple(r) for r in checks.check_sequential_values(df, "version", by=["term_id"]).collect())
     assert bad == [(1, 500, 500), (1, 2003, 2000)]
     assert df.select(F.lit(1)).count() == len(rows)
+
+
+def test_next_match_time_with_hot_key_across_ranges(spark):
+    import datetime as dt
+
+    rng = random.Random(3)
+    base = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    events = [(i, 0 if i % 2 else rng.randint(1, 5), base + dt.timedelta(hours=rng.randint(0, 500))) for i in range(600)]
+    events.append((999, None, base))
+    matches = [(0 if j % 3 else rng.randint(1, 6), base + dt.timedelta(hours=rng.randint(0, 520))) for j in range(300)]
+    matches.append((None, base))
+    ev = spark.createDataFrame(events, "id bigint, k bigint, t timestamp")
+    mt = spark.createDataFrame(matches, "k bigint, t timestamp")
+    got = {r.id: r.nxt for r in ordered.next_match_time(ev, mt, "k", "t", name="nxt", num_partitions=13).collect()}
+
+    def utc(x):
+        return x.replace(tzinfo=None)
+
+    for i, k, t in events:
+        later = [m for mk, m in matches if k is not None and mk == k and m >= t]
+        expected = utc(min(later)) if later else None
+        if k is None:
+            assert i not in got
+        else:
+            assert (got[i] is None and expected is None) or utc(got[i].replace(tzinfo=None)) == expected, (i, k, t)
