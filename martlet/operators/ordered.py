@@ -225,7 +225,15 @@ def next_match_time(
     both = ev.unionByName(mt, allowMissingColumns=True).where(F.col(key).isNotNull())
     positioned = range_sorted(both, [key, time, "__kind"], num_partitions)
 
-    rest = Window.partitionBy(_PID, key).orderBy(_POS).rowsBetween(1, Window.unboundedFollowing)
+    # Running minimum in reverse order: the frame grows by one row at a time,
+    # so each range is processed in one pass (a frame reaching to the end of
+    # the group would be recomputed for every row).  Events carry no match
+    # time, so including the current row changes nothing for them.
+    rest = (
+        Window.partitionBy(_PID, key)
+        .orderBy(F.col(_POS).desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     local = positioned.withColumn("__next", F.min("__mt").over(rest))
 
     # First match of each range, then for every range the first match in any later range.
@@ -233,12 +241,12 @@ def next_match_time(
     firsts = positioned.where(F.col("__kind") == 1).groupBy(_PID).agg(
         F.min_by(F.struct(F.col(key).alias("k"), F.col("__mt").alias("t")), _POS).alias("__first")
     )
-    later = Window.orderBy(_PID).rowsBetween(1, Window.unboundedFollowing)
+    later = Window.orderBy(F.col(_PID).desc()).rowsBetween(Window.unboundedPreceding, -1)
     carry = (
         spark.range(n)
         .select(F.col("id").cast("int").alias(_PID))
         .join(firsts, _PID, "left")
-        .select(_PID, F.first("__first", ignorenulls=True).over(later).alias("__carry"))
+        .select(_PID, F.last("__first", ignorenulls=True).over(later).alias("__carry"))
     )
     joined = local.where(F.col("__kind") == 0).join(F.broadcast(carry), _PID, "left")
     carried = F.when(F.col("__carry.k") == F.col(key), F.col("__carry.t"))
