@@ -64,3 +64,46 @@ def test_equality_matches_brute_force(spark, a, b):
     pairs_a, pairs_b = set(freq_a.items()), set(freq_b.items())
     card = Counter(tuple(r) for r in checks.check_cardinality_equality(da, "k", db, "k").collect())
     assert card == Counter(list(pairs_a - pairs_b) + list(pairs_b - pairs_a))
+
+
+URL_PIECES = st.sampled_from(
+    ["https://", "http://", "android-app://", "Host.COM", ":8080", "/", "?", "&", "cid=", "xcid=", "7", "a", "#f", "%20", "é", "="]
+)
+URLS = st.lists(URL_PIECES, min_size=0, max_size=12).map("".join)
+
+
+def _host_rule(url: str) -> str:
+    for scheme in ("android-app://", "http://", "https://"):
+        url = url.replace(scheme, "")
+    return url.split("/", 1)[0].split("?", 1)[0]
+
+
+def _path_rule(url: str) -> str:
+    for scheme in ("http://", "https://"):
+        url = url.replace(scheme, "")
+    if "/" in url:
+        rest = url.split("/", 1)[1]
+    elif "?" in url:
+        rest = url[url.index("?"):]
+    else:
+        rest = url
+    return rest.split("?", 1)[0]
+
+
+def _parameter_rule(url: str, name: str):
+    parts = url.split(f"{name}=")
+    value = parts[1].split("&", 1)[0] if len(parts) > 1 else ""
+    return value or None
+
+
+@SETTINGS
+@given(urls=st.lists(URLS, min_size=1, max_size=30))
+def test_url_rules_match_plain_python(spark, urls):
+    from martlet.functions import columns as fn
+
+    df = spark.createDataFrame([(u,) for u in urls], "u string")
+    out = df.select("u", fn.url_host("u").alias("h"), fn.url_path("u").alias("p"), fn.url_parameter("u", "cid").alias("c"))
+    for r in out.collect():
+        assert r.h == _host_rule(r.u), r.u
+        assert r.p == _path_rule(r.u), r.u
+        assert r.c == _parameter_rule(r.u, "cid"), r.u
