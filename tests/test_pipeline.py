@@ -250,3 +250,23 @@ def test_validation_when_every_row_is_rejected(spark, tmp_path):
     assert rejected == [("f", 2, "missing_age"), ("f", 3, "missing_y")]
     assert spark.table("contacts_validated").count() == 0
     assert spark.table("contacts_validated").columns == raw.columns
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_row_id_mart_ids_dense_and_rows_match(spark, request, folder, tmp_path):
+    from tests.conftest import duck
+
+    root = request.getfixturevalue(folder)
+    out = mart_jobs.build_customer_kpis_row_ids(spark, root, warehouse=str(tmp_path))
+    rows = out.collect()
+    assert sorted(r.customer_id for r in rows) == list(range(1, len(rows) + 1))
+    expected = duck(root).execute(
+        """
+        SELECT CAST(CASE WHEN lower(y) IN ('yes', 'y', '1', 'true', 't') THEN 1 ELSE 0 END AS BIGINT),
+               CAST(1 AS BIGINT),
+               CAST(CASE WHEN lower(y) IN ('yes', 'y', '1', 'true', 't') THEN 1 ELSE 0 END AS DOUBLE),
+               CASE WHEN age < 30 THEN 'young' WHEN age <= 50 THEN 'adult' ELSE 'senior' END
+        FROM contact_raw
+        """
+    ).fetchall()
+    assert_same_rows([tuple(r)[1:] for r in rows], expected)
