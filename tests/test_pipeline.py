@@ -270,3 +270,20 @@ def test_row_id_mart_ids_dense_and_rows_match(spark, request, folder, tmp_path):
         """
     ).fetchall()
     assert_same_rows([tuple(r)[1:] for r in rows], expected)
+
+
+def test_hit_stream_dedupes_across_files_and_restarts(spark, odd, tmp_path):
+    hits = pq.read_table(f"{odd}/landing_hits.parquet")
+    n = hits.num_rows
+    table_dir = tmp_path / "tables" / "landing_hits.parquet"
+    table_dir.mkdir(parents=True)
+    # The first half of the rows again as a late file: every hit in it is a resend.
+    pieces = [hits.slice(0, n // 2), hits.slice(n // 2, n - n // 2), hits.slice(0, n // 2)]
+    tables, folder = str(tmp_path / "tables"), str(tmp_path / "stream")
+    pq.write_table(pieces[0], table_dir / "part-0.parquet")
+    streaming.stream_landing_host_counts(spark, tables, folder=folder, files_per_trigger=1)
+    pq.write_table(pieces[1], table_dir / "part-1.parquet")
+    pq.write_table(pieces[2], table_dir / "part-2.parquet")
+    done = streaming.stream_landing_host_counts(spark, tables, folder=folder, files_per_trigger=1)
+    expected = streaming.stream_landing_host_counts(spark, odd, folder=str(tmp_path / "once"))
+    assert done.exceptAll(expected).count() == 0 and expected.exceptAll(done).count() == 0
