@@ -287,3 +287,19 @@ def test_hit_stream_dedupes_across_files_and_restarts(spark, odd, tmp_path):
     done = streaming.stream_landing_host_counts(spark, tables, folder=folder, files_per_trigger=1)
     expected = streaming.stream_landing_host_counts(spark, odd, folder=str(tmp_path / "once"))
     assert done.exceptAll(expected).count() == 0 and expected.exceptAll(done).count() == 0
+
+
+PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas")
+
+
+def test_no_python_outside_archive_unpacking(spark, sf001, tmp_path):
+    from martlet.jobs import all_jobs
+
+    archive_jobs_names = {"ingest_contact_archives", "union_contact_layouts", "nightly_mart_run"}
+    for name, job in all_jobs().items():
+        if name in archive_jobs_names or name.startswith("stream_"):
+            continue
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert not any(node in plan for node in PYTHON_NODES), name
+    unpack = archive_jobs.union_contact_layouts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Scan ExistingRDD" in unpack or "MapInPandas" in unpack
