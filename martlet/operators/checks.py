@@ -59,12 +59,17 @@ def check_accepted_range(
     if min_value is None and max_value is None:
         raise ValueError("give min_value, max_value or both")
     c = F.col(column)
-    bad = F.lit(False)
-    if min_value is not None:
-        bad = bad | ((c < _bound(min_value)) if inclusive else (c <= _bound(min_value)))
-    if max_value is not None:
-        bad = bad | ((c > _bound(max_value)) if inclusive else (c >= _bound(max_value)))
-    return df.where(F.coalesce(bad, F.lit(False)))
+    below = (c < _bound(min_value)) if inclusive else (c <= _bound(min_value))
+    above = (c > _bound(max_value)) if inclusive else (c >= _bound(max_value))
+    if min_value is None:
+        bad = above
+    elif max_value is None:
+        bad = below
+    else:
+        bad = below | above
+    # A NULL comparison drops the row, so NULL passes; the plain predicate is
+    # pushed down to the Parquet scan.
+    return df.where(bad)
 
 
 def check_accepted_values(df: DataFrame, column: str, values: Sequence) -> DataFrame:
@@ -94,7 +99,8 @@ def check_expression_is_true(df: DataFrame, expression: str | Column, column: st
         predicate = F.expr(f"`{column}` {expression}")
     else:
         predicate = F.expr(expression) if isinstance(expression, str) else expression
-    return df.where(~F.coalesce(predicate, F.lit(True)))
+    # NOT of a NULL predicate is NULL, which drops the row: NULL passes.
+    return df.where(~predicate)
 
 
 def check_not_empty_string(df: DataFrame, column: str, trim_whitespace: bool = True) -> DataFrame:
@@ -383,7 +389,7 @@ def check_sequential_values(
     withprev = with_neighbour(base, by, [column], [column], direction="previous", prefix="previous_")
     prev = F.col(prev_name)
     expected = add_interval(prev, datepart, interval) if datepart else prev + F.lit(interval)
-    return withprev.where(F.coalesce(F.col(column) != expected, F.lit(False))).select(*by, column, prev_name)
+    return withprev.where(F.col(column) != expected).select(*by, column, prev_name)
 
 
 def check_mutually_exclusive_ranges(

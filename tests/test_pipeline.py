@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martlet.functions.columns import utc_date
-from martlet.plans import archive_jobs, audit, contact_jobs, deposit_jobs, incremental, landing_jobs, mart, mart_jobs
+from martlet.plans import archive_jobs, audit, audit_jobs, contact_jobs, deposit_jobs, incremental, landing_jobs, mart, mart_jobs
 from martlet.sources import archives as arch
 from martlet.sources import sinks
 from martlet.sources.tables import read_table
@@ -211,6 +211,10 @@ def test_nightly_run_reports_each_output_and_rerun_is_stable(spark, sf001, tmp_p
 def test_plans_push_filters_and_stay_in_the_jvm(spark, sf001):
     missing_ref = contact_jobs.check_not_null(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "IsNull(client_ref)" in missing_ref
+    bad_age = contact_jobs.check_accepted_range(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [Or(LessThan(age,17),GreaterThan(age,100))]" in bad_age
+    trend = audit_jobs.audit_trend(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(audit_timestamp," in trend
     for job in (mart_jobs.segment_kpis, contact_jobs.dedupe_raw_contacts, deposit_jobs.check_deposit_ranges,
                 landing_jobs.campaign_traffic_by_source):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
