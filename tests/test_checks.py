@@ -178,3 +178,10 @@ def test_run_checks_flags_and_thresholds(spark):
         ("rate_range", 1, False, True),
         ("positive_only", 0, False, False),
     ]
+
+
+def test_sequential_dates_by_day(spark):
+    days = [(dt.date(2025, 1, d),) for d in (1, 2, 3, 5, 5)]
+    df = spark.createDataFrame(days, "d date")
+    bad = sorted(tuple(r) for r in checks.check_sequential_values(df, "d", interval=1, datepart="day").collect())
+    assert [r[0] for r in bad] == [dt.date(2025, 1, 5), dt.date(2025, 1, 5)]

@@ -108,3 +108,36 @@ def test_catalog_scan(spark, tmp_path):
     ]
     out = scan_tables_by_pattern(spark, "shop_%", "events_%", exclude="%backup%")
     assert out.count() == 6 and out.columns[0] == "_source_relation"
+
+
+def test_union_column_override_and_filter_on_dropped_column(spark):
+    a = spark.createDataFrame([(1, "3.5"), (2, None)], "id bigint, score string")
+    b = spark.createDataFrame([(3, 7)], "id bigint, score bigint")
+    out = reshape.union_relations([a, b], column_override={"SCORE": "double"}, source_column_name=None)
+    assert dict(out.dtypes)["score"] == "double"
+    assert sorted((r.id, r.score) for r in out.collect()) == [(1, 3.5), (2, None), (3, 7.0)]
+    kept = reshape.union_relations({"a": a, "b": b}, exclude=["score"], where="score is not null")
+    assert kept.columns == ["_source_relation", "id"] and kept.count() == 2
+    malformed = spark.createDataFrame([(4, "x")], "id bigint, score string")
+    with pytest.raises(Exception):
+        reshape.union_relations([malformed, b], column_override={"score": "double"}).collect()
+
+
+def test_pivot_other_aggregates(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 5), ("b", 3)], "g string, v bigint")
+    out = {r.g: r for r in reshape.pivot(df, ["g"], "v", [2], agg="max", cmp=">", then_value=10, else_value=-1, prefix="over_").collect()}
+    assert out["a"]["over_2"] == 10 and out["b"]["over_2"] == 10
+    counted = {r.g: r["1"] for r in reshape.pivot(df, ["g"], "v", [1], agg="sum").collect()}
+    assert counted == {"a": 1, "b": 0}
+
+
+def test_find_tables_by_prefix(spark, tmp_path):
+    from martlet.sources.catalog import find_tables_by_prefix
+    from martlet.sources.sinks import ensure_database, register_table
+
+    ensure_database(spark, "prefix_db", str(tmp_path))
+    for name in ("sales_eu", "sales_us", "sales_tmp", "costs"):
+        path = str(tmp_path / name)
+        spark.createDataFrame([(1,)], "x bigint").write.parquet(path)
+        register_table(spark, f"prefix_db.{name}", path)
+    assert find_tables_by_prefix(spark, "prefix_db", "SALES_", exclude="%tmp") == ["prefix_db.sales_eu", "prefix_db.sales_us"]
