@@ -62,15 +62,16 @@ def merge_batches(
 ) -> str | None:
     """Merge every batch of ``source`` not yet in the log, oldest first.
 
-    ``batch`` computes a sortable batch id per row.  The rows of all pending
-    batches are first reduced in one pass by ``reduce`` (which receives and
-    keeps the ``__batch`` column, e.g. per-batch counts per key) and
-    checkpointed, so the source is read once however many commits follow.
+    ``batch`` computes a sortable batch id per row (NULL is read as ``''``).
+    The rows of all pending batches are first reduced in one pass by
+    ``reduce`` (which receives and keeps the ``__batch`` column, e.g.
+    per-batch counts per key) and checkpointed, so the source is read twice
+    (batch ids, then that pass) however many commits follow.
     ``merge(current, rows)`` returns the complete new table from the current
     one (None at first) and the reduced rows of the batches being committed.
     Only batch ids reach the driver.  Returns the path of the current version.
     """
-    tagged = source.withColumn("__batch", batch)
+    tagged = source.withColumn("__batch", F.coalesce(batch.cast("string"), F.lit("")))
     done = {r["batch"] for r in merged_batches(spark, store).select("batch").collect()}
     pending = sorted(r["__batch"] for r in tagged.select("__batch").distinct().collect() if r["__batch"] not in done)
     log = merged_batches(spark, store)
