@@ -46,16 +46,22 @@ class KeyedUpsertSink:
         target = f"{self.store}/{prefix}{uuid.uuid4().hex[:8]}"
         previous = f"{self.store}/{complete[-1]}" if complete else None
         if previous is None:
-            merged = batch
-        else:
+            batch.write.mode("errorifexists").parquet(target)
+            return
+        # The changed rows are read twice (their keys and their values);
+        # keeping them avoids running the micro-batch plan twice.
+        changed_rows = batch.persist()
+        try:
             old = spark.read.parquet(previous)
-            changed = batch.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(self.keys)]).distinct()
+            changed = changed_rows.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(self.keys)]).distinct()
             cond = None
             for i, k in enumerate(self.keys):
                 term = old[k].eqNullSafe(changed[f"__k{i}"])
                 cond = term if cond is None else cond & term
-            merged = old.join(changed, cond, "left_anti").unionByName(batch.select(*old.columns))
-        merged.write.mode("errorifexists").parquet(target)
+            merged = old.join(changed, cond, "left_anti").unionByName(changed_rows.select(*old.columns))
+            merged.write.mode("errorifexists").parquet(target)
+        finally:
+            changed_rows.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
         path = self.current(spark)
