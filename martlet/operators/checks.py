@@ -353,8 +353,12 @@ def check_equality(
     return diff.select(*cols, label.alias("which_diff"))
 
 
-def equality_score(diff: DataFrame) -> Column:
-    """Failure score of ``check_equality``: rows plus the imbalance between sides."""
+def equality_score() -> Column:
+    """Failure score of ``check_equality`` as an aggregate over its result.
+
+    The score is the number of differing rows plus the absolute imbalance
+    between the two sides, e.g. ``diff.agg(equality_score())``.
+    """
     a = F.count_if(F.col("which_diff") == "a_minus_b")
     b = F.count_if(F.col("which_diff") == "b_minus_a")
     return F.count(F.lit(1)) + F.abs(a - b)

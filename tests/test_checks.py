@@ -185,3 +185,19 @@ def test_sequential_dates_by_day(spark):
     df = spark.createDataFrame(days, "d date")
     bad = sorted(tuple(r) for r in checks.check_sequential_values(df, "d", interval=1, datepart="day").collect())
     assert [r[0] for r in bad] == [dt.date(2025, 1, 5), dt.date(2025, 1, 5)]
+
+
+def test_run_checks_with_scored_two_table_checks(spark):
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, "y"), (3, "z")], "g bigint, v string")
+    b = spark.createDataFrame([(1, "x"), (2, "y"), (2, "w")], "g bigint, v string")
+    suite = [
+        Check("rowcount", offending=lambda d: checks.check_equal_rowcount(d, b, ["g"]), score=F.sum("diff_count")),
+        Check("equality", offending=lambda d: checks.check_equality(d, b), score=checks.equality_score()),
+    ]
+    out = {r.check_name: r.failures for r in run_checks(a, suite).collect()}
+    # Groups 1 and 2 differ by one row each; group 3 exists on one side only and is not compared.
+    assert out["rowcount"] == 2
+    # Distinct rows (3, z) and (2, w) are each on one side only, one per side: score 2 + 0.
+    assert out["equality"] == 2
+    lopsided = checks.check_equality(a, b.where("v <> 'w'"))
+    assert lopsided.agg(checks.equality_score()).first()[0] == 2
