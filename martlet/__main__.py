@@ -2,6 +2,7 @@
 
     python -m martlet list
     python -m martlet segment_kpis /data/campaign
+    python -m martlet segment_kpis /data/campaign --master 'local[8]'
     python -m martlet nightly_mart_run /data/campaign --show 20
     python -m martlet dedupe_raw_contacts /data/campaign --out /data/out/contacts_dedup
 
@@ -25,6 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables", nargs="?", help="folder holding the Parquet tables")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
+    parser.add_argument("--master", help="Spark master when not launched by spark-submit, e.g. local[8]")
     args = parser.parse_args(argv)
 
     jobs = all_jobs()
@@ -38,7 +40,10 @@ def main(argv: list[str] | None = None) -> int:
     if not args.tables:
         parser.error("give the folder holding the tables")
 
-    spark = SparkSession.builder.appName(f"martlet-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"martlet-{args.job}")
+    if args.master:
+        builder = builder.master(args.master).config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     result = jobs[args.job](spark, args.tables)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
