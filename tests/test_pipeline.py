@@ -307,3 +307,19 @@ def test_no_python_outside_archive_unpacking(spark, sf001, tmp_path):
         assert not any(node in plan for node in PYTHON_NODES), name
     unpack = archive_jobs.union_contact_layouts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Scan ExistingRDD" in unpack or "MapInPandas" in unpack
+
+
+def test_audit_trend_stream_restart_counts_each_row_once(spark, odd, tmp_path):
+    audits = pq.read_table(f"{odd}/quality_audits.parquet")
+    n = audits.num_rows
+    table_dir = tmp_path / "tables" / "quality_audits.parquet"
+    table_dir.mkdir(parents=True)
+    tables, folder = str(tmp_path / "tables"), str(tmp_path / "stream")
+    pq.write_table(audits.slice(0, n // 3), table_dir / "part-0.parquet")
+    streaming.stream_audit_trend(spark, tables, folder=folder, files_per_trigger=1)
+    pq.write_table(audits.slice(n // 3, n - n // 3), table_dir / "part-1.parquet")
+    done = streaming.stream_audit_trend(spark, tables, folder=folder, files_per_trigger=1)
+    again = streaming.stream_audit_trend(spark, tables, folder=folder, files_per_trigger=1)
+    expected = read_table(spark, odd, "quality_audits").where(F.col("audit_timestamp").isNotNull())
+    assert done.agg(F.sum("daily_checks")).first()[0] == expected.count()
+    assert again.exceptAll(done).count() == 0 and done.exceptAll(again).count() == 0
