@@ -323,3 +323,18 @@ def test_audit_trend_stream_restart_counts_each_row_once(spark, odd, tmp_path):
     expected = read_table(spark, odd, "quality_audits").where(F.col("audit_timestamp").isNotNull())
     assert done.agg(F.sum("daily_checks")).first()[0] == expected.count()
     assert again.exceptAll(done).count() == 0 and done.exceptAll(again).count() == 0
+
+
+def test_listing_without_a_jvm_gateway(tmp_path):
+    from martlet.sources import fs
+
+    class NoGateway:
+        sparkContext = None
+
+    (tmp_path / "v1").mkdir()
+    (tmp_path / "v2").mkdir()
+    (tmp_path / "file.txt").write_text("x")
+    assert fs.list_subdirs(NoGateway(), str(tmp_path)) == ["v1", "v2"]
+    assert fs.exists(NoGateway(), f"file:{tmp_path}/file.txt")
+    assert not fs.exists(NoGateway(), str(tmp_path / "missing"))
+    assert fs.list_subdirs(NoGateway(), str(tmp_path / "missing")) == []
