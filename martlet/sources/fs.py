@@ -13,7 +13,10 @@ from pyspark.sql import SparkSession
 
 
 def _hadoop(spark: SparkSession, path: str):
-    sc = getattr(spark, "sparkContext", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a SparkContext (Spark Connect) raise here
+        return None
     jvm = getattr(sc, "_jvm", None) if sc is not None else None
     if jvm is None:
         return None
