@@ -110,3 +110,21 @@ def test_next_match_time_with_hot_key_across_ranges(spark):
             assert i not in got
         else:
             assert (got[i] is None and expected is None) or utc(got[i].replace(tzinfo=None)) == expected, (i, k, t)
+
+
+def test_ordered_operators_on_empty_input(spark):
+    empty = spark.createDataFrame([], "k bigint, v bigint")
+    assert ordered.assign_row_ids(empty, ["k"], name="rid").count() == 0
+    assert ordered.assign_row_ids(empty, name="rid").count() == 0
+    assert ordered.with_neighbour(empty, ["k"], ["v"], ["v"]).count() == 0
+    assert checks.check_sequential_values(empty, "v", by=["k"]).count() == 0
+
+
+def test_ungrouped_ranges(spark):
+    import datetime as dt
+
+    rows = [(dt.date(2025, 1, 1), dt.date(2025, 1, 5)), (dt.date(2025, 1, 5), dt.date(2025, 1, 9)),
+            (dt.date(2025, 1, 8), dt.date(2025, 1, 20))]
+    df = spark.createDataFrame(rows, "lo date, hi date")
+    bad = [tuple(r) for r in checks.check_mutually_exclusive_ranges(df, "lo", "hi").collect()]
+    assert [(r[0], r[1], r[2]) for r in bad] == [(dt.date(2025, 1, 5), dt.date(2025, 1, 9), dt.date(2025, 1, 8))]
