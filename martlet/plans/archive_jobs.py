@@ -59,7 +59,8 @@ def nightly_mart_run(
     """The daily run: ingest, stage, build, test, audit, export.
 
     Steps run in order and an error stops the later ones.  The raw table and
-    the mart are replaced as whole new versions; the six checks are stored;
+    the mart are replaced as whole new versions in the pipeline's database
+    (``bank_marketing_dm``, beside the audit log); the six checks are stored;
     three audit rows are appended to the log (which starts from the
     delivered audit history); the nine reports, audit reports included, are
     exported from the mart and that log.
@@ -67,15 +68,21 @@ def nightly_mart_run(
     number.  Returns ``(dataset, row_count)`` per output.
     """
     location = warehouse or warehouse_dir(spark)
+    database = AUDIT_LOG_TABLE.split(".")[0]
+    tables = f"{location}/{database}"
     contacts = arch.contacts_from_archives(read_table(spark, root, "contact_archives"))
-    raw = sinks.replace_table(contacts, location, "raw_contacts")
+    raw = sinks.replace_table(contacts, tables, "raw_contacts", f"{database}.raw_contacts")
     stored_raw = spark.read.parquet(raw.path)
 
     staged = sinks.materialize_view(mart.stage_contacts(stored_raw, id_column=None), "stg_bank_marketing")
-    built = sinks.replace_table(mart.customer_kpis(staged, ids_unique=True), location, "customer_kpis")
+    built = sinks.replace_table(
+        mart.customer_kpis(staged, ids_unique=True), tables, "customer_kpis", f"{database}.customer_kpis"
+    )
     kpis = spark.read.parquet(built.path)
 
-    sinks.replace_table(audit.test_customer_kpis(kpis), location, "customer_kpis_test_results")
+    sinks.replace_table(
+        audit.test_customer_kpis(kpis), tables, "customer_kpis_test_results", f"{database}.customer_kpis_test_results"
+    )
     log_path = audit_log_path(spark, root, location)
     appended = audit.audit_customer_kpis(kpis, log_path, as_of, AUDIT_LOG_TABLE)
     appended_rows = len(appended.collect())
