@@ -310,3 +310,54 @@ SELECT export_date, COUNT(*) AS contacts,
        COUNT(*) FILTER (WHERE export_date - call_date >= 2) / COUNT(*) AS late_share
 FROM r GROUP BY export_date
 """
+
+
+def repeat_contact_intervals(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """How often and how soon clients are called again, per age segment.
+
+    Each delivered line counts once (identical re-delivered rows collapse).
+    A call's previous call is the one just before it to the same client
+    reference, ordered by call time, then file, line and segment (so the
+    result does not depend on how ties are broken); calls without a client
+    reference are left out.  Per segment of the calling row:
+    ``calls``, ``repeat_calls`` (with a previous call), ``repeat_within``
+    (previous call at most ``days`` days earlier) and ``mean_gap_days``.
+    The previous call is found on a global sort, so a client with a large
+    share of all calls is spread over many tasks.
+    """
+    calls = (
+        _raw(spark, root)
+        .distinct()
+        .where(F.col("client_ref").isNotNull())
+        .select("client_ref", "contacted_at", "source_file", "source_line", fn.age_segment("age").alias("customer_segment"))
+    )
+    with_prev = ordered.with_neighbour(
+        calls,
+        ["client_ref"],
+        ["contacted_at", "source_file", "source_line", "customer_segment"],
+        ["contacted_at"],
+        direction="previous",
+    )
+    gap_days = (F.unix_micros("contacted_at") - F.unix_micros("previous_contacted_at")) / F.lit(86_400_000_000)
+    return with_prev.groupBy("customer_segment").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count("previous_contacted_at").alias("repeat_calls"),
+        F.count_if(gap_days <= days).alias("repeat_within"),
+        F.avg(gap_days).alias("mean_gap_days"),
+    )
+
+
+REPEAT_CONTACT_INTERVALS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM contact_raw),
+w AS (SELECT CASE WHEN age < 30 THEN 'young' WHEN age <= 50 THEN 'adult' ELSE 'senior' END AS customer_segment,
+             client_ref, contacted_at, source_file, source_line
+      FROM d WHERE client_ref IS NOT NULL),
+o AS (SELECT customer_segment, contacted_at,
+             lag(contacted_at) OVER (PARTITION BY client_ref ORDER BY contacted_at, source_file, source_line,
+                                     customer_segment) AS prev
+      FROM w),
+g AS (SELECT *, (epoch_us(contacted_at) - epoch_us(prev)) / 86400000000.0 AS gap FROM o)
+SELECT customer_segment, COUNT(*) AS calls, COUNT(prev) AS repeat_calls,
+       COUNT(*) FILTER (WHERE gap <= 7) AS repeat_within, AVG(gap) AS mean_gap_days
+FROM g GROUP BY customer_segment
+"""
