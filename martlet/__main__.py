@@ -21,6 +21,7 @@ from martlet.jobs import all_jobs
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the chosen job and show or write its result."""
     parser = argparse.ArgumentParser(prog="python -m martlet", description="Run a campaign analytics job.")
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("tables", nargs="?", help="folder holding the Parquet tables")

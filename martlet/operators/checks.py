@@ -339,6 +339,7 @@ def check_equality(
     cols = list(compare_columns)
 
     def prepared(df: DataFrame) -> DataFrame:
+        """The compared columns, rounded when a precision is given."""
         out = []
         types = dict(df.dtypes)
         for c in cols:

@@ -64,6 +64,7 @@ class KeyedUpsertSink:
             changed_rows.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The published table: the newest complete version."""
         path = self.current(spark)
         if path is None:
             raise ValueError(f"nothing was written to {self.store}")
