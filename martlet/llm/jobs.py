@@ -3,14 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martlet.llm import languages, near_duplicates, packing, quality, token_counts, toxicity
+from martlet.llm import contamination, languages, near_duplicates, packing, personal_data, quality, sharding, token_counts, toxicity
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold passages of ten words of the benchmark, and how many words are affected."""
+    found = contamination.find_contamination(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    n_hit = contamination.words_covered("ranges")
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )
+
+
 def check_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are good enough to train on."""
     return quality.check_quality(_documents(spark, folder))
@@ -21,11 +33,29 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     return languages.identify_languages(_documents(spark, folder)).drop("spans")
 
 
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds e-mail addresses, IP addresses, card or phone numbers."""
+    found = personal_data.find_personal_data(_documents(spark, folder))
+    found = found.withColumn("strict", F.filter("spans", lambda s: s["strict"]))
+    kinds = F.transform("strict", lambda s: s["kind"])
+    counts = [
+        F.size(F.filter(kinds, lambda k: k == i)).cast("long").alias(f"n_{kind}")
+        for i, kind in enumerate(personal_data.KINDS)
+    ]
+    digest = F.sha2(personal_data.listed(F.col("strict")), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, personal_data.listed(F.col("spans")).alias("spans"))
+
+
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic."""
     return toxicity.classify_toxicity(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
 
 
+def assign_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of eight shards of near-equal bytes each document goes to."""
+    return sharding.assign_shards(_documents(spark, folder))
+
+
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How many tokens each document has, and which exceed a context of 4096."""
     return token_counts.count_tokens(_documents(spark, folder))
