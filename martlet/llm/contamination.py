@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.texts import as_bytes, lists, slices, stored
+from martlet.llm.texts import as_bytes, lists, slices, stored, without
 
 WINDOW = 10
 NEAR = 2  # places that each word of a proximity match may be off
@@ -213,3 +213,15 @@ def words_covered(ranges: str) -> Column:
     """Number of words that lie in at least one of the ranges."""
     places = F.flatten(F.transform(ranges, lambda r: F.sequence(r["first"], r["last"] - 1)))
     return F.size(F.array_distinct(places)).cast("long")
+
+
+def without_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``docs`` without those that hold a passage of the benchmark; all columns are returned.
+
+    Whether a document goes depends on its text alone, so rows without or with
+    repeated ids are told apart.
+    """
+    text = F.md5(F.col("text").cast("binary"))
+    found = find_contamination(docs.select(text.alias("doc_id"), "text"), benchmark, window, near=0)
+    dropped = found.where((F.size("items") > 0) & F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("key")).distinct()
+    return without(docs, F.coalesce(text, F.lit("")), stored(dropped, "contaminated"))

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm import contamination, languages, near_duplicates, packing, personal_data, quality, sharding, token_counts, toxicity
+from martlet.llm import (
+    contamination,
+    languages,
+    licences,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    sharding,
+    token_counts,
+    toxicity,
+)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,3 +80,8 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of each other, on shingles of four words."""
     return near_duplicates.near_duplicates(_documents(spark, folder), shingle_words=4)
+
+
+def find_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are licence texts or carry a licence notice."""
+    return licences.find_licences(_documents(spark, folder)).withColumn("notices", F.array_join("notices", ","))

@@ -25,14 +25,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.llm.components import connected_components
-from martlet.llm.texts import WordHashes, as_bytes, lists, stored, text_function
+from martlet.llm.texts import WordHashes, as_bytes, lists, slot_of, stored, text_function, without
 
 BANDS, ROWS = 32, 5  # two sets of similarity 0.8 share no key with a chance of 3 in a million
 MINIMA = BANDS * ROWS
 LOW_BITS = 2  # bits kept of each minimum
 WORDS_PACKED = MINIMA * LOW_BITS // 64
 SLACK = 0.2  # five standard deviations of the estimate from the packed bits
-SLOTS = 1 << 18  # bound on the rows of the broadcast filter before sets are shuffled
 
 _RANDOM = np.random.default_rng(20240229)
 _TIMES = _RANDOM.integers(1, 1 << 63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -120,12 +119,11 @@ def _confirmed(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     Only sets of classes in a pair take part.  They are found by a filter on
     part of the digest, which never has more than ``SLOTS`` rows.
     """
-    slot = F.pmod("digest", F.lit(SLOTS))
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("digest"))
+    slot = slot_of("digest").alias("slot")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("digest")).select(slot).distinct()
     sets = (
-        signed.select("digest", "shingles")
-        .withColumn("slot", slot)
-        .join(F.broadcast(ends.select(slot.alias("slot")).distinct()), "slot", "left_semi")
+        signed.select("digest", "shingles", slot)
+        .join(F.broadcast(ends), "slot", "left_semi")
         .select("digest", "shingles")
         .dropDuplicates(["digest"])
     )
@@ -193,6 +191,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
 
 
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near copies, the one with the smallest ``doc_id``.
+
+    Texts without words all stay.  Of rows that are equal in ``doc_id`` and
+    text one stays.  All columns are returned.
+    """
+    text = F.md5(F.col("text").cast("binary"))
+    groups = stored(
+        near_duplicates(docs.select(F.struct("doc_id", text.alias("text")).alias("doc_id"), "text"), shingle_words, percent),
+        "groups",
+    ).select("n_shingles", "kept", F.concat_ws(":", F.col("doc_id.doc_id").cast("string"), "doc_id.text").alias("key"))
+    dropped = groups.where("not kept").select("key")
+    repeated = groups.where("kept and n_shingles > 0").groupBy("key").count().where("count > 1").select("key")
+    key = F.concat_ws(":", F.col("doc_id").cast("string"), text)
+    rest = without(docs, key, dropped.union(repeated))
+    if repeated.isEmpty():
+        return rest
+    again = docs.select(F.struct("*").alias("row"), key.alias("key")).join(repeated, "key").dropDuplicates(["key"])
+    return rest.union(again.select("row.*"))
+
+
 def _between_components(members: DataFrame, roots: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
     """Candidate pairs that share a key but lie in different components so far."""
     placed = (

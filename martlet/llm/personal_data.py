@@ -234,3 +234,16 @@ def redact(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(seen["parts"], ""), F.substring(text, seen["at"] + 1, F.length(text)))
 
     return F.when(F.size(spans) > 0, F.aggregate(spans, start, cut, rest)).otherwise(text)
+
+
+def redacted(docs: DataFrame) -> DataFrame:
+    """``docs`` with personal data in ``text`` replaced; ``n_chars``, if there is one, follows.
+
+    All rows and columns are returned; a null text stays null.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("whole"))
+    found = with_spans(rows, "whole", learn_spans(docs)).select("row", redact(F.col("whole"), F.col("spans")).alias("text"))
+    changed = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        changed = changed.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return found.select(changed.alias("row")).select("row.*")

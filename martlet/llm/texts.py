@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from martlet.session import run_dir
 
 SLICE_BYTES = 4 << 20  # text handled at a time by Python code
+SLOTS = 1 << 18  # bound on the rows of a broadcast filter
 KNOWN_WORDS = 300_000  # distinct words whose hashes a task remembers
 
 
@@ -83,6 +84,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def slot_of(key: Column | str) -> Column:
+    """A number below ``SLOTS`` from a hash of ``key``."""
+    return F.pmod(F.xxhash64(key), F.lit(SLOTS))
+
+
+def without(rows: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
+    """``rows`` whose ``key`` is not among those in ``dropped`` (one column, ``key``).
+
+    Hashes of the dropped keys are broadcast as at most ``SLOTS`` numbers.
+    Only rows that share one are shuffled for an exact look; whole texts of
+    the others stay where they are.
+    """
+    slots = F.broadcast(dropped.select(slot_of("key").alias("slot")).distinct())
+    keyed = rows.select(F.struct("*").alias("row"), key.alias("key")).withColumn("slot", slot_of("key"))
+    sure = keyed.join(slots, "slot", "left_anti").select("row.*")
+    return sure.union(keyed.join(slots, "slot", "left_semi").join(dropped, "key", "left_anti").select("row.*"))
+
+
 def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
     """About ``max_rows`` of ``rows``, chosen by a hash of ``key``; all of them if they are no more."""
     n = rows.count()
