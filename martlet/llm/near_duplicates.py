@@ -113,20 +113,24 @@ def _similar(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFram
     )
 
 
-def _confirmed(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose whole sets reach the threshold.
+def _sets(signed: DataFrame, digests: DataFrame) -> DataFrame:
+    """The shingles of the classes in ``digests``, and of a few others.
 
-    Only sets of classes in a pair take part.  They are found by a filter on
-    part of the digest, which never has more than ``SLOTS`` rows.
+    The filter is on part of the digest, so it never has more rows than there
+    are slots, and sets that are not needed are not shuffled.
     """
     slot = slot_of("digest").alias("slot")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("digest")).select(slot).distinct()
-    sets = (
+    return (
         signed.select("digest", "shingles", slot)
-        .join(F.broadcast(ends), "slot", "left_semi")
+        .join(F.broadcast(digests.select(slot).distinct()), "slot", "left_semi")
         .select("digest", "shingles")
         .dropDuplicates(["digest"])
     )
+
+
+def _confirmed(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) whose whole sets reach the threshold."""
+    sets = _sets(signed, pairs.select(F.explode(F.array("a", "b")).alias("digest")))
     both = F.size(F.array_intersect("l.shingles", "r.shingles"))
     return (
         pairs.join(sets.alias("l"), F.col("a") == F.col("l.digest"))
@@ -170,7 +174,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = stored(_confirmed(stored(_similar(stars, classes, threshold), "stars"), signed, percent), "links")
     roots = stored(connected_components(links, "a", "b"), "roots")
 
-    rest = _between_components(members, roots, classes, threshold)
+    rest = _between_components(members, roots, classes, signed, percent)
     more = stored(_confirmed(stored(rest, "rest"), signed, percent), "links")
     if not more.isEmpty():
         roots = stored(connected_components(links.union(more), "a", "b"), "roots")
@@ -212,28 +216,43 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
     return rest.union(again.select("row.*"))
 
 
-def _between_components(members: DataFrame, roots: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
-    """Candidate pairs that share a key but lie in different components so far."""
+def _between_components(
+    members: DataFrame, roots: DataFrame, classes: DataFrame, signed: DataFrame, percent: int
+) -> DataFrame:
+    """Candidate pairs that share a key but lie in different components so far.
+
+    A copy with many changes has shingles that no other class has.  They bound
+    what it can share with any other, which rules out most pairs of a large
+    group of near copies before they are made.
+    """
     placed = (
         members.select("key", "digest")
         .join(roots, F.col("digest") == F.col("node"), "left")
         .select("key", "digest", F.coalesce("root", "digest").alias("root"))
     )
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    packed = (
-        placed.join(mixed.select("key"), "key", "left_semi")
-        .join(classes.drop("first_doc"), "digest")
-        .select("key", "root", "digest", "n_shingles", *PACKED)
+    placed = stored(placed.join(mixed.select("key"), "key", "left_semi"), "placed")
+    own = (
+        _sets(signed, placed.select("digest"))
+        .select("digest", F.explode(F.array_distinct("shingles")).alias("shingle"))
+        .groupBy("shingle").agg(F.count("*").alias("n"), F.min("digest").alias("digest")).where("n = 1")
+        .groupBy("digest").agg(F.count("*").alias("own"))
     )
-    sizes = F.least("l.n_shingles", "r.n_shingles") >= threshold * F.greatest("l.n_shingles", "r.n_shingles")
+    bounded = (
+        classes.drop("first_doc").join(placed.select("digest").distinct(), "digest").join(own, "digest", "left")
+        .withColumn("shared", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
+        .where(100 * F.col("shared") >= percent * F.col("n_shingles"))
+    )
+    packed = placed.join(bounded, "digest").select("key", "root", "digest", "n_shingles", "shared", *PACKED)
+    most = F.least("l.shared", "r.shared")
     return (
         packed.alias("l")
         .join(
             packed.alias("r"),
             (F.col("l.key") == F.col("r.key"))
             & (F.col("l.root") < F.col("r.root"))
-            & sizes
-            & (estimated_similarity("l", "r") >= threshold - SLACK),
+            & (100 * most >= percent * (F.col("l.n_shingles") + F.col("r.n_shingles") - most))
+            & (estimated_similarity("l", "r") >= percent / 100 - SLACK),
         )
         .select(
             F.col("l.digest").alias("a"), F.col("r.digest").alias("b"),
