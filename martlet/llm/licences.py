@@ -8,7 +8,7 @@ a known licence or notice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm.licence_texts import TEXTS
@@ -21,7 +21,6 @@ EQUIVALENT = [
     ("judgement", "judgment"), ("non-infringement", "noninfringement"), ("and/or", "or"), ("&", " and "),
 ]
 _COPYRIGHT_LINE = r"(?m)^[^\n\p{L}]*+(?:copyright|\(c\))[ \t]*+(?:\(c\)|[0-9]{4}|by |the )[^\n]*+$"
-_LINE = r" ?\n[ \n]*+"
 
 
 def canonical_lines(text: Column) -> Column:
@@ -29,12 +28,13 @@ def canonical_lines(text: Column) -> Column:
     plain = F.lower(text)
     for written, usual in EQUIVALENT:
         plain = F.replace(plain, F.lit(written), F.lit(usual))
-    plain = F.when(F.contains(plain, F.lit("(c)")) | F.contains(plain, F.lit("copyright")), F.regexp_replace(plain, _COPYRIGHT_LINE, "")).otherwise(plain)
+    marked = F.contains(plain, F.lit("(c)")) | F.contains(plain, F.lit("copyright"))
+    plain = F.when(marked, F.regexp_replace(plain, _COPYRIGHT_LINE, "")).otherwise(plain)
     words = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]++", " ")
-    return F.filter(F.transform(F.split(words, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(words, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
-def known_licences(spark) -> DataFrame:
+def known_licences(spark: SparkSession) -> DataFrame:
     """``licence`` and ``text`` of the licences and notices that come with the library."""
     return spark.createDataFrame(TEXTS, "licence string, text string")
 
