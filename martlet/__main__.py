@@ -27,6 +27,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables", nargs="?", help="folder holding the Parquet tables")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
+    parser.add_argument("--warehouse", help="folder of stored tables, logs and reports, kept from run to run")
     parser.add_argument("--master", help="Spark master when not launched by spark-submit, e.g. local[8]")
     args = parser.parse_args(argv)
 
@@ -45,6 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.master:
         builder = builder.master(args.master).config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
+    if args.warehouse:
+        spark.conf.set("spark.martlet.warehouse", args.warehouse)
     result = jobs[args.job](spark, args.tables)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.columns import instant, utc_date
-from martlet.operators.joins import maybe_broadcast
 from martlet.operators.ordered import with_neighbour
 
 ColumnOrName = Column | str
@@ -222,7 +221,7 @@ def check_relationships(
     parent = to if to_condition is None else to.where(to_condition)
     keys = parent.select(F.col(field).alias("__parent")).where(F.col("__parent").isNotNull()).distinct()
     orphans = child.where(F.col(column).isNotNull()).join(
-        maybe_broadcast(keys), F.col(column) == F.col("__parent"), "left_anti"
+        keys, F.col(column) == F.col("__parent"), "left_anti"
     )
     return orphans.select(F.col(column).alias("id"))
 

@@ -85,16 +85,17 @@ def assign_row_ids(
 
     With ``order_by`` the ids follow that (ascending) order; rows that tie on
     it get consecutive ids in an arbitrary order.  Without it the ids follow
-    the order in which Spark reads the rows; the counting pass and the
-    numbering pass read ``df`` twice within one query, so ``df`` must read
-    back the same rows per partition (a table scan does); otherwise pass
-    ``order_by``.  The offsets table has one row per partition, so
-    broadcasting it is bounded by the partition count.
+    the order in which Spark reads the rows.  Either way the rows are
+    checkpointed first, so that counting and numbering see the same
+    partitions even if a second scan would be split differently.  The offsets
+    table has one row per partition, so broadcasting it is bounded by the
+    partition count.
     """
     if order_by:
         positioned = range_sorted(df, order_by, num_partitions)
     else:
-        positioned = df.withColumn(_PID, F.spark_partition_id()).withColumn(_POS, F.monotonically_increasing_id())
+        shared_dir(df.sparkSession)
+        positioned = df.checkpoint(eager=True).withColumn(_PID, F.spark_partition_id()).withColumn(_POS, F.monotonically_increasing_id())
     offsets = F.broadcast(_partition_offsets(positioned))
     local = F.col(_POS).bitwiseAND(F.lit(_LOCAL_MASK))
     numbered = positioned.join(offsets, _PID).withColumn(name, (F.col("__offset") + local + F.lit(1)).cast("bigint"))
@@ -195,6 +196,7 @@ def deduplicate(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[s
             *keys, *[F.col("__best").getField(c).alias(c) for c in [*names, *rest]]
         ).select(*df.columns)
     ordering = [F.col(c).desc() if d == "desc" else F.col(c).asc() for c, d in parsed]
+    ordering += [F.col(c) for c in df.columns if c not in keys and c not in {c for c, _ in parsed}]
     w = Window.partitionBy(*keys).orderBy(*ordering)
     return df.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")
 

@@ -81,7 +81,6 @@ def pivot(
     distinct: bool = False,
     prefix: str = "",
     suffix: str = "",
-    quote_identifiers: bool = True,
     use_slugify: bool = False,
 ) -> DataFrame:
     """One conditional aggregate per value of ``column``, grouped by ``by``.
@@ -92,6 +91,8 @@ def pivot(
     NULL.  Column names are ``prefix + value + suffix``, slugified on request.
     """
     funcs = {"sum": F.sum, "max": F.max, "min": F.min, "avg": F.avg, "count": F.count}
+    if distinct:  # the least and greatest value are the same among distinct ones
+        funcs |= {"sum": F.sum_distinct, "count": F.count_distinct, "avg": lambda c: F.sum_distinct(c) / F.count_distinct(c)}
     if agg not in funcs:
         raise ValueError(f"unsupported aggregate {agg!r}")
     ops = {"=": "__eq__", "!=": "__ne__", "<": "__lt__", "<=": "__le__", ">": "__gt__", ">=": "__ge__"}
@@ -101,10 +102,7 @@ def pivot(
     for v in values:
         matched = getattr(F.col(column), ops[cmp])(F.lit(v))
         cell = F.when(matched, F.lit(then_value)).otherwise(F.lit(else_value))
-        if distinct:
-            measure = F.count_distinct(cell) if agg == "count" else funcs[agg](cell)
-        else:
-            measure = funcs[agg](cell)
+        measure = funcs[agg](cell)
         label = f"{prefix}{v}{suffix}"
         measures.append(measure.alias(slugify(label) if use_slugify else label))
     return df.groupBy(*by).agg(*measures)

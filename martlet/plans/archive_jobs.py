@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from martlet.operators.reshape import union_relations
 from martlet.plans import audit, mart
 from martlet.plans.mart_jobs import AUDIT_LOG_TABLE, SEASON_AS_OF, audit_log_path, report_frames
-from martlet.session import run_dir, shared_dir, warehouse_dir
+from martlet.session import shared_dir, warehouse_dir
 from martlet.sources import archives as arch
 from martlet.sources import sinks
 from martlet.sources.tables import read_table
@@ -25,7 +25,7 @@ def ingest_contact_archives(spark: SparkSession, root: str, warehouse: str | Non
     The number of loaded rows is counted while writing and logged.  Returns
     the stored rows.
     """
-    location = warehouse or warehouse_dir(spark)
+    location = warehouse or warehouse_dir(spark, root)
     contacts = arch.contacts_from_archives(read_table(spark, root, "contact_archives"))
     written = sinks.replace_table(contacts, location, "raw_contacts")
     log.info("loaded %d contacts into %s", written.rows, written.path)
@@ -67,7 +67,7 @@ def nightly_mart_run(
     The archives carry no client key, so each contact gets its own customer
     number.  Returns ``(dataset, row_count)`` per output.
     """
-    location = warehouse or warehouse_dir(spark)
+    location = warehouse or warehouse_dir(spark, root)
     database = AUDIT_LOG_TABLE.split(".")[0]
     tables = f"{location}/{database}"
     contacts = arch.contacts_from_archives(read_table(spark, root, "contact_archives"))
@@ -89,7 +89,7 @@ def nightly_mart_run(
 
     audits = spark.read.parquet(log_path)
     exported = sinks.export_reports(
-        spark, report_frames(kpis, audits, as_of), reports_dir or run_dir(spark, "nightly-reports")
+        spark, report_frames(kpis, audits, as_of), reports_dir or f"{location}/nightly_reports"
     ).collect()
     failed = [r for r in exported if r["status"] != "ok"]
     if failed:

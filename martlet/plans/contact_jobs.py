@@ -16,7 +16,7 @@ from martlet.operators import approx, checks, ordered, reshape
 from martlet.plans import mart
 from martlet.plans.incremental import export_date
 from martlet.plans.validation import split_valid
-from martlet.session import warehouse_dir
+from martlet.session import shared_dir, warehouse_dir
 from martlet.sources import series, sinks
 from martlet.sources.tables import read_table
 
@@ -113,12 +113,15 @@ def contact_date_spine(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_contact_counts(spark: SparkSession, root: str) -> DataFrame:
     """Contacts and conversions per day over the whole period, zero-filled."""
-    lo, hi = _contact_day_range(spark, root)
-    spine = series.date_spine(spark, "day", lo, hi + dt.timedelta(days=1)).select(F.col("date_day").alias("contact_date"))
+    shared_dir(spark)
     counts = _raw(spark, root).groupBy(fn.utc_date("contacted_at").alias("contact_date")).agg(
         F.count(F.lit(1)).alias("contacts"),
         F.sum(fn.conversion_flag("y")).alias("conversions"),
-    )
+    ).checkpoint(eager=True)
+    lo, hi = counts.agg(F.min("contact_date"), F.max("contact_date")).first()
+    if lo is None:
+        raise ValueError("contact_raw has no contacts, so the contact period is empty")
+    spine = series.date_spine(spark, "day", lo, hi + dt.timedelta(days=1)).select(F.col("date_day").alias("contact_date"))
     # Both sides hold one row per day of the period, so the join is small.
     joined = spine.join(counts, "contact_date", "left")
     return joined.select(
@@ -159,7 +162,7 @@ def validate_raw_contacts(spark: SparkSession, root: str, warehouse: str | None
     Valid rows go to table ``contacts_validated``; rejected rows, with their
     reason, to ``contacts_quarantine``.  Returns the rejected rows.
     """
-    location = warehouse or warehouse_dir(spark)
+    location = warehouse or warehouse_dir(spark, root)
     return split_valid(_raw(spark, root), location)
 
 

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from martlet.functions import columns as fn
 from martlet.operators import checks, ordered, reshape
-from martlet.operators.joins import maybe_broadcast
 from martlet.plans.incremental import upsert_current_deposits
-from martlet.session import run_dir
+from martlet.session import warehouse_dir
 from martlet.sources.tables import read_table
 
 
@@ -69,7 +68,7 @@ def branch_distance(spark: SparkSession, root: str) -> DataFrame:
     branches = read_table(spark, root, "branches").select(
         F.col("branch_id").alias("b_id"), F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon")
     )
-    joined = deposits.join(maybe_broadcast(branches), F.col("branch_id") == F.col("b_id"), "left")
+    joined = deposits.join(branches, F.col("branch_id") == F.col("b_id"), "left")
     distance = fn.haversine_distance("holder_lat", "holder_lon", "b_lat", "b_lon", unit="km")
     return joined.select("term_id", "version", "branch_id", distance.alias("distance_km"))
 
@@ -202,10 +201,10 @@ def deposit_terms_current_upsert(spark: SparkSession, root: str, store: str | No
     changes nothing.  ``store`` is the folder of the maintained table (a
     fresh one by default).
     """
-    folder = store or run_dir(spark, "deposits-upsert")
+    folder = store or f"{warehouse_dir(spark, root)}/current_deposits"
     feed = _deposits(spark, root)
-    upsert_current_deposits(feed, folder, batches_per_commit=31)
-    return upsert_current_deposits(feed, folder, batches_per_commit=31)
+    upsert_current_deposits(feed, folder)
+    return upsert_current_deposits(feed, folder)
 
 
 def branch_deposit_book(spark: SparkSession, root: str) -> DataFrame:
@@ -219,7 +218,7 @@ def branch_deposit_book(spark: SparkSession, root: str) -> DataFrame:
     """
     current = latest_deposits(_deposits(spark, root), ["branch_id", "status", "amount", "rate_pct"])
     branches = read_table(spark, root, "branches").select(F.col("branch_id").alias("b_id"), "region")
-    joined = current.join(maybe_broadcast(branches), F.col("branch_id") == F.col("b_id"), "left")
+    joined = current.join(branches, F.col("branch_id") == F.col("b_id"), "left")
     return joined.groupBy("region", F.col("b_id").isNotNull().alias("branch_known")).agg(
         F.count(F.lit(1)).alias("deposits"),
         F.count_if(F.lower(F.trim(F.col("status"))) == "active").alias("active_deposits"),

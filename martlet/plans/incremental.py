@@ -1,12 +1,11 @@
 """Incremental maintenance of stored tables from arriving batches.
 
-A store folder holds numbered versions of the table and a log of merged
-batches.  Each commit merges one or more pending batches into the current
-version, writes a complete new version, and only then appends the batch
-ids to the log together with that version's path.  The current table is the
-version named by the newest log entry, so a crash before the log append
-leaves an ignored version behind, and a restart re-merges nothing that the
-log already lists: replays change nothing.
+A store folder holds, per batch, rows reduced to what the table needs (for the
+KPI mart: counts per customer), and a log that names the newest rows of every
+batch and how many source rows they stand for.  A batch is merged again when
+its number of source rows has grown, and then replaces its earlier rows, so
+late rows count and a replay changes nothing.  The log is written last: a
+crash before that leaves rows behind that nothing refers to.
 """
 
 from __future__ import annotations
@@ -16,21 +15,13 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from martlet.functions.columns import age_segment, conversion_flag, utc_date
 from martlet.operators.ordered import latest_per_key
 from martlet.plans import mart
 from martlet.sources import fs, sinks
 
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("batch", T.StringType()),
-        T.StructField("commit", T.LongType()),
-        T.StructField("version_path", T.StringType()),
-        T.StructField("merged_at", T.TimestampType()),
-    ]
-)
+LOG_SCHEMA = "batch string, source_rows long, commit long, version_path string, merged_at timestamp"
 
 
 def _log_path(store: str) -> str:
@@ -38,59 +29,54 @@ def _log_path(store: str) -> str:
 
 
 def merged_batches(spark: SparkSession, store: str) -> DataFrame:
-    """The log of merged batches (empty when nothing was merged yet)."""
+    """The newest log entry of each merged batch (empty when nothing was merged yet)."""
     path = _log_path(store)
     if not fs.exists(spark, path):
         return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+    log = spark.read.schema(LOG_SCHEMA).parquet(path)
+    newest = F.max_by(F.struct("source_rows", "commit", "version_path", "merged_at"), "commit").alias("newest")
+    return log.groupBy("batch").agg(newest).select("batch", "newest.*")
 
 
-def current_path(spark: SparkSession, store: str) -> str | None:
-    """Path of the current version, as named by the newest commit in the log."""
-    newest = merged_batches(spark, store).orderBy(F.col("commit").desc()).select("version_path").first()
-    return newest["version_path"] if newest else None
+def stored_rows(spark: SparkSession, store: str) -> DataFrame | None:
+    """The newest reduced rows of every merged batch, or None when nothing was merged yet."""
+    merged = merged_batches(spark, store).collect()
+    if not merged:
+        return None
+    # The entries are fixed here, so a later merge does not change what this result reads.
+    newest = spark.createDataFrame([(r["batch"], r["commit"]) for r in merged], "__batch string, __commit long")
+    rows = spark.read.parquet(*sorted({r["version_path"] for r in merged}))
+    return rows.join(newest, ["__batch", "__commit"], "left_semi").drop("__batch", "__commit")
 
 
 def merge_batches(
-    spark: SparkSession,
-    store: str,
-    source: DataFrame,
-    batch: Column,
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-    batches_per_commit: int = 1,
-    reduce: Callable[[DataFrame], DataFrame] | None = None,
-) -> str | None:
-    """Merge every batch of ``source`` not yet in the log, oldest first.
-
-    ``batch`` computes a sortable batch id per row (NULL is read as ``''``).
-    The rows of all pending batches are first reduced in one pass by
-    ``reduce`` (which receives and keeps the ``__batch`` column, e.g.
-    per-batch counts per key) and checkpointed, so the source is read twice
-    (batch ids, then that pass) however many commits follow.
-    ``merge(current, rows)`` returns the complete new table from the current
-    one (None at first) and the reduced rows of the batches being committed.
-    Only batch ids reach the driver.  Returns the path of the current version.
+    spark: SparkSession, store: str, source: DataFrame, batch: Column, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Merge every batch of ``source`` that is new or has grown; return the reduced rows of all batches.
+
+    ``batch`` computes a batch id per row (NULL is read as ``''``).
+    ``reduce`` gets the rows of all batches to merge and keeps their column
+    ``__batch``.  ``source`` must hold all rows of a batch that it holds at
+    all; one with fewer rows than were merged before is an error.  Only batch
+    ids and row counts reach the driver.
     """
     tagged = source.withColumn("__batch", F.coalesce(batch.cast("string"), F.lit("")))
-    done = {r["batch"] for r in merged_batches(spark, store).select("batch").collect()}
-    pending = sorted(r["__batch"] for r in tagged.select("__batch").distinct().collect() if r["__batch"] not in done)
-    log = merged_batches(spark, store)
-    commit = (log.agg(F.max("commit")).first()[0] or 0) + 1
-    path = current_path(spark, store)
-    if pending:
-        staged = tagged.where(F.col("__batch").isin(pending))
-        staged = (reduce(staged) if reduce is not None else staged).checkpoint(eager=True)
-    for start in range(0, len(pending), batches_per_commit):
-        group = pending[start : start + batches_per_commit]
-        rows = staged.where(F.col("__batch").isin(group)).drop("__batch")
-        current = spark.read.parquet(path) if path else None
-        written = sinks.write_version(merge(current, rows), store, "versions")
+    merged = {r["batch"]: r for r in merged_batches(spark, store).collect()}
+    sizes = {r["__batch"]: r["count"] for r in tagged.groupBy("__batch").count().collect()}
+    before = {b: merged[b]["source_rows"] if b in merged else 0 for b in sizes}
+    if shrunk := sorted(b for b, n in sizes.items() if n < before[b]):
+        raise ValueError(f"batch {shrunk[0]!r} has fewer rows than were merged before; give all rows of a batch")
+    if grown := sorted(b for b, n in sizes.items() if n > before[b]):
+        commit = max((r["commit"] for r in merged.values()), default=0) + 1
+        rows = reduce(tagged.where(F.col("__batch").isin(grown))).withColumn("__commit", F.lit(commit).cast("long"))
+        written = sinks.write_version(rows, store, "batches")
         stamp = dt.datetime.now(dt.timezone.utc)
-        entries = spark.createDataFrame([(b, commit, written.path, stamp) for b in group], LOG_SCHEMA)
+        entries = spark.createDataFrame([(b, sizes[b], commit, written.path, stamp) for b in grown], LOG_SCHEMA)
         entries.coalesce(1).write.mode("append").parquet(_log_path(store))
-        path = written.path
-        commit += 1
-    return path
+    rows = stored_rows(spark, store)
+    if rows is None:
+        raise ValueError("no batches to merge and nothing stored")
+    return rows
 
 
 # -- the KPI mart, merged per export-file date ------------------------------
@@ -123,31 +109,21 @@ def _batch_kpi_counts(tagged_raw: DataFrame) -> DataFrame:
     )
 
 
-def _merge_kpis(current: DataFrame | None, counts: DataFrame) -> DataFrame:
-    both = counts if current is None else current.select(
-        *_COUNT_KEYS, "successful_contacts_count", "total_contacts"
-    ).unionByName(counts)
-    summed = both.groupBy(*_COUNT_KEYS).agg(
+def upsert_customer_kpis(raw: DataFrame, store: str) -> DataFrame:
+    """Merge the new and grown export dates of ``raw`` into the stored counts and return the mart.
+
+    The store keeps each date's counts per customer and segment, so a date
+    that gets another file is replaced, not added twice.  The result equals
+    the mart built from all merged rows.
+    """
+    counts = merge_batches(raw.sparkSession, store, raw, export_date(), _batch_kpi_counts)
+    summed = counts.groupBy(*_COUNT_KEYS).agg(
         F.sum("successful_contacts_count").alias("successful_contacts_count"),
         F.sum("total_contacts").alias("total_contacts"),
     )
     return mart.customer_kpis_from_counts(summed).select(*mart.MART_COLUMNS)
 
 
-def upsert_customer_kpis(raw: DataFrame, store: str, batches_per_commit: int = 1) -> DataFrame:
-    """Merge the not-yet-merged export dates of ``raw`` into the stored mart.
-
-    Each batch's per-(customer, segment) counts are added to existing rows or
-    inserted, and the rate is recomputed; the result equals the mart built
-    from all merged rows.  Returns the current mart.
-    """
-    spark = raw.sparkSession
-    path = merge_batches(spark, store, raw, export_date(), _merge_kpis, batches_per_commit, reduce=_batch_kpi_counts)
-    if path is None:
-        raise ValueError("no batches to merge and no stored mart")
-    return spark.read.parquet(path)
-
-
 # -- current deposits, merged per change date -------------------------------
 
 
@@ -156,20 +132,12 @@ def _batch_latest_deposits(tagged_feed: DataFrame) -> DataFrame:
     return latest_per_key(tagged_feed, ["__batch", "term_id"], "version")
 
 
-def _merge_deposits(current: DataFrame | None, rows: DataFrame) -> DataFrame:
-    merged = rows if current is None else current.unionByName(rows)
-    return latest_per_key(merged, ["term_id"], "version")
-
-
-def upsert_current_deposits(feed: DataFrame, store: str, batches_per_commit: int = 1) -> DataFrame:
-    """Merge the not-yet-merged change dates of the deposit feed into the current table.
+def upsert_current_deposits(feed: DataFrame, store: str) -> DataFrame:
+    """Merge the new and grown change dates of the deposit feed and return the current table.
 
-    A feed row replaces the stored row of its deposit only with a higher
-    version; new deposits are inserted.  Returns the current table.
+    The store keeps the highest version of each deposit per date; the current
+    table has the highest of all.
     """
-    spark = feed.sparkSession
     batch = F.date_format(utc_date("updated_at"), "yyyy-MM-dd")
-    path = merge_batches(spark, store, feed, batch, _merge_deposits, batches_per_commit, reduce=_batch_latest_deposits)
-    if path is None:
-        raise ValueError("no batches to merge and no stored table")
-    return spark.read.parquet(path)
+    rows = merge_batches(feed.sparkSession, store, feed, batch, _batch_latest_deposits)
+    return latest_per_key(rows, ["term_id"], "version")

@@ -101,6 +101,8 @@ def customer_kpis(staged: DataFrame, ids_unique: bool = False) -> DataFrame:
 
 def build_customer_kpis(raw: DataFrame, id_column: str | None = "client_ref") -> DataFrame:
     """Stage raw contacts and aggregate them into the mart (not yet stored)."""
+    if id_column is None:  # numbering stores the rows once; the mart needs only these columns
+        raw = raw.select("age", "y")
     staged = stage_contacts(raw, id_column=id_column)
     return customer_kpis(staged, ids_unique=id_column is None)
 

@@ -8,16 +8,21 @@ the application's warehouse folder in the session's shared folder.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martlet.functions.columns import age_segment, conversion_flag
 from martlet.operators import checks
 from martlet.plans import audit, mart, reports
 from martlet.plans.incremental import upsert_customer_kpis
-from martlet.session import run_dir, shared_dir, warehouse_dir
+from martlet.session import shared_dir, warehouse_dir
 from martlet.sources import fs, sinks
 from martlet.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # Cut-off of the 2025 campaign season that the bundled report jobs describe;
 # pass ``as_of`` to report on another moment.
 SEASON_AS_OF = dt.datetime(2025, 12, 29, tzinfo=dt.timezone.utc)
@@ -43,13 +48,13 @@ def materialized_customer_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def build_customer_kpis(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Build the mart from every raw contact and store it as table ``customer_kpis``."""
-    location = warehouse or warehouse_dir(spark)
+    location = warehouse or warehouse_dir(spark, root)
     return sinks.materialize_table(customer_kpis_frame(spark, root), location, "customer_kpis")
 
 
 def build_customer_kpis_row_ids(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Build the mart with one dense customer number per raw row and store it."""
-    location = warehouse or warehouse_dir(spark)
+    location = warehouse or warehouse_dir(spark, root)
     kpis = mart.build_customer_kpis(read_table(spark, root, "contact_raw"), id_column=None)
     return sinks.materialize_table(kpis, location, "customer_kpis_row_ids")
 
@@ -81,7 +86,7 @@ def conversion_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def executive_summary(spark: SparkSession, root: str) -> DataFrame:
     """Report 9: headline figures of the mart and the failed audit count."""
-    kpis = materialized_customer_kpis(spark, root)
+    kpis = customer_kpis_frame(spark, root)
     return reports.executive_summary(kpis, read_table(spark, root, "quality_audits"))
 
 
@@ -112,7 +117,7 @@ def audit_log_path(spark: SparkSession, root: str, location: str) -> str:
     once; later runs only append to it.
     """
     path = f"{location.rstrip('/')}/data_quality_audits"
-    if not fs.exists(spark, path):
+    if not fs.exists(spark, f"{path}/_SUCCESS"):  # a failed first copy is made again
         history = read_table(spark, root, "quality_audits")
         sinks.append_audit_log(history, path, AUDIT_LOG_TABLE)
     return path
@@ -127,7 +132,7 @@ def audit_customer_kpis(
     lives in the warehouse folder, starts from the delivered audit history
     and keeps growing across runs; the appended rows are returned.
     """
-    location = warehouse or warehouse_dir(spark)
+    location = warehouse or warehouse_dir(spark, root)
     stored = build_customer_kpis(spark, root, location)
     log_path = audit_log_path(spark, root, location)
     return audit.audit_customer_kpis(stored, log_path, as_of, AUDIT_LOG_TABLE)
@@ -145,12 +150,27 @@ def check_fewer_rows_than(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_mart_equality(spark: SparkSession, root: str) -> DataFrame:
-    """Compare the mart over all raw rows with the mart over de-duplicated rows."""
+    """Compare the mart over all raw rows with the mart over de-duplicated rows.
+
+    Equal rows are counted once, in one scan, and both marts come from these
+    counts.
+    """
     raw = read_table(spark, root, "contact_raw")
     shared_dir(spark)
-    full = mart.build_customer_kpis(raw).checkpoint(eager=True)
-    deduplicated = mart.build_customer_kpis(raw.distinct()).checkpoint(eager=True)
-    return checks.check_equality(full, deduplicated)
+    lines = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    won = conversion_flag("y")
+    counts = lines.groupBy(
+        F.col("client_ref").cast("bigint").alias("customer_id"), age_segment("age").alias("customer_segment")
+    ).agg(
+        F.sum(won * F.col("copies")).alias("won"), F.sum("copies").alias("all"),
+        F.sum(won).alias("won_once"), F.count(F.lit(1)).alias("all_once"),
+    ).checkpoint(eager=True)
+
+    def kpis(successes: str, contacts: str) -> DataFrame:
+        columns = [F.col(successes).alias("successful_contacts_count"), F.col(contacts).alias("total_contacts")]
+        return mart.customer_kpis_from_counts(counts.select("customer_id", "customer_segment", *columns))
+
+    return checks.check_equality(kpis("won", "all"), kpis("won_once", "all_once"))
 
 
 def report_frames(kpis: DataFrame, audits: DataFrame, as_of) -> dict[str, object]:
@@ -175,21 +195,21 @@ def export_reports(
     """Publish the nine reports as CSV datasets and return the per-report status."""
     kpis = materialized_customer_kpis(spark, root)
     audits = read_table(spark, root, "quality_audits")
-    folder = out or run_dir(spark, "reports")
+    folder = out or f"{warehouse_dir(spark, root)}/reports"
+    log.info("reports go to %s", folder)
     return sinks.export_reports(spark, report_frames(kpis, audits, as_of), folder)
 
 
 def incremental_kpis_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Keep the mart current by merging export dates in arrival order.
+    """Keep the mart current by merging export dates that are new or have grown.
 
-    Dates are merged a month's worth per commit; a second pass over the same
-    input finds every date in the log and changes nothing.  ``store`` is
-    the folder of the maintained mart (a fresh one by default).
+    A second pass over the same input finds nothing to merge.  ``store`` is
+    the folder of the maintained counts (by default in the warehouse).
     """
-    folder = store or run_dir(spark, "kpis-upsert")
+    folder = store or f"{warehouse_dir(spark, root)}/maintained_kpis"
     raw = read_table(spark, root, "contact_raw")
-    upsert_customer_kpis(raw, folder, batches_per_commit=31)
-    return upsert_customer_kpis(raw, folder, batches_per_commit=31)
+    upsert_customer_kpis(raw, folder)
+    return upsert_customer_kpis(raw, folder)
 
 
 # Reference SQL (DuckDB dialect) for the consistency checks above.

@@ -9,12 +9,14 @@ first use, so that tests and single-machine runs work out of the box.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 _SHARED_KEY = "spark.checkpoint.dir"
+_WAREHOUSE_KEY = "spark.martlet.warehouse"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "martlet") -> SparkSession:
@@ -68,10 +70,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/martlet/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def warehouse_dir(spark: SparkSession) -> str:
-    """The folder holding this application's stored tables.
+def warehouse_dir(spark: SparkSession, root: str) -> str:
+    """The folder of the tables, logs and reports that jobs store for the tables in ``root``.
 
-    It is stable for the life of the Spark application, so a rerun of a job
-    replaces its tables and appends to its logs as a scheduled run would.
+    It is the session setting ``spark.martlet.warehouse`` if that is set, and
+    otherwise a folder of its own for each ``root`` under the shared folder.
+    Both outlast the session, so a scheduled run replaces the tables of the
+    last one and appends to its logs.
     """
-    return f"{shared_dir(spark)}/martlet/warehouse-{spark.sparkContext.applicationId}"
+    configured = spark.conf.get(_WAREHOUSE_KEY, None)
+    if configured:
+        return configured.rstrip("/")
+    name = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/martlet/warehouse-{name}"

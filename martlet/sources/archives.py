@@ -1,35 +1,31 @@
 """Delivered contact archives: ZIP files that contain a ZIP with a CSV export.
 
-Spark cannot split or open a ZIP, so one Python step per archive does only
-what needs Python: it opens the outer and inner archive, picks the member
-(the preferred path first, then the fallback), tokenizes the CSV and
-normalizes the file's header once.  It emits one row per data line whose
-raw text fields are aligned to a fixed list of known columns (NULL where
-the file has no such column).  Typing and empty-field handling are Spark
-expressions afterwards.
-
-Each archive is unpacked by exactly one task, so parallelism is one task
-per archive (or per group of archives in one input partition); output lines
-are produced in bounded chunks.  Re-delivered archives (same name) are read
-once.
+Spark cannot split or open a ZIP, so one Python step per archive opens the
+outer and inner archive, picks the member (the preferred path first, then the
+fallback) and streams it through Arrow's CSV reader.  Columns are found by
+the file's header; a column that the file lacks is NULL.  Typing and
+empty-field handling are Spark expressions afterwards.
+
+A file without the columns ``age`` and ``y``, or a line with too many or too
+few fields, is an error: loading the rest would lose data unnoticed.  Archives
+that were delivered again (same name) are read once.
 """
 
 from __future__ import annotations
 
-import csv
 import io
 import sys
 import zipfile
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.csv as pacsv
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlet.functions import names
-from martlet.operators.joins import maybe_broadcast
 from martlet.sources.tables import CONTACT_ATTRIBUTES
 
 # Export layouts: (layout name, inner ZIP member, CSV path inside it), in
@@ -70,19 +66,16 @@ LAYOUTS = {"additional": ADDITIONAL_LAYOUT, "full": FULL_LAYOUT}
 KNOWN_COLUMNS = [n for n, _ in ADDITIONAL_LAYOUT] + [
     n for n, _ in FULL_LAYOUT if n not in {m for m, _ in ADDITIONAL_LAYOUT}
 ]
-_POSITION = {n: i for i, n in enumerate(KNOWN_COLUMNS)}
+REQUIRED_COLUMNS = ("age", "y")
 
 UNPACKED_SCHEMA = T.StructType(
     [
         T.StructField("archive_name", T.StringType()),
         T.StructField("layout", T.StringType()),
-        T.StructField("line_number", T.LongType()),
-        T.StructField("fields", T.ArrayType(T.StringType())),
+        T.StructField("fields", T.StructType([T.StructField(n, T.StringType()) for n in KNOWN_COLUMNS])),
     ]
 )
 
-_CHUNK = 50_000
-
 # The unpacking function runs in executor Python workers; shipping this
 # module's code (and the name rule it uses) with the task means executors do
 # not need the package installed.
@@ -103,30 +96,32 @@ def _open_member(name: str, content: bytes, members: Sequence[tuple[str, str, st
     raise ValueError(f"archive {name!r} holds neither {wanted}")
 
 
-def _unpack_batches(batches: Iterator[pd.DataFrame], members=tuple(LAYOUT_MEMBERS)) -> Iterator[pd.DataFrame]:
+def _header(name: str, data: bytes) -> list[str]:
+    first = data.split(b"\n", 1)[0].decode("utf-8").strip("\r")
+    header = [names.normalized_name(h.strip('"')) for h in first.split(";")]
+    missing = [c for c in REQUIRED_COLUMNS if c not in header]
+    if missing:
+        raise ValueError(f"archive {name!r}: the export has no column {missing[0]!r}")
+    return header
+
+
+def _unpack_batches(batches: Iterator[pa.RecordBatch], members=tuple(LAYOUT_MEMBERS)) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for name, content in zip(batch["archive_name"], batch["content"]):
-            layout, data = _open_member(name, bytes(content), members)
-            reader = csv.reader(io.StringIO(data.decode("utf-8"), newline=""), delimiter=";", quotechar='"')
-            slots = None
-            out: list[tuple] = []
-            for line_number, fields in enumerate(reader, start=1):
-                if slots is None:
-                    # Position in KNOWN_COLUMNS of each header field (None: unknown column).
-                    slots = [_POSITION.get(names.normalized_name(h)) for h in fields]
-                    continue
-                if not fields:
-                    continue
-                aligned: list[str | None] = [None] * len(KNOWN_COLUMNS)
-                for slot, value in zip(slots, fields):
-                    if slot is not None:
-                        aligned[slot] = value
-                out.append((name, layout, line_number, aligned))
-                if len(out) >= _CHUNK:
-                    yield pd.DataFrame(out, columns=UNPACKED_SCHEMA.fieldNames())
-                    out = []
-            if out:
-                yield pd.DataFrame(out, columns=UNPACKED_SCHEMA.fieldNames())
+        for name, content in zip(batch.column("archive_name").to_pylist(), batch.column("content")):
+            layout, data = _open_member(name, content.as_py(), members)
+            data = data.removeprefix(b"\xef\xbb\xbf")  # byte-order mark
+            header = _header(name, data)
+            lines = pacsv.open_csv(
+                io.BytesIO(data),
+                read_options=pacsv.ReadOptions(column_names=header, skip_rows=1, use_threads=False),
+                parse_options=pacsv.ParseOptions(delimiter=";", newlines_in_values=True),
+                convert_options=pacsv.ConvertOptions(column_types=dict.fromkeys(header, pa.string())),
+            )
+            for part in lines:
+                n = part.num_rows
+                fields = [part.column(header.index(c)) if c in header else pa.nulls(n, pa.string()) for c in KNOWN_COLUMNS]
+                columns = [pa.array([name] * n), pa.array([layout] * n), pa.StructArray.from_arrays(fields, KNOWN_COLUMNS)]
+                yield pa.RecordBatch.from_arrays(columns, ["archive_name", "layout", "fields"])
 
 
 def read_archive_files(spark, path: str, pattern: str = "*.zip") -> DataFrame:
@@ -140,24 +135,22 @@ def read_archive_files(spark, path: str, pattern: str = "*.zip") -> DataFrame:
 
 
 def distinct_archives(archives: DataFrame) -> DataFrame:
-    """One delivery per archive name: the earliest received.
+    """``archive_name`` and ``content`` of one delivery per name, the earliest received.
 
-    Only names and times are aggregated; the archive bytes are not shuffled
-    when the (small) table of names can be broadcast.
+    The shuffle by name also spreads the archives over the tasks that unpack them.
     """
-    first = archives.groupBy("archive_name").agg(F.min("received_at").alias("received_at"))
-    return archives.join(maybe_broadcast(first), ["archive_name", "received_at"], "left_semi")
+    return archives.groupBy("archive_name").agg(F.min_by("content", "received_at").alias("content"))
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:
-    """One row per CSV data line: archive name, layout, line number, header, raw fields."""
-    return distinct_archives(archives).select("archive_name", "content").mapInPandas(_unpack_batches, UNPACKED_SCHEMA)
+    """One row per CSV data line: archive name, layout and the raw fields by column name."""
+    return distinct_archives(archives).mapInArrow(_unpack_batches, UNPACKED_SCHEMA)
 
 
 def _typed_fields(layout: Sequence[tuple[str, T.DataType]]) -> list[Column]:
     cols = []
     for name, dtype in layout:
-        raw = F.nullif(F.col("fields")[_POSITION[name]], F.lit(""))
+        raw = F.nullif(F.col("fields").getField(name), F.lit(""))
         cols.append((raw if isinstance(dtype, T.StringType) else raw.try_cast(dtype)).alias(name))
     return cols
 

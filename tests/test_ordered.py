@@ -128,3 +128,15 @@ def test_ungrouped_ranges(spark):
     df = spark.createDataFrame(rows, "lo date, hi date")
     bad = [tuple(r) for r in checks.check_mutually_exclusive_ranges(df, "lo", "hi").collect()]
     assert [(r[0], r[1], r[2]) for r in bad] == [(dt.date(2025, 1, 5), dt.date(2025, 1, 9), dt.date(2025, 1, 8))]
+
+
+def test_row_ids_without_order_survive_other_scan_splits(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(20_000).coalesce(3).write.parquet(path)
+    numbered = ordered.assign_row_ids(spark.read.parquet(path), name="rid")
+    spark.conf.set("spark.sql.files.minPartitionNum", "13")
+    try:
+        found = numbered.agg(F.count("rid"), F.count_distinct("rid"), F.min("rid"), F.max("rid")).first()
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert tuple(found) == (20_000, 20_000, 1, 20_000)

@@ -123,9 +123,9 @@ def test_incremental_kpis_equal_full_build_and_replay_is_noop(spark, sf001, tmp_
     raw = read_table(spark, sf001, "contact_raw")
     store = str(tmp_path / "kpis")
     early = raw.where(incremental.export_date() < "2025-08-01")
-    incremental.upsert_customer_kpis(early, store, batches_per_commit=40)
-    merged = incremental.upsert_customer_kpis(raw, store, batches_per_commit=40)
-    replay = incremental.upsert_customer_kpis(raw, store, batches_per_commit=40)
+    incremental.upsert_customer_kpis(early, store)
+    merged = incremental.upsert_customer_kpis(raw, store)
+    replay = incremental.upsert_customer_kpis(raw, store)
     full = mart.build_customer_kpis(raw)
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
     assert replay.exceptAll(merged).count() == 0
@@ -136,11 +136,11 @@ def test_incremental_kpis_equal_full_build_and_replay_is_noop(spark, sf001, tmp_
 def test_current_deposits_upsert_equals_latest_versions(spark, odd, tmp_path):
     feed = read_table(spark, odd, "deposit_terms")
     store = str(tmp_path / "dep")
-    got = incremental.upsert_current_deposits(feed, store, batches_per_commit=60)
+    got = incremental.upsert_current_deposits(feed, store)
     expected = deposit_jobs.deduplicate_deposit_terms(spark, odd)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     older = feed.where(utc_date("updated_at") < dt.date(2025, 6, 1))
-    again = incremental.upsert_current_deposits(older.union(feed), store, batches_per_commit=60)
+    again = incremental.upsert_current_deposits(older.union(feed), store)
     assert again.exceptAll(got).count() == 0
 
 
@@ -338,3 +338,49 @@ def test_listing_without_a_jvm_gateway(tmp_path):
     assert fs.exists(NoGateway(), f"file:{tmp_path}/file.txt")
     assert not fs.exists(NoGateway(), str(tmp_path / "missing"))
     assert fs.list_subdirs(NoGateway(), str(tmp_path / "missing")) == []
+
+
+def test_late_rows_of_merged_dates_count(spark, tmp_path):
+    columns = "source_file string, client_ref long, age long, y string"
+    first = [("d/2025-05-01/a.csv", 1, 30, "yes"), ("d/2025-05-02/a.csv", 2, 30, "no")]
+    late = [("d/2025-05-01/b.csv", 1, 30, "no"), ("d/2025-05-01/b.csv", 3, 60, "yes")]
+    store = str(tmp_path / "kpis")
+    incremental.upsert_customer_kpis(spark.createDataFrame(first, columns), store)
+    got = incremental.upsert_customer_kpis(spark.createDataFrame(first + late, columns), store)
+    assert sorted((r.customer_id, r.successful_contacts_count, r.total_contacts) for r in got.collect()) == [(1, 1, 2), (2, 0, 1), (3, 1, 1)]
+    with pytest.raises(ValueError, match="2025-05-01"):
+        incremental.upsert_customer_kpis(spark.createDataFrame(first, columns), store)
+
+
+def test_newer_version_on_a_merged_date_wins(spark, tmp_path):
+    columns, day, store = "term_id long, version long, updated_at timestamp", dt.datetime(2025, 5, 1, 9), str(tmp_path / "dep")
+    incremental.upsert_current_deposits(spark.createDataFrame([(7, 1, day)], columns), store)
+    got = incremental.upsert_current_deposits(spark.createDataFrame([(7, 1, day), (7, 2, day)], columns), store)
+    assert [(r.term_id, r.version) for r in got.collect()] == [(7, 2)]
+
+
+def _archive(lines: list[str], start: bytes = b"") -> bytes:
+    data = start + "\n".join(lines).encode()
+    return _zip({"bank-additional.zip": _zip({"bank-additional/bank-additional-full.csv": data})})
+
+
+def test_archives_with_equal_times_marks_and_bad_lines(spark):
+    from martlet.sources import archives
+
+    now = dt.datetime(2025, 5, 1)
+    table = lambda rows: spark.createDataFrame(rows, "archive_name string, received_at timestamp, content binary")
+    good = _archive(['"age";"job";"y"', '41;"a; b";"yes"', ';"";"no"'], b"\xef\xbb\xbf")
+    got = archives.contacts_from_archives(table([("a.zip", now, good), ("a.zip", now, good)])).select("age", "job", "y").collect()
+    assert sorted(map(tuple, got), key=str) == [(41, "a; b", "yes"), (None, None, "no")]
+    for bad in (['"age";"y"', '41;"yes";"extra"'], ['"job";"y"', '"x";"yes"']):
+        with pytest.raises(Exception, match="Expected 2 columns|no column 'age'"):
+            archives.contacts_from_archives(table([("b.zip", now, _archive(bad))])).collect()
+
+
+def test_two_table_folders_keep_their_own_audit_log(spark, sf001, odd):
+    mart_jobs.audit_customer_kpis(spark, sf001).collect()
+    expected = spark.read.parquet(f"{odd}/quality_audits.parquet").count() + 3
+    mart_jobs.audit_customer_kpis(spark, odd).collect()
+    assert spark.table(mart_jobs.AUDIT_LOG_TABLE).count() == expected
+    mart_jobs.audit_customer_kpis(spark, odd).collect()
+    assert spark.table(mart_jobs.AUDIT_LOG_TABLE).count() == expected + 3

@@ -141,3 +141,9 @@ def test_find_tables_by_prefix(spark, tmp_path):
         spark.createDataFrame([(1,)], "x bigint").write.parquet(path)
         register_table(spark, f"prefix_db.{name}", path)
     assert find_tables_by_prefix(spark, "prefix_db", "SALES_", exclude="%tmp") == ["prefix_db.sales_eu", "prefix_db.sales_us"]
+
+
+def test_pivot_over_distinct_values(spark):
+    df = spark.createDataFrame([("a", "x"), ("a", "x")], "k string, v string")
+    assert tuple(reshape.pivot(df, ["k"], "v", ["x"], agg="sum", distinct=True).first()) == ("a", 1)
+    assert tuple(reshape.pivot(df, ["k"], "v", ["x"], agg="avg", distinct=True).first()) == ("a", 1.0)
