@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.texts import as_bytes, lists, slices, stored, without
+from martlet.llm.texts import as_bytes, lists, slices, stored, temporary_tables, without
 
 WINDOW = 10
 NEAR = 2  # places that each word of a proximity match may be off
@@ -222,6 +222,8 @@ def without_contamination(docs: DataFrame, benchmark: DataFrame, window: int = W
     repeated ids are told apart.
     """
     text = F.md5(F.col("text").cast("binary"))
-    found = find_contamination(docs.select(text.alias("doc_id"), "text"), benchmark, window, near=0)
-    dropped = found.where((F.size("items") > 0) & F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("key")).distinct()
-    return without(docs, F.coalesce(text, F.lit("")), stored(dropped, "contaminated"))
+    with temporary_tables(docs.sparkSession):
+        found = find_contamination(docs.select(text.alias("doc_id"), "text"), benchmark, window, near=0)
+        hit = found.where((F.size("items") > 0) & F.col("doc_id").isNotNull())
+        dropped = stored(hit.select(F.col("doc_id").alias("key")).distinct(), "contaminated", lasting=True)
+    return without(docs, F.coalesce(text, F.lit("")), dropped)

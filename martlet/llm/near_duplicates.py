@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.llm.components import connected_components
-from martlet.llm.texts import WordHashes, as_bytes, lists, slot_of, stored, text_function, without
+from martlet.llm.texts import WordHashes, as_bytes, lists, slot_of, stored, temporary_tables, text_function, without
 
 BANDS, ROWS = 32, 5  # two sets of similarity 0.8 share no key with a chance of 3 in a million
 MINIMA = BANDS * ROWS
@@ -202,10 +202,10 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
     text one stays.  All columns are returned.
     """
     text = F.md5(F.col("text").cast("binary"))
-    groups = stored(
-        near_duplicates(docs.select(F.struct("doc_id", text.alias("text")).alias("doc_id"), "text"), shingle_words, percent),
-        "groups",
-    ).select("n_shingles", "kept", F.concat_ws(":", F.col("doc_id.doc_id").cast("string"), "doc_id.text").alias("key"))
+    keyed = docs.select(F.struct("doc_id", text.alias("text")).alias("doc_id"), "text")
+    with temporary_tables(docs.sparkSession):
+        groups = stored(near_duplicates(keyed, shingle_words, percent), "groups", lasting=True)
+    groups = groups.select("n_shingles", "kept", F.concat_ws(":", F.col("doc_id.doc_id").cast("string"), "doc_id.text").alias("key"))
     dropped = groups.where("not kept").select("key")
     repeated = groups.where("kept and n_shingles > 0").groupBy("key").count().where("count > 1").select("key")
     key = F.concat_ws(":", F.col("doc_id").cast("string"), text)

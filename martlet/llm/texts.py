@@ -7,18 +7,21 @@ needs no more memory than one of short texts.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.session import run_dir
 
-SLICE_BYTES = 4 << 20  # text handled at a time by Python code
+SLICE_BYTES = 2 << 20  # text handled at a time by Python code
 SLOTS = 1 << 18  # bound on the rows of a broadcast filter
 KNOWN_WORDS = 300_000  # distinct words whose hashes a task remembers
 
@@ -73,13 +76,33 @@ def lists(values: np.ndarray, lengths: list[int] | np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+_TEMPORARY: ContextVar[str | None] = ContextVar("folder of temporary tables", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Within this block ``stored`` tables go to a folder that is removed at its end.
+
+    Results that are read later must be stored with ``lasting``.
+    """
+    folder = run_dir(spark, "temporary")
+    token = _TEMPORARY.set(folder)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def stored(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """``df`` written once as a table in the shared folder and read back.
 
     Later steps then start from files, which survive a lost executor, instead
     of computing ``df`` again.
     """
-    path = run_dir(df.sparkSession, name)
+    folder = None if lasting else _TEMPORARY.get()
+    path = f"{folder}/{name}-{uuid.uuid4().hex[:12]}" if folder else run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

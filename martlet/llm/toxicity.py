@@ -20,7 +20,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.texts import as_bytes, bounded_sample, held_out, stored, text_function
+from martlet.llm.texts import as_bytes, bounded_sample, held_out, stored, temporary_tables, text_function
 
 TRAINING_DOCUMENTS = 20_000  # bound on the labelled documents that a model learns from
 LEARNED_WORDS = 200  # bound on the words that are added to the lexicon
@@ -131,7 +131,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def learn_from_labels(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """Fit a model on the documents that ``labels`` (``doc_id``, ``toxic``) covers, without the held-out fifth."""
     known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic").where("toxic is not null")
-    return learn_toxicity(docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic"), max_documents)
+    labelled = docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
+    with temporary_tables(docs.sparkSession):
+        return learn_toxicity(labelled, max_documents)
 
 
 def classify_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
