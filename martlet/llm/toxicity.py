@@ -2,14 +2,16 @@
 
 The features are rates, so they mean the same for short and long texts:
 lexicon words, lexicon words near a second-person word, capitals, punctuation
-and disguised spelling.  The lexicon is a short list of insults and the words
-that labelled toxic texts have far more often than others.  Isotonic
+and disguised spelling.  One lexicon is a short list of insults.  A second one
+is learned: the word beginnings that labelled toxic texts have far more often
+than others, in any language and with any ending.  Isotonic
 regression on documents that the trees did not see turns their margin into a
 probability.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 from martlet.llm.texts import as_bytes, bounded_sample, held_out, stored, temporary_tables, text_function
 
 TRAINING_DOCUMENTS = 20_000  # bound on the labelled documents that a model learns from
-LEARNED_WORDS = 200  # bound on the words that are added to the lexicon
+LEARNED_STEMS = 200  # bound on the learned lexicon
+STEM_LETTERS = (4, 6)
 NEAR = 5  # words between a lexicon word and a second-person word
 
 INSULTS = """idiot moron stupid loser scum trash clown pathetic worthless disgusting dumb ugly hate fool jerk
@@ -43,14 +46,15 @@ _MARKS = b"!?*#$%&@"
 class ToxicityModel:
     """A fitted model; without ``trees`` every text gets the ``share`` of toxic labels."""
 
-    words: frozenset[bytes]
+    stems: frozenset[bytes]
     share: float
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
 
 
-def _features(text: bytes, insults: frozenset[bytes], learned: frozenset[bytes], person: frozenset[bytes]) -> list[float]:
-    words = text.translate(_PLAIN).split()
+def _features(text: bytes, insults: frozenset[bytes], learned: re.Pattern[bytes], person: frozenset[bytes]) -> list[float]:
+    plain = b" " + text.translate(_PLAIN)
+    words, stems = plain.split(), len(learned.findall(plain))
     n, size = max(1, len(words)), max(1, len(text))
     at = [i for i, w in enumerate(words) if w in insults]
     near = sum(1 for i in at if not person.isdisjoint(words[max(0, i - NEAR) : i + NEAR + 1]))
@@ -59,7 +63,8 @@ def _features(text: bytes, insults: frozenset[bytes], learned: frozenset[bytes],
     return [
         len(at) / n,
         float(np.log1p(len(at))),
-        sum(map(learned.__contains__, words)) / n,
+        stems / n,
+        float(np.log1p(stems)),
         near / n,
         (size - len(text.translate(None, _CAPITALS))) / letters,
         (size - len(text.translate(None, _MARKS))) / size,
@@ -68,8 +73,9 @@ def _features(text: bytes, insults: frozenset[bytes], learned: frozenset[bytes],
     ]
 
 
-def feature_function(learned: frozenset[bytes]):
+def feature_function(stems: frozenset[bytes]):
     """A Spark function of a text column that gives its dense features."""
+    learned = re.compile(b" (?:" + b"|".join(map(re.escape, sorted(stems))) + b")" if stems else b"(?!)")
     insults, person = frozenset(w.encode() for w in INSULTS), frozenset(w.encode() for w in SECOND_PERSON)
 
     def measure(texts: pa.Array) -> pa.Array:
@@ -78,20 +84,21 @@ def feature_function(learned: frozenset[bytes]):
     return text_function(measure, "array<double>")
 
 
-def learn_words(sample: DataFrame, max_words: int = LEARNED_WORDS) -> frozenset[bytes]:
-    """Words of at least a twentieth of the toxic texts, six standard deviations more often than by chance."""
+def learn_stems(sample: DataFrame, max_stems: int = LEARNED_STEMS) -> frozenset[bytes]:
+    """Word beginnings that toxic texts have six standard deviations more often than by chance."""
     total, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not toxic:
         return frozenset()
     share = toxic / total
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
+    words = F.split(F.lower("text"), r"[^\p{L}]+")
+    stems = [F.transform(F.filter(words, lambda w: F.length(w) >= min(STEM_LETTERS)), lambda w: F.substring(w, 1, n)) for n in STEM_LETTERS]
     counted = (
-        sample.select("toxic", F.explode(words).alias("word"))
-        .groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("hits"))
+        sample.select("toxic", F.explode(F.array_distinct(F.concat(*stems))).alias("stem"))
+        .groupBy("stem").agg(F.count("*").alias("n"), F.sum("toxic").alias("hits"))
         .withColumn("z", (F.col("hits") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 1e-9))
-        .where((F.col("word") != "") & (F.col("hits") >= max(3, toxic / 20)) & (F.col("z") > 6))
+        .where((F.col("hits") >= max(3, toxic / 50)) & (F.col("z") > 6))
     )
-    return frozenset(row["word"].encode() for row in counted.orderBy(F.desc("z"), "word").limit(max_words).collect())
+    return frozenset(row["stem"].encode() for row in counted.orderBy(F.desc("z"), "stem").limit(max_stems).collect())
 
 
 def learn_toxicity(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
@@ -99,7 +106,7 @@ def learn_toxicity(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS)
     usable = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("double").alias("toxic"))
     sample = stored(bounded_sample(usable, "text", max_documents), "toxicity-sample")
     share = sample.agg(F.coalesce(F.avg("toxic"), F.lit(0.0))).first()[0]
-    learned = learn_words(sample)
+    learned = learn_stems(sample)
     measure = feature_function(learned)
     rows = stored(
         sample.select("toxic", measure("text").alias("x"), (F.pmod(F.xxhash64("text"), F.lit(4)) == 0).alias("calibrate")),
@@ -123,7 +130,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"))
     if model.trees is None or model.calibration is None:
         return rows.select("row", F.lit(model.share).alias("score"))
-    measured = rows.select("row", array_to_vector(feature_function(model.words)("row.text")).alias("features"))
+    measured = rows.select("row", array_to_vector(feature_function(model.stems)("row.text")).alias("features"))
     margins = model.trees.transform(measured).select("row", vector_to_array("rawPrediction")[1].alias("margin"))
     return model.calibration.transform(margins).select("row", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))
 
