@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlet.functions import columns as fn
@@ -194,6 +194,34 @@ WHERE NOT lower_bound_less_than_upper_bound OR NOT upper_bound_less_than_or_equa
 """
 
 
+def status_history(feed: DataFrame) -> DataFrame:
+    """Each status a deposit held, with the time from one change to the next.
+
+    A version takes effect when it arrives, unless a higher one is there
+    already.  Statuses are compared in lower case without outer spaces; NULL
+    is one of them.  A deposit has few versions, so a window per deposit is
+    small.
+    """
+    status = F.lower(F.trim("status"))
+    at_once = feed.where("updated_at is not null").groupBy("term_id", "updated_at").agg(
+        F.max("version").alias("version"), F.max_by(status, "version").alias("status")
+    )
+    in_time = Window.partitionBy("term_id").orderBy("updated_at")
+    before = F.max("version").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    effective = at_once.withColumn("before", before).where("before is null or version > before")
+    changed = effective.withColumn("old", F.lag("status").over(in_time)).where(
+        F.col("before").isNull() | ~F.col("status").eqNullSafe(F.col("old"))
+    )
+    return changed.select(
+        "term_id", "status", F.col("updated_at").alias("valid_from"), F.lead("updated_at").over(in_time).alias("valid_to")
+    )
+
+
+def deposit_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per deposit, each status it held and from when to when, built from the change feed."""
+    return status_history(read_table(spark, root, "deposit_terms"))
+
+
 def deposit_terms_current_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Maintain the current-state deposit table by merging the feed per change date.
 
