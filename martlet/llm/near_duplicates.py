@@ -6,6 +6,9 @@ computes minima of random hash functions over each set and keeps
 * a key per band of minima: sets that share a key are candidates;
 * the low bits of all minima, packed: the share of equal bits, corrected for
   chance, estimates the similarity of a candidate pair from a few bytes;
+* for each of 512 slots, whether an odd number of shingles fall in it: two
+  sets differ in at least as many shingles as in slots, which rules out most
+  pairs of short texts that are just below the threshold, and never a link;
 * 32-bit fingerprints of the shingles, on which remaining pairs are confirmed.
 
 Documents with equal sets form a class and are compared once.  In each band
@@ -32,6 +35,7 @@ MINIMA = BANDS * ROWS
 LOW_BITS = 2  # bits kept of each minimum
 WORDS_PACKED = MINIMA * LOW_BITS // 64
 SLACK = 0.2  # five standard deviations of the estimate from the packed bits
+PARITY_BITS = 9  # bits of a shingle's hash that choose its slot
 
 _RANDOM = np.random.default_rng(20240229)
 _TIMES = _RANDOM.integers(1, 1 << 63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -39,8 +43,10 @@ _PLUS = _RANDOM.integers(0, 1 << 63, MINIMA, dtype=np.uint64)
 _MIX = _RANDOM.integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 PACKED = [f"bits{i}" for i in range(WORDS_PACKED)]
+PARITY = [f"odd{i}" for i in range(2**PARITY_BITS // 64)]
+SKETCH = [*PACKED, *PARITY]
 SIGNATURE = (
-    "n_shingles long, digest long, keys array<long>, shingles array<int>, " + ", ".join(f"{c} long" for c in PACKED)
+    "n_shingles long, digest long, keys array<long>, shingles array<int>, " + ", ".join(f"{c} long" for c in SKETCH)
 )
 SIGNATURE = f"struct<{SIGNATURE.replace(' long', ':long').replace(' array', ':array')}>"
 
@@ -67,6 +73,12 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    slots = (shingles >> np.uint64(64 - PARITY_BITS)).astype(np.int64)
+    odd = np.bincount(slots, minlength=2**PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def signature(shingle_words: int):
     """A Spark function of a text column that gives a document's signature (see the module)."""
     known = WordHashes()
@@ -77,6 +89,7 @@ def signature(shingle_words: int):
         keys = (minima.reshape(-1, BANDS, ROWS) * _MIX[:ROWS]).sum(axis=2, dtype=np.uint64) + _MIX[:BANDS]
         low = (minima & np.uint64(2**LOW_BITS - 1)).reshape(len(sets), WORDS_PACKED, -1)
         packed = (low << np.arange(0, 64, LOW_BITS, dtype=np.uint64)).sum(axis=2, dtype=np.uint64).view(np.int64)
+        parity = np.array([_parity(s) for s in sets], np.int64).reshape(len(sets), len(PARITY))
         digests = [int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "big", signed=True) for s in sets]
         fingerprints = np.concatenate([*sets, np.empty(0, np.uint64)]) >> np.uint64(32)
         columns = [
@@ -84,9 +97,9 @@ def signature(shingle_words: int):
             pa.array(digests, pa.int64()),
             lists(keys.view(np.int64).ravel(), [BANDS] * len(sets)),
             lists(fingerprints.astype(np.uint32).view(np.int32), [len(s) for s in sets]),
-            *(pa.array(packed[:, i]) for i in range(WORDS_PACKED)),
+            *(pa.array(column) for column in np.hstack([packed, parity]).T),
         ]
-        return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "keys", "shingles", *PACKED])
+        return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "keys", "shingles", *SKETCH])
 
     return text_function(sign, SIGNATURE)
 
@@ -102,13 +115,25 @@ def estimated_similarity(left: str, right: str) -> Column:
     return (1 - differ / MINIMA - chance) / (1 - chance)
 
 
-def _similar(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of classes (a, b) whose sizes and packed bits allow the threshold."""
-    sizes = F.least("l.n_shingles", "r.n_shingles") >= threshold * F.greatest("l.n_shingles", "r.n_shingles")
+def _may_reach(percent: int) -> Column:
+    """Whether the sizes, slots and packed bits of the classes ``l`` and ``r`` allow a similarity of ``percent``."""
+    fewer, more = F.least("l.n_shingles", "r.n_shingles"), F.greatest("l.n_shingles", "r.n_shingles")
+    differ = F.lit(0)
+    for name in PARITY:
+        differ = differ + F.bit_count(F.col(f"l.{name}").bitwiseXOR(F.col(f"r.{name}")))
+    return (
+        (100 * fewer >= percent * more)
+        & ((100 + percent) * differ <= (100 - percent) * (fewer + more))
+        & (estimated_similarity("l", "r") >= percent / 100 - SLACK)
+    )
+
+
+def _similar(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes (a, b) that may reach the threshold."""
     return (
         pairs.join(classes.alias("l"), F.col("a") == F.col("l.digest"))
         .join(classes.alias("r"), F.col("b") == F.col("r.digest"))
-        .where(sizes & (estimated_similarity("l", "r") >= threshold - SLACK))
+        .where(_may_reach(percent))
         .select("a", "b", F.col("l.n_shingles").alias("n_a"), F.col("r.n_shingles").alias("n_b"))
     )
 
@@ -160,7 +185,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     filled = signed.where("n_shingles > 0")
     classes = stored(
         filled.groupBy("digest").agg(
-            F.min("doc_id").alias("first_doc"), *(F.first(c).alias(c) for c in ["n_shingles", *PACKED])
+            F.min("doc_id").alias("first_doc"), *(F.first(c).alias(c) for c in ["n_shingles", *SKETCH])
         ),
         "classes",
     )
@@ -169,12 +194,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     members = stored(
         keyed.join(centres.where("centre <> last"), "key").select("key", "digest", "centre").distinct(), "members"
     )
-    threshold = percent / 100
     stars = members.where("digest <> centre").select(F.col("digest").alias("a"), F.col("centre").alias("b")).distinct()
-    links = stored(_confirmed(stored(_similar(stars, classes, threshold), "stars"), signed, percent), "links")
+    links = stored(_confirmed(stored(_similar(stars, classes, percent), "stars"), signed, percent), "links")
     roots = stored(connected_components(links, "a", "b"), "roots")
 
-    rest = _between_components(members, roots, classes, threshold)
+    rest = _between_components(members, roots, classes, percent)
     more = stored(_confirmed(stored(rest, "rest"), signed, percent), "links")
     if not more.isEmpty():
         roots = stored(connected_components(links.union(more), "a", "b"), "roots")
@@ -216,7 +240,7 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
     return rest.union(again.select("row.*"))
 
 
-def _between_components(members: DataFrame, roots: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+def _between_components(members: DataFrame, roots: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs that share a key but lie in different components so far."""
     placed = (
         members.select("key", "digest")
@@ -227,17 +251,15 @@ def _between_components(members: DataFrame, roots: DataFrame, classes: DataFrame
     packed = (
         placed.join(mixed.select("key"), "key", "left_semi")
         .join(classes.drop("first_doc"), "digest")
-        .select("key", "root", "digest", "n_shingles", *PACKED)
+        .select("key", "root", "digest", "n_shingles", *SKETCH)
     )
-    sizes = F.least("l.n_shingles", "r.n_shingles") >= threshold * F.greatest("l.n_shingles", "r.n_shingles")
     return (
         packed.alias("l")
         .join(
             packed.alias("r"),
             (F.col("l.key") == F.col("r.key"))
             & (F.col("l.root") < F.col("r.root"))
-            & sizes
-            & (estimated_similarity("l", "r") >= threshold - SLACK),
+            & _may_reach(percent),
         )
         .select(
             F.col("l.digest").alias("a"), F.col("r.digest").alias("b"),

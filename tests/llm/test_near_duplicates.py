@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from martlet.llm.components import connected_components
-from martlet.llm.near_duplicates import near_duplicates, without_near_duplicates
+from martlet.llm.near_duplicates import _parity, near_duplicates, without_near_duplicates
 from tests.llm.conftest import prose, table
 
 
@@ -54,3 +56,12 @@ def test_components_of_a_long_path_and_a_star(spark):
     found = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
     assert {r["node"]: r["root"] for r in found} == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 130), 100)}
     assert len(found) == 71
+
+
+def test_slot_parity_never_exceeds_the_shingles_that_differ():
+    rng = np.random.default_rng(3)
+    for n in [0, 1, 30, 200, 3000]:
+        left, extra = (np.unique(rng.integers(0, 1 << 64, k, dtype=np.uint64)) for k in (n, 40))
+        right = np.unique(np.concatenate([left[n // 9 :], extra]))
+        differ = _parity(left) ^ _parity(right)
+        assert np.unpackbits(differ.view(np.uint8)).sum() <= len(np.setxor1d(left, right))
