@@ -241,17 +241,21 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
 
 
 def _between_components(members: DataFrame, roots: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs that share a key but lie in different components so far."""
+    """Candidate pairs that share a key but lie in different components so far.
+
+    A pair comes from the smallest key that it shares, so each comes once.
+    """
     placed = (
         members.select("key", "digest")
         .join(roots, F.col("digest") == F.col("node"), "left")
         .select("key", "digest", F.coalesce("root", "digest").alias("root"))
     )
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    open_members = placed.join(mixed.select("key"), "key", "left_semi")
     packed = (
-        placed.join(mixed.select("key"), "key", "left_semi")
+        open_members.join(open_members.groupBy("digest").agg(F.collect_list("key").alias("keys")), "digest")
         .join(classes.drop("first_doc"), "digest")
-        .select("key", "root", "digest", "n_shingles", *SKETCH)
+        .select("key", "keys", "root", "digest", "n_shingles", *SKETCH)
     )
     return (
         packed.alias("l")
@@ -259,11 +263,11 @@ def _between_components(members: DataFrame, roots: DataFrame, classes: DataFrame
             packed.alias("r"),
             (F.col("l.key") == F.col("r.key"))
             & (F.col("l.root") < F.col("r.root"))
-            & _may_reach(percent),
+            & _may_reach(percent)
+            & (F.col("l.key") == F.array_min(F.array_intersect("l.keys", "r.keys"))),
         )
         .select(
             F.col("l.digest").alias("a"), F.col("r.digest").alias("b"),
             F.col("l.n_shingles").alias("n_a"), F.col("r.n_shingles").alias("n_b"),
         )
-        .distinct()
     )
