@@ -23,7 +23,8 @@ from martlet.session import run_dir
 
 SLICE_BYTES = 2 << 20  # text handled at a time by Python code
 SLOTS = 1 << 18  # bound on the rows of a broadcast filter
-KNOWN_WORDS = 300_000  # distinct words whose hashes a task remembers
+BATCH_BYTES = 8 << 20  # text on its way between Spark and Python at a time
+KNOWN_WORDS = 50_000  # distinct words whose hashes a task remembers
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -95,6 +96,21 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within this block Arrow batches hold about ``BATCH_BYTES``, however long the texts are."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def stored(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """``df`` written once as a table in the shared folder and read back.
 
@@ -103,7 +119,8 @@ def stored(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """
     folder = None if lasting else _TEMPORARY.get()
     path = f"{folder}/{name}-{uuid.uuid4().hex[:12]}" if folder else run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
