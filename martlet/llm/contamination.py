@@ -121,9 +121,7 @@ def places_of(window: list[tuple[bytes, int]], places: dict[bytes, np.ndarray],
             return starts[:0]
         wanted = starts + shift
         at = np.searchsorted(there, wanted - off)
-        starts = starts[there[np.minimum(at, len(there) - 1)] - wanted <= off] if off else starts[
-            there[np.minimum(at, len(there) - 1)] == wanted
-        ]
+        starts = starts[np.abs(there[np.minimum(at, len(there) - 1)] - wanted) <= off]
     return starts
 
 

@@ -30,6 +30,13 @@ def test_passages_short_items_and_proximity(spark, odd_rows, monkeypatch):
         assert by_id[1] == by_id[2] == by_id[3] == (0, 0, [], [])
 
 
+def test_a_word_alone_in_the_last_document_is_no_proximity_match(spark):
+    rest = ITEM.replace("alpha ", "")
+    docs = table(spark, [(1, f"{rest} {rest}"), (2, "some other text with alpha")]).coalesce(1)
+    found = find_contamination(docs, spark.createDataFrame([("a", ITEM)], "item_id string, text string")).collect()
+    assert {r["doc_id"]: r["near_items"] for r in found}[2] == []
+
+
 def test_clean_documents_stay(spark, odd_rows):
     docs = table(spark, [(10, ITEM), *odd_rows])
     benchmark = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
