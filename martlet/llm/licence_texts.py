@@ -1,4 +1,10 @@
-"""Texts of common licences and of the notices that refer to them, by SPDX identifier."""
+"""Texts of common licences and of the notices that refer to them, by SPDX identifier.
+
+Long licences are the files in ``licence_files``, named by identifier.
+"""
+
+import re
+from importlib.resources import files
 
 _WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
 LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
@@ -61,3 +67,84 @@ TEXTS = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Licensed under CC0 1.0."),
 ]
+
+# Where the Free Software Foundation was when a copy of its licences was made.
+_ADDRESSES = [
+    "<https://fsf.org/>",
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "59 Temple Place - Suite 330, Boston, MA 02111-1307, USA",
+    "675 Mass Ave, Cambridge, MA 02139, USA",
+]
+# The title of instructions that many copies leave out.
+_APPENDIX = r"(?im)^.*how to apply (?:these terms|the apache license).*$"
+_BY_POST = r"write\s+to\s+the\s+Free\s+Software\s+Foundation,\s+Inc\.,\s+51\s+Franklin[^.]*USA"
+
+# Titles over the short licences; many copies have none.
+_TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "MIT License (Expat)", "The MIT License (Expat)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "BSD 0-Clause License"],
+    "BSD-2-Clause": ["BSD License", "The BSD License", "BSD 2-Clause License", "The BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD License", "The BSD License", "BSD 3-Clause License", "The BSD 3-Clause License", "New BSD License"],
+}
+
+
+def titled_texts() -> list[tuple[str, str]]:
+    """The short licences under each usual title, with numbered and plain clauses and each word for the holder."""
+    found = []
+    for licence, text in TEXTS:
+        if len(text) < 500:
+            continue
+        for clauses in (text, re.sub(r"(?m)^[1-3]\. ", "", text)):
+            for holder in ("HOLDER OR", "OWNER OR", "HOLDERS OR"):
+                worded = clauses.replace("COPYRIGHT HOLDER OR", f"COPYRIGHT {holder}")
+                found += [(licence, f"{title}\n{worded}") for title in ("", *_TITLES[licence])]
+    return list(dict.fromkeys(found))
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """The long licences, with and without their appendix and with each address of their publisher."""
+    found = []
+    for file in sorted(files(__package__).joinpath("licence_files").iterdir(), key=lambda f: f.name):
+        text = re.sub(" +", " ", file.read_text("utf-8"))
+        shorter = re.split(_APPENDIX, text)[0]
+        online = re.sub(_BY_POST, "see <https://www.gnu.org/licenses/>", text).replace("Ty Coon", "Moe Ghoul")
+        for version in (text, shorter, shorter.replace("END OF TERMS AND CONDITIONS", ""), online, text.replace("GNU Lesser", "GNU Library")):
+            moved = [version.replace(old, new) for old in _ADDRESSES[1:3] if old in version for new in _ADDRESSES]
+            found += [(file.name.removesuffix(".txt"), x) for x in dict.fromkeys([version, *moved])]
+    return found
+
+
+def _gnu_notices() -> list[tuple[str, str]]:
+    """What the notices of the GNU licences say about the version, with or without later ones."""
+    found = []
+    for short, kind, versions in [("GPL", "", "123"), ("LGPL", "Library ", "2"), ("LGPL", "Lesser ", ("2.1", "3")), ("AGPL", "Affero ", "3")]:
+        name = f"GNU {kind}General Public License"
+        for version in versions:
+            licence = f"{short}-{version}" if "." in version else f"{short}-{version}.0"
+            found += [
+                (licence, f"{name} as published by the Free Software Foundation; either version {version} of the License"),
+                (licence, f"{name} as published by the Free Software Foundation; version {version} of the License"),
+                (licence, f"{name} as published by the Free Software Foundation, version {version}."),
+                (licence, f"{name} version {version} as published by the Free Software Foundation"),
+                (licence, f"{name}, version {version}, as published by the Free Software Foundation"),
+            ]
+    return found
+
+
+# Parts of the usual notices in source files, which say which licence holds wherever they stand.
+HEADERS = [
+    ("Apache-2.0", 'under the Apache License, Version 2.0 (the "License")'),
+    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-1.1", "subject to the Mozilla Public License Version 1.1"),
+    *_gnu_notices(),
+    *(
+        (f"CC-{short}-4.0", f"licensed under {article} Creative Commons {name} 4.0 International License")
+        for short, name in [
+            ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+            ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+            ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+        ]
+        for article in ("a", "the")
+    ),
+]

@@ -3,15 +3,18 @@
 Copies of a licence differ in case, punctuation, line breaks, the copyright
 line and some spellings.  Without these, all copies have the same digest, so a
 hash join finds them.  The same join finds documents in which a whole line is
-a known licence or notice.
+a known licence or notice.  The usual notices in source files run over several
+lines that break anywhere, so they are searched in the words of the text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm.licence_texts import TEXTS
+from martlet.llm.licence_texts import HEADERS, TEXTS, full_texts, titled_texts
 from martlet.llm.texts import stored
 
 # Spellings that mean the same, in lower case.
@@ -19,36 +22,46 @@ EQUIVALENT = [
     ("licence", "license"), ("©", "(c)"), ("acknowledgement", "acknowledgment"), ("authoris", "authoriz"),
     ("organis", "organiz"), ("recognis", "recogniz"), ("favour", "favor"), ("fulfill", "fulfil"), ("whilst", "while"),
     ("judgement", "judgment"), ("non-infringement", "noninfringement"), ("and/or", "or"), ("&", " and "),
+    ("https://", "http://"),
 ]
-_COPYRIGHT_LINE = r"(?m)^[^\n\p{L}]*+(?:copyright|\(c\))[ \t]*+(?:\(c\)|[0-9]{4}|by |the )[^\n]*+$"
+_COPYRIGHT_LINE = r"(?m)^[^\n\p{L}]*+(?:copyright|\(c\))[ \t]*+(?:\(c\)|[0-9]{4}|by |the |[\[{<])[^\n]*+$"
+_RESERVED_LINE = r"(?m)^[^\n\p{L}]*+all rights reserved[^\n\p{L}]*+$"
+
+# The third clause of BSD licences names the holder.
+_NAMED = r"neither\s++the\s++names?+\s++of\s[^.;]{1,200}?\snor\s"
 
 
 def canonical_lines(text: Column) -> Column:
-    """Lines of a text in lower case: words only, usual spelling, no copyright line and no blank line."""
+    """Lines of a text in lower case: words only, usual spelling, no copyright line or holder's name and no blank line."""
     plain = F.lower(text)
     for written, usual in EQUIVALENT:
         plain = F.replace(plain, F.lit(written), F.lit(usual))
     marked = F.contains(plain, F.lit("(c)")) | F.contains(plain, F.lit("copyright"))
-    plain = F.when(marked, F.regexp_replace(plain, _COPYRIGHT_LINE, "")).otherwise(plain)
+    plain = F.when(marked, F.regexp_replace(F.regexp_replace(plain, _COPYRIGHT_LINE, ""), _RESERVED_LINE, "")).otherwise(plain)
+    named = F.contains(plain, F.lit("neither"))
+    plain = F.when(named, F.regexp_replace(plain, _NAMED, "neither the name of the copyright holder nor ")).otherwise(plain)
     words = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]++", " ")
     return F.filter(F.transform(F.split(words, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """``licence`` and ``text`` of the licences and notices that come with the library."""
-    return spark.createDataFrame(TEXTS, "licence string, text string")
+    return spark.createDataFrame(TEXTS + titled_texts() + full_texts(), "licence string, text string")
 
 
-def find_licences(docs: DataFrame, licences: DataFrame | None = None) -> DataFrame:
-    """Documents that are a known licence, or hold one as a whole line.
+def find_licences(
+    docs: DataFrame, licences: DataFrame | None = None, headers: Sequence[tuple[str, str]] = HEADERS
+) -> DataFrame:
+    """Documents that are a known licence, or carry its notice.
 
     ``licences`` has ``licence`` and ``text`` (by default
     ``known_licences``); texts that say nothing but a copyright line are left
-    out.
+    out.  ``headers`` are pairs of a licence and a part of its notice.
 
     Returns one row per row of ``docs``: ``doc_id``, ``licence`` (of the
     entire text, or null) and ``notices`` (sorted licences of which a line is
-    the entire text).  Null and empty texts have neither.  If several licences
+    the entire text, or of which a header stands anywhere, however its lines
+    break).  Null and empty texts have neither.  If several licences
     share a text, the first by name counts.  Other columns are not read.
     """
     spark = docs.sparkSession
@@ -62,17 +75,27 @@ def find_licences(docs: DataFrame, licences: DataFrame | None = None) -> DataFra
         .groupBy(digest(F.col("words")).alias("digest")).agg(F.min("licence").alias("licence"), F.max(F.length("words")).alias("size"))
     )
     longest = known.agg(F.coalesce(F.max("size"), F.lit(0))).first()[0]
+    parts = (
+        spark.createDataFrame(list(headers), "licence string, text string")
+        .select("licence", F.array_join(canonical_lines(F.col("text")), " ").alias("words")).where("words <> ''").collect()
+    )
+    carried = F.array(*(F.when(F.contains("padded", F.lit(f" {words} ")), F.lit(licence)) for licence, words in parts))
+    # Most texts lack a word that all headers have.
+    shared = " license " if all(" license " in f" {words} " for _, words in parts) else " "
     read = stored(
         docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", canonical_lines(F.col("text")).alias("lines"))
+        .select("row", "doc_id", "lines", F.array_join("lines", " ").alias("words"))
+        .select("*", F.concat(F.lit(" "), "words", F.lit(" ")).alias("padded"))
         .select(
-            "row", "doc_id", digest(F.array_join("lines", " ")).alias("digest"),
+            "row", "doc_id", digest(F.col("words")).alias("digest"),
+            F.when(F.contains("padded", F.lit(shared)), F.array_compact(carried.cast("array<string>"))).alias("headers"),
             # A longer line has more words than any known text.
             F.array_distinct(F.transform(F.filter("lines", lambda x: F.length(x) <= longest), digest)).alias("line_digests"),
         ),
         "licence-digests",
     )
-    lines = read.select("row", F.explode("line_digests").alias("digest")).join(known, "digest")
-    notices = lines.groupBy("row").agg(F.array_sort(F.collect_set("licence")).alias("notices"))
+    lines = read.select("row", F.explode("line_digests").alias("digest")).join(known, "digest").select("row", "licence")
+    notices = lines.union(read.select("row", F.explode("headers"))).groupBy("row").agg(F.array_sort(F.collect_set("licence")).alias("notices"))
     return (
         read.select("row", "doc_id", "digest").join(known.select("digest", "licence"), "digest", "left")
         .join(notices, "row", "left")

@@ -6,7 +6,7 @@ import re
 import zlib
 from collections import Counter
 
-from martlet.llm.licence_texts import TEXTS
+from martlet.llm.licence_texts import TEXTS, full_texts
 from martlet.llm.licences import find_licences
 from martlet.llm.quality import RULES, check_quality
 from martlet.llm.sharding import assign_shards
@@ -56,3 +56,25 @@ def test_licences_by_entire_text_and_by_line(spark, odd_rows):
     by_id = {r["doc_id"]: (r["licence"], r["notices"]) for r in found}
     assert (by_id[10][0], by_id[11], by_id[12]) == ("MIT", (None, ["MIT"]), (None, []))
     assert all(by_id[i] == (None, []) for i, _ in odd_rows)
+
+
+def test_long_licences_and_notices_over_several_lines(spark):
+    apache, gpl = dict(reversed(full_texts()))["Apache-2.0"], dict(reversed(full_texts()))["GPL-2.0"]
+    rows = [
+        (1, apache), (2, apache.replace("[yyyy] [name of copyright owner]", "2021 Made Up")), (3, apache.split("APPENDIX")[0]),
+        (4, gpl.replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA  02111-1307")),
+        (5, 'code\n# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file\ncode'),
+        (6, "/* under the terms of the GNU Lesser General\n * Public License as published by the Free Software\n"
+            " * Foundation; either version 2.1 of the License, or */"),
+        (7, "Copyright (c) 2021, Made Up\nAll rights reserved.\n\n" + dict(TEXTS)["BSD-3-Clause"]), (8, "a license of no known kind"),
+        (9, "The MIT License (MIT)\n\nCopyright (c) 2021 Made Up\n\n" + TEXTS[1][1]),
+        (10, "BSD 3-Clause License\n" + dict(TEXTS)["BSD-3-Clause"].replace("the copyright holder nor", "Made Up, Inc\nnor").replace("1. ", "* ")
+            .replace("2. ", "* ").replace("3. ", "* ")),
+    ]
+    found = {r["doc_id"]: (r["licence"], r["notices"]) for r in find_licences(table(spark, rows)).collect()}
+    assert [found[i][0] for i in range(1, 11)] == [
+        *["Apache-2.0"] * 3, "GPL-2.0", None, None, "BSD-3-Clause", None, "MIT", "BSD-3-Clause",
+    ]
+    assert [found[i][1] for i in (5, 6, 8)] == [["Apache-2.0"], ["LGPL-2.1"], []]
+    own = find_licences(table(spark, rows), spark.createDataFrame([("own", "code")], "licence string, text string"), [])
+    assert {r["doc_id"]: r["notices"] for r in own.collect()}[5] == ["own"]
