@@ -24,7 +24,16 @@ EQUIVALENT = [
     ("judgement", "judgment"), ("non-infringement", "noninfringement"), ("and/or", "or"), ("&", " and "),
     ("https://", "http://"),
 ]
-_COPYRIGHT_LINE = r"(?m)^[^\n\p{L}]*+(?:copyright|\(c\))[ \t]*+(?:\(c\)|[0-9]{4}|by |the |[\[{<])[^\n]*+$"
+_COPYRIGHT = r"(?:copyright|\(c\))[ \t]*+(?:\(c\)|[0-9]{4}|by |the |[\[{<])"
+_COPYRIGHT_LINE = rf"(?m)^[^\n\p{{L}}]*+{_COPYRIGHT}[^\n]*+$"
+# First words of what a licence or notice says after the copyright statement.
+GRANTS = [
+    "permission is hereby granted", "permission to use, copy", "redistribution and use in source", "everyone is permitted to copy",
+    "released under the", "licensed under ", "licensed to the apache", "this work is licensed", "this program is free software",
+    "this library is free software", "this file is part of", "this source code form is subject", "spdx-license-identifier",
+]
+# A statement with the names of its holders, up to a grant on the same line.
+_COPYRIGHT_BEFORE_GRANT = rf"{_COPYRIGHT}[^\n]{{0,1000}}?(?={'|'.join(GRANTS)})"
 _RESERVED_LINE = r"(?m)^[^\n\p{L}]*+all rights reserved[^\n\p{L}]*+$"
 
 # The third clause of BSD licences names the holder.
@@ -36,10 +45,19 @@ def canonical_lines(text: Column) -> Column:
     plain = F.lower(text)
     for written, usual in EQUIVALENT:
         plain = F.replace(plain, F.lit(written), F.lit(usual))
-    marked = F.contains(plain, F.lit("(c)")) | F.contains(plain, F.lit("copyright"))
-    plain = F.when(marked, F.regexp_replace(F.regexp_replace(plain, _COPYRIGHT_LINE, ""), _RESERVED_LINE, "")).otherwise(plain)
-    named = F.contains(plain, F.lit("neither"))
-    plain = F.when(named, F.regexp_replace(plain, _NAMED, "neither the name of the copyright holder nor ")).otherwise(plain)
+
+    def without_statements(plain: Column) -> Column:
+        bare = plain
+        for statement in (_COPYRIGHT_BEFORE_GRANT, _COPYRIGHT_LINE, _RESERVED_LINE):
+            bare = F.regexp_replace(bare, statement, "")
+        return F.when(F.contains(plain, F.lit("(c)")) | F.contains(plain, F.lit("copyright")), bare).otherwise(plain)
+
+    def without_name(plain: Column) -> Column:
+        unnamed = F.regexp_replace(plain, _NAMED, "neither the name of the copyright holder nor ")
+        return F.when(F.contains(plain, F.lit("neither")), unnamed).otherwise(plain)
+
+    # Each function uses its argument several times; as an array's element it is computed once.
+    plain = F.transform(F.transform(F.array(plain), without_statements), without_name)[0]
     words = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]++", " ")
     return F.filter(F.transform(F.split(words, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
@@ -49,6 +67,11 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(TEXTS + titled_texts() + full_texts(), "licence string, text string")
 
 
+def folded(text: Column) -> Column:
+    """The text as it is, with one line for each paragraph, and as a single line."""
+    return F.array(text, F.regexp_replace(text, r"(?<!\n)\n(?![ \t]*\n)", " "), F.replace(text, F.lit("\n"), F.lit(" ")))
+
+
 def find_licences(
     docs: DataFrame, licences: DataFrame | None = None, headers: Sequence[tuple[str, str]] = HEADERS
 ) -> DataFrame:
@@ -69,10 +92,12 @@ def find_licences(
     def digest(line: Column) -> Column:
         return F.sha2(line, 256)
 
-    known = (
+    known = stored(
         (licences if licences is not None else known_licences(spark))
+        .select("licence", F.explode(folded(F.col("text"))).alias("text"))  # copyright statements end with their line
         .select("licence", F.array_join(canonical_lines(F.col("text")), " ").alias("words")).where("words <> ''")
-        .groupBy(digest(F.col("words")).alias("digest")).agg(F.min("licence").alias("licence"), F.max(F.length("words")).alias("size"))
+        .groupBy(digest(F.col("words")).alias("digest")).agg(F.min("licence").alias("licence"), F.max(F.length("words")).alias("size")),
+        "known-licences",
     )
     longest = known.agg(F.coalesce(F.max("size"), F.lit(0))).first()[0]
     parts = (

@@ -78,3 +78,13 @@ def test_long_licences_and_notices_over_several_lines(spark):
     assert [found[i][1] for i in (5, 6, 8)] == [["Apache-2.0"], ["LGPL-2.1"], []]
     own = find_licences(table(spark, rows), spark.createDataFrame([("own", "code")], "licence string, text string"), [])
     assert {r["doc_id"]: r["notices"] for r in own.collect()}[5] == ["own"]
+
+
+def test_licences_on_a_single_line(spark):
+    mit, gpl = f"Copyright (c) 2021 Made Up {TEXTS[1][1]}", dict(reversed(full_texts()))["GPL-2.0"]
+    apache = 'Copyright 2021 Made Up Licensed under the Apache License, Version 2.0 (the "License"); you may not'
+    rows = [(1, mit), (2, f"MIT License {mit}"), (3, gpl), (4, apache), (5, "Copyright (c) 2021 Made Up and nothing else")]
+    found = find_licences(table(spark, [(i, " ".join(text.split())) for i, text in rows])).collect()
+    by_id = {r["doc_id"]: (r["licence"], r["notices"]) for r in found}
+    assert [by_id[i][0] for i in range(1, 6)] == ["MIT", "MIT", "GPL-2.0", None, None]
+    assert (by_id[4][1], by_id[5][1]) == (["Apache-2.0"], [])
