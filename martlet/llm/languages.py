@@ -125,7 +125,7 @@ def best_labels(scores: np.ndarray, lengths: np.ndarray, switch: float) -> np.nd
     starts = (np.cumsum(lengths) - lengths)[order]
     active = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), "left")
     best = np.zeros((len(lengths), scores.shape[1]), np.float32)
-    came = np.zeros(scores.shape, np.int8)
+    came = np.zeros(scores.shape, np.int16)
     for step, n in enumerate(active):
         now, rows = best[:n], starts[:n] + step
         top = now.argmax(axis=1)
@@ -133,8 +133,8 @@ def best_labels(scores: np.ndarray, lengths: np.ndarray, switch: float) -> np.nd
         stay = now >= change[:, None]
         came[rows] = np.where(stay, -1, top[:, None])
         best[:n] = np.where(stay, now, change[:, None]) + scores[rows]
-    labels = np.zeros(len(scores), np.int8)
-    state = best.argmax(axis=1).astype(np.int8)
+    labels = np.zeros(len(scores), np.int16)
+    state = best.argmax(axis=1).astype(np.int16)
     for step in range(len(active) - 1, -1, -1):
         n = active[step]
         rows = starts[:n] + step
@@ -165,7 +165,7 @@ def language_labeler(model: LanguageModel, switch: float = SWITCH):
             ])
             picked = best_labels(scores + model.written[found.scripts], n_words, switch)
         else:
-            picked = np.zeros(len(found.starts), np.int8)
+            picked = np.zeros(len(found.starts), np.int16)
         first = np.cumsum(n_words) - n_words
         characters = np.cumsum((found.data & 0xC0) != 0x80)
         rows = []

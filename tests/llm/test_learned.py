@@ -47,6 +47,12 @@ def test_labels_are_the_best_path():
         start += n
 
 
+def test_labels_of_more_than_128_languages():
+    scores = np.zeros((4, 200), np.float32)
+    scores[:2, 150], scores[2:, 199] = 9, 9
+    assert best_labels(scores, np.array([4]), 2.0).tolist() == [150, 150, 199, 199]
+
+
 def test_toxicity_on_held_out_documents(spark, odd_rows):
     rng = random.Random(2)
     rows, labels = list(odd_rows), []
