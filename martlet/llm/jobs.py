@@ -11,11 +11,14 @@ from martlet.llm import (
     licences,
     near_duplicates,
     packing,
+    periodic_runs,
     personal_data,
     quality,
     sharding,
+    spelling,
     token_counts,
     toxicity,
+    url_reputation,
 )
 
 
@@ -85,3 +88,31 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def find_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are licence texts or carry a licence notice."""
     return licences.find_licences(_documents(spark, folder)).withColumn("notices", F.array_join("notices", ","))
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to keep, by rules on addresses and the reputation of hosts."""
+    return url_reputation.judge_urls(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """How much each document repeats itself: its periodic runs, the longest one, and digests of all.
+
+    ``runs_sha256`` covers a line ``start,length,period`` per run and
+    ``collapsed_sha256`` the text with each run cut to its first period.  A
+    document without runs has nulls for the longest one.
+    """
+    line = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    found = periodic_runs.find_periodic_runs(docs).withColumn("longest", longest)
+    length, period = F.col("longest.length"), -F.col("longest.period")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), length.alias("length"),
+        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"), "n_words",
+    )
+
+
+def group_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of the documents and the more common spellings of which they may be variants."""
+    return spelling.group_spellings(_documents(spark, folder))
