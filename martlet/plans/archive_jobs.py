@@ -74,7 +74,8 @@ def nightly_mart_run(
     raw = sinks.replace_table(contacts, tables, "raw_contacts", f"{database}.raw_contacts")
     stored_raw = spark.read.parquet(raw.path)
 
-    staged = sinks.materialize_view(mart.stage_contacts(stored_raw, id_column=None), "stg_bank_marketing")
+    staged = mart.stage_contacts(stored_raw, id_column=None)
+    staged.createOrReplaceTempView("stg_bank_marketing")  # of this run's table, whose files never change
     built = sinks.replace_table(
         mart.customer_kpis(staged, ids_unique=True), tables, "customer_kpis", f"{database}.customer_kpis"
     )

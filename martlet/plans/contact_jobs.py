@@ -18,11 +18,13 @@ from martlet.plans.incremental import export_date
 from martlet.plans.validation import split_valid
 from martlet.session import shared_dir, warehouse_dir
 from martlet.sources import series, sinks
-from martlet.sources.tables import read_table
+from martlet.sources.tables import read_table, table_path
 
 # Campaign months as spelled in the exports, in calendar order.
 CAMPAIGN_MONTHS = ["mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
+STAGING_VIEW = "bank_marketing_dm.stg_bank_marketing"
+
 # Outcome spellings that must never reach staging.
 FORBIDDEN_OUTCOMES = ["", "si", " yes"]
 
@@ -42,9 +44,9 @@ def segment_by_age(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_contacts(spark: SparkSession, root: str) -> DataFrame:
-    """Staged contacts, published as the view ``stg_bank_marketing``."""
-    staged = mart.stage_contacts(_raw(spark, root))
-    return sinks.materialize_view(staged, "stg_bank_marketing")
+    """Staged contacts, published as a catalog view that sees contacts added later."""
+    query = mart.staging_query(f"parquet.`{table_path(root, 'contact_raw')}`")
+    return sinks.materialize_view(spark, STAGING_VIEW, query, warehouse_dir(spark, root))
 
 
 def blank_to_null(spark: SparkSession, root: str) -> DataFrame:

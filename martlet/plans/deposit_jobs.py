@@ -223,16 +223,13 @@ def deposit_status_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def deposit_terms_current_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Maintain the current-state deposit table by merging the feed per change date.
+    """Maintain the current-state deposit table by merging change dates that are new or have grown.
 
-    Dates are merged a month's worth per commit; a replay of the same feed
-    changes nothing.  ``store`` is the folder of the maintained table (a
-    fresh one by default).
+    A run over the same feed finds nothing to merge.  ``store`` is the folder
+    of the maintained table (by default in the warehouse).
     """
     folder = store or f"{warehouse_dir(spark, root)}/current_deposits"
-    feed = _deposits(spark, root)
-    upsert_current_deposits(feed, folder)
-    return upsert_current_deposits(feed, folder)
+    return upsert_current_deposits(_deposits(spark, root), folder)
 
 
 def branch_deposit_book(spark: SparkSession, root: str) -> DataFrame:

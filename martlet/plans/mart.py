@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.functions.columns import age_segment, conversion_flag
+from martlet.functions.columns import CONVERSION_SPELLINGS, age_segment, conversion_flag
 from martlet.operators.ordered import assign_row_ids
-from martlet.sources.tables import CONTACT_ATTRIBUTES
+from martlet.sources.tables import ATTRIBUTE_NAMES, CONTACT_ATTRIBUTES
 
 MART_COLUMNS = [
     "customer_id",
@@ -70,6 +70,14 @@ def stage_contacts(
     )
 
 
+def staging_query(source: str) -> str:
+    """The staged contacts in Spark SQL, for a view over ``source`` (a table name or ``parquet.`path```)."""
+    spellings = ", ".join(f"'{s}'" for s in CONVERSION_SPELLINGS)
+    columns = [*LINE_COLUMNS, "CAST(client_ref AS BIGINT) AS customer_id", *(f"`{name}`" for name in ATTRIBUTE_NAMES)]
+    flag = f"CAST(COALESCE(LOWER(y) IN ({spellings}), FALSE) AS BIGINT) AS converted"
+    return f"SELECT {', '.join([*columns, flag])} FROM {source}"
+
+
 def customer_kpis(staged: DataFrame, ids_unique: bool = False) -> DataFrame:
     """The KPI mart: one row per (customer_id, customer_segment).
 
@@ -126,6 +134,7 @@ __all__ = [
     "flag_conversions",
     "segment_by_age",
     "stage_contacts",
+    "staging_query",
 ]
 
 

@@ -203,13 +203,11 @@ def export_reports(
 def incremental_kpis_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Keep the mart current by merging export dates that are new or have grown.
 
-    A second pass over the same input finds nothing to merge.  ``store`` is
-    the folder of the maintained counts (by default in the warehouse).
+    A run over the same input finds nothing to merge.  ``store`` is the folder
+    of the maintained mart (by default in the warehouse).
     """
     folder = store or f"{warehouse_dir(spark, root)}/maintained_kpis"
-    raw = read_table(spark, root, "contact_raw")
-    upsert_customer_kpis(raw, folder)
-    return upsert_customer_kpis(raw, folder)
+    return upsert_customer_kpis(read_table(spark, root, "contact_raw"), folder)
 
 
 # Reference SQL (DuckDB dialect) for the consistency checks above.

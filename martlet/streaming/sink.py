@@ -2,70 +2,36 @@
 
 A streaming aggregation in ``update`` mode emits, per micro-batch, the new
 full value of every key that changed.  ``KeyedUpsertSink`` merges those rows
-into a stored table: rows of the changed keys are replaced, the rest kept.
-Each micro-batch writes a complete new version named after its epoch (plus
-an attempt id, so a half-written attempt is never reused or removed); a
-replayed epoch that already has a complete version is skipped, so restarts
-never apply a batch twice.  Progress and aggregation state live in the query's
-checkpoint folder.
+into a stored table, of which only the buckets with changed keys are
+rewritten.  Each merge records its epoch; a replayed epoch is skipped, so
+restarts never apply a batch twice.  Progress and aggregation state live in
+the query's checkpoint folder.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martlet.sources import fs
+from martlet.sources.merge_store import Batch, MergeStore, newest
+
+LAST_EPOCH = "last epoch"
 
 
 class KeyedUpsertSink:
-    """Upserts micro-batches into versioned Parquet folders under ``store``."""
+    """Upserts micro-batches into the table under ``store``."""
 
     def __init__(self, store: str, keys: Sequence[str]):
-        self.store = store.rstrip("/")
+        self.store = store
         self.keys = list(keys)
 
-    def _complete(self, spark: SparkSession) -> list[str]:
-        names = [n for n in fs.list_subdirs(spark, self.store) if n.startswith("e")]
-        return [n for n in names if fs.exists(spark, f"{self.store}/{n}/_SUCCESS")]
-
-    def current(self, spark: SparkSession) -> str | None:
-        """Path of the newest complete version."""
-        complete = self._complete(spark)
-        return f"{self.store}/{complete[-1]}" if complete else None
-
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        prefix = f"e{epoch:015d}-"
-        complete = self._complete(spark)
-        if any(n.startswith(prefix) for n in complete):
-            return
-        target = f"{self.store}/{prefix}{uuid.uuid4().hex[:8]}"
-        previous = f"{self.store}/{complete[-1]}" if complete else None
-        if previous is None:
-            batch.write.mode("errorifexists").parquet(target)
-            return
-        # The changed rows are read twice (their keys and their values);
-        # keeping them avoids running the micro-batch plan twice.
-        changed_rows = batch.persist()
-        try:
-            old = spark.read.parquet(previous)
-            changed = changed_rows.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(self.keys)]).distinct()
-            cond = None
-            for i, k in enumerate(self.keys):
-                term = old[k].eqNullSafe(changed[f"__k{i}"])
-                cond = term if cond is None else cond & term
-            merged = old.join(changed, cond, "left_anti").unionByName(changed_rows.select(*old.columns))
-            merged.write.mode("errorifexists").parquet(target)
-        finally:
-            changed_rows.unpersist()
+        table = MergeStore(batch.sparkSession, self.store, self.keys)
+        merged = table.current().batches.get(LAST_EPOCH)
+        if merged is None or merged.source_rows < epoch:
+            table.merge(batch, newest, {LAST_EPOCH: Batch(epoch)})
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The published table: the newest complete version."""
-        path = self.current(spark)
-        if path is None:
-            raise ValueError(f"nothing was written to {self.store}")
-        return spark.read.parquet(path)
+        """The published table."""
+        return MergeStore(spark, self.store, self.keys).read()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.columns import utc_date
 from martlet.plans import archive_jobs, audit, audit_jobs, contact_jobs, deposit_jobs, incremental, landing_jobs, mart, mart_jobs
+from martlet.session import warehouse_dir
 from martlet.sources import archives as arch
 from martlet.sources import sinks
 from martlet.sources.tables import read_table
@@ -377,7 +378,8 @@ def test_archives_with_equal_times_marks_and_bad_lines(spark):
             archives.contacts_from_archives(table([("b.zip", now, _archive(bad))])).collect()
 
 
-def test_two_table_folders_keep_their_own_audit_log(spark, sf001, odd):
+def test_two_table_folders_keep_their_own_audit_log(spark, sf001, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(mart_jobs, "warehouse_dir", lambda spark, root: warehouse_dir(spark, root) + tmp_path.name)  # no earlier audits
     mart_jobs.audit_customer_kpis(spark, sf001).collect()
     expected = spark.read.parquet(f"{odd}/quality_audits.parquet").count() + 3
     mart_jobs.audit_customer_kpis(spark, odd).collect()
