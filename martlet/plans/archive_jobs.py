@@ -8,12 +8,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from martlet.operators.reshape import union_relations
+from martlet.operators.reshape import normalize_column_names, union_relations
 from martlet.plans import audit, mart
 from martlet.plans.mart_jobs import AUDIT_LOG_TABLE, SEASON_AS_OF, audit_log_path, report_frames
 from martlet.session import shared_dir, warehouse_dir
 from martlet.sources import archives as arch
 from martlet.sources import sinks
+from martlet.sources.delimited import read_delimited
 from martlet.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,21 @@ def ingest_contact_archives(spark: SparkSession, root: str, warehouse: str | Non
     return spark.read.parquet(written.path)
 
 
+def load_contact_exports(spark: SparkSession, folder: str, location: str) -> DataFrame:
+    """Load the dialer's delimited exports below ``folder`` into table ``raw_contacts``, replacing it.
+
+    Column types follow from the values of all files, column names are
+    normalized, and ``source_file`` is a file's path below ``folder``.  A line
+    with another number of fields than its header stops the load and leaves
+    the table as it was.  The number of loaded rows is logged.  Returns the
+    stored rows.
+    """
+    contacts = normalize_column_names(read_delimited(spark, folder, below=folder))
+    written = sinks.replace_table(contacts, location, "raw_contacts")
+    log.info("loaded %d contacts into %s", written.rows, written.path)
+    return spark.read.parquet(written.path)
+
+
 def union_contact_layouts(spark: SparkSession, root: str) -> DataFrame:
     """Contacts of both export layouts in one table, by column name, tagged by layout.
 

@@ -1,29 +1,91 @@
-"""Delimited text files with a header, read by Spark's CSV source."""
+"""Delimited text exports: quoted fields over several lines, strict field counts, types from the data.
+
+Files are parsed once, as text.  The types then follow from one pass over the
+stored values: a column whose values are all whole numbers, numbers or instants
+gets that type, and anything else stays text exactly as it was written.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martlet.session import run_dir
+
+# Forms of values by type, in the order in which they are tried.  Numbers with
+# leading zeros or plus signs are codes, not numbers.
+FORMS = {
+    "bigint": r"^(?:0|-?[1-9][0-9]{0,18})$",
+    "double": r"^-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?$",
+    "timestamp": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?(?:Z|[+-][0-9]{2}:[0-9]{2})$",
+    "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+}
+
+
+def _quoted(column: str) -> Column:
+    return F.col(f"`{column.replace('`', '``')}`")
+
+
+def read_text_fields(spark: SparkSession, paths: str | Sequence[str], sep: str = ";", below: str | None = None) -> DataFrame:
+    """All fields as text, under the names in the files' headers.
+
+    Fields may be in double quotes, with inner ones doubled, and then hold
+    separators and line breaks.  Empty fields, quoted or not, are NULL; other
+    text is kept exactly.  A line with more or fewer fields than its header,
+    and a file with another header than the first, are errors.  With ``below``
+    (a folder) a first column ``source_file`` gives each file's path below it.
+    """
+    options = {
+        "header": True, "sep": sep, "quote": '"', "escape": '"', "multiLine": True, "mode": "FAILFAST", "enforceSchema": False,
+        "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "columnPruning": False, "recursiveFileLookup": True,
+    }
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    header = spark.read.options(**options).csv(paths).schema
+    rows = spark.read.options(**options).schema(T.StructType([T.StructField(f.name, T.StringType()) for f in header])).csv(paths)
+    if below is None:
+        return rows
+    folder = f"{urlsplit(below).path.rstrip('/')}/"
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return rows.select(F.substring(path, F.instr(path, folder) + len(folder), F.length(path)).alias("source_file"), "*")
+
+
+def inferred_types(rows: DataFrame) -> dict[str, str]:
+    """The type that all values of each text column have; columns of other texts, or of none, are left out."""
+    misfits = [
+        F.count_if(~_quoted(name).rlike(form) | (_quoted(name).isNotNull() & _quoted(name).try_cast(kind).isNull())).alias(f"{i} {kind}")
+        for i, name in enumerate(rows.columns) for kind, form in FORMS.items()
+    ]
+    filled = [F.count(_quoted(name)).alias(str(i)) for i, name in enumerate(rows.columns)]
+    found = rows.agg(*filled, *misfits).first().asDict()
+    types = {}
+    for i, name in enumerate(rows.columns):
+        fitting = [kind for kind in FORMS if found[str(i)] and not found[f"{i} {kind}"]]
+        if fitting:
+            types[name] = fitting[0]
+    return types
+
 
 def read_delimited(
-    spark: SparkSession, paths: str | Sequence[str], sep: str = ";", schema: T.StructType | None = None
+    spark: SparkSession, paths: str | Sequence[str], sep: str = ";", schema: T.StructType | None = None, below: str | None = None
 ) -> DataFrame:
-    """Read header-led delimited text; with no ``schema``, types are inferred over all input.
+    """Read header-led delimited text with types from ``schema`` or, without one, from all values.
 
-    Quotes are removed, empty fields are NULL and other text is kept exactly
-    (no trimming).  Inference reads the input twice, so pass ``schema`` for
-    large inputs.
+    See ``read_text_fields`` for what the files may hold.  Without a schema
+    the parsed fields are stored in the session's shared folder first, so the
+    files are parsed once although the values are read twice.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", False)
-    )
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(list(paths) if not isinstance(paths, str) else paths)
+    rows = read_text_fields(spark, paths, sep, below)
+    if schema is not None:
+        types = {field.name: field.dataType.simpleString() for field in schema}
+    else:
+        path = f"{run_dir(spark, 'delimited')}/{uuid.uuid4().hex[:8]}"
+        names = rows.columns
+        rows.toDF(*(f"c{i}" for i in range(len(names)))).write.parquet(path)
+        rows = spark.read.parquet(path).toDF(*names)
+        types = inferred_types(rows)
+    return rows.select(*(_quoted(name).cast(types.get(name, "string")).alias(name) for name in rows.columns))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from martlet.functions.columns import utc_date
 from martlet.plans import archive_jobs, audit, audit_jobs, contact_jobs, deposit_jobs, incremental, landing_jobs, mart, mart_jobs
-from martlet.session import warehouse_dir
 from martlet.sources import archives as arch
 from martlet.sources import sinks
 from martlet.sources.tables import read_table
@@ -233,7 +232,7 @@ def test_read_delimited_keeps_text_and_infers_types(spark, tmp_path):
 
     df = normalize_column_names(read_delimited(spark, str(path)))
     assert df.columns == ["age", "job", "emp_var_rate", "y"]
-    assert dict(df.dtypes)["age"] == "int" and dict(df.dtypes)["emp_var_rate"] == "double"
+    assert dict(df.dtypes)["age"] == "bigint" and dict(df.dtypes)["emp_var_rate"] == "double"
     assert [tuple(r) for r in df.collect()] == [(30, " admin.", 1.1, "yes"), (None, None, -0.5, "no")]
 
 
@@ -379,7 +378,7 @@ def test_archives_with_equal_times_marks_and_bad_lines(spark):
 
 
 def test_two_table_folders_keep_their_own_audit_log(spark, sf001, odd, tmp_path, monkeypatch):
-    monkeypatch.setattr(mart_jobs, "warehouse_dir", lambda spark, root: warehouse_dir(spark, root) + tmp_path.name)  # no earlier audits
+    monkeypatch.setattr(mart_jobs, "warehouse_dir", lambda spark, root: f"{tmp_path}/{os.path.basename(root)}")
     mart_jobs.audit_customer_kpis(spark, sf001).collect()
     expected = spark.read.parquet(f"{odd}/quality_audits.parquet").count() + 3
     mart_jobs.audit_customer_kpis(spark, odd).collect()
