@@ -16,6 +16,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 _JOBS: tuple[Job, ...] = (
     mart_jobs.audit_customer_kpis,
+    mart_jobs.backfill_kpi_history,
     mart_jobs.build_customer_kpis,
     mart_jobs.build_customer_kpis_row_ids,
     mart_jobs.check_fewer_rows_than,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from martlet.functions.columns import age_segment, conversion_flag
 from martlet.operators import checks
 from martlet.plans import audit, mart, reports
+from martlet.plans.history import update_kpi_history
 from martlet.plans.incremental import upsert_customer_kpis
 from martlet.session import shared_dir, warehouse_dir
 from martlet.sources import fs, sinks
@@ -210,6 +211,16 @@ def incremental_kpis_upsert(spark: SparkSession, root: str, store: str | None =
     return upsert_customer_kpis(read_table(spark, root, "contact_raw"), folder)
 
 
+def backfill_kpi_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Each segment's conversion as of every load date, to chart how the campaign developed.
+
+    The history is stored beside the maintained mart and continued by later
+    runs; a file that arrives late corrects its load date and all later ones.
+    """
+    folder = store or f"{warehouse_dir(spark, root)}/maintained_kpis"
+    return update_kpi_history(read_table(spark, root, "contact_raw"), folder)
+
+
 # Reference SQL (DuckDB dialect) for the consistency checks above.
 
 _DEDUPED_MART_SQL = mart.CUSTOMER_KPIS_SQL.replace("FROM contact_raw", "FROM (SELECT DISTINCT * FROM contact_raw)")
