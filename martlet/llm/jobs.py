@@ -48,16 +48,18 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document holds e-mail addresses, IP addresses, card or phone numbers."""
+    """Where each document holds e-mail addresses, IP addresses, card or phone numbers, or secrets."""
     found = personal_data.find_personal_data(_documents(spark, folder))
     found = found.withColumn("strict", F.filter("spans", lambda s: s["strict"]))
     kinds = F.transform("strict", lambda s: s["kind"])
     counts = [
         F.size(F.filter(kinds, lambda k: k == i)).cast("long").alias(f"n_{kind}")
-        for i, kind in enumerate(personal_data.KINDS)
+        for i, kind in enumerate(personal_data.KINDS[:4])
     ]
+    secret = personal_data.KINDS.index("secret")
     digest = F.sha2(personal_data.listed(F.col("strict")), 256).alias("base_sha256")
-    return found.select("doc_id", *counts, digest, personal_data.listed(F.col("spans")).alias("spans"))
+    secrets = F.size(F.filter("spans", lambda s: s["kind"] == secret)).cast("long").alias("n_secret")
+    return found.select("doc_id", *counts, digest, personal_data.listed(F.col("spans")).alias("spans"), secrets)
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

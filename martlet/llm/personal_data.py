@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KINDS = ("email", "ip", "card", "phone")
+KINDS = ("email", "ip", "card", "phone", "secret")
 LABELERS = ("pattern", "value", "gazetteer", "context")
 
 DOMAINS = "com org net edu gov io info biz eu de fr es uk us ch at it nl be pl se no dk fi ie pt ca au jp br mx ar cl".split()
@@ -32,6 +32,7 @@ WORDS_BEFORE = {
     "ip": "address|server|host|login|from",
     "card": "card|visa|master|credit|carte|karte|tarjeta",
     "phone": "phone|call|tel|mobile|fax|whatsapp|anruf",
+    "secret": "token|secret|passw|key",
 }
 WORDS_AGAINST = r"version|isbn|order|token|section|\bno\.?$|#$"
 
@@ -54,28 +55,78 @@ PROPOSALS = (
     Proposal("phone", True, r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]"),
     Proposal("email", False, r"[\[(]at[\])]", r"\b[A-Za-z0-9._%+-]{1,64} ?[\[(]at[\])] ?[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"),
     Proposal("phone", False, r"[0-9]{3}[ .-][0-9]{4}", r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9.-])"),
+    Proposal("secret", False, r"(?i)(?:token|secret|passw(?:or)?d|key)['\"]? ?[:=]", r"(?<=[:=] ?['\"]?)(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{16,}+"),
 )
+CHUNK = 200  # matches of a text that are handled at a time
+BLOCK = 4096  # characters of a text that are cut at a time
 SPAN = "struct<start:int,kind:int,end:int,strict:boolean,votes:array<int>,shape:int>"
 
 
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _scanned(
+    items: Column, zero: Column, add: Callable[[Column, Column], Column], emit: Callable[[Column, Column], Column], returns: str
+) -> Column:
+    """For every item the array ``emit(sum, item)``, all joined; ``sum`` adds up the items before it.
+
+    An array grows only by copying it.  So the items are taken in chunks, whose
+    own sums come first, and a text with very many of them takes little longer
+    for each.
+    """
+
+    def in_chunks(chunks: Column) -> Column:
+        def joined(sums: Column) -> Column:
+            def of_chunk(chunk: Column, i: Column) -> Column:
+                start = F.struct(
+                    F.when(i > 0, sums[i - 1]).otherwise(zero).alias("sum"), F.array().cast(returns).alias("all")
+                )
+                return F.aggregate(
+                    chunk, start,
+                    lambda seen, x: F.struct(add(seen["sum"], x).alias("sum"), F.concat(seen["all"], emit(seen["sum"], x)).alias("all")),
+                    lambda seen: seen["all"],
+                )
+
+            return F.flatten(F.transform(chunks, of_chunk))
+
+        start = F.struct(zero.alias("sum"), F.array().cast("array<int>").alias("all"))
+        sums = F.aggregate(
+            chunks, start,
+            lambda seen, chunk: _named(
+                F.aggregate(chunk, seen["sum"], add), lambda x: F.struct(x.alias("sum"), F.concat(seen["all"], F.array(x)).alias("all"))
+            ),
+            lambda seen: seen["all"],
+        )
+        return _named(sums, joined)
+
+    def cut(all_items: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(all_items), F.lit(1)), F.lit(CHUNK))
+        return _named(F.transform(starts, lambda at: F.slice(all_items, at, F.lit(CHUNK))), in_chunks)
+
+    return _named(items, cut)
+
+
 def _found(text: Column, proposal: Proposal) -> Column:
     """Matches of a pattern in order, with their place and the text since the match before."""
     between = F.split(text, proposal.pattern, -1)
     matched = F.regexp_extract_all(text, F.lit(proposal.pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string,before:string>>").alias("all"))
 
-    def add(seen: Column, pair: Column) -> Column:
-        first = seen["at"] + F.length(pair["between"])
+    def place(at: Column, pair: Column) -> Column:
+        first = at + F.length(pair["between"])
         last = first + F.length(pair["value"])
-        span = F.struct(
+        return F.array(F.struct(
             first.alias("start"), last.alias("end"), pair["value"].alias("value"), F.right(pair["between"], F.lit(30)).alias("before")
-        )
-        return F.struct(last.alias("at"), F.concat(seen["all"], F.array(span)).alias("all"))
-
-    pairs = F.zip_with(
-        matched, F.slice(between, F.lit(1), F.size(matched)), lambda m, b: F.struct(m.alias("value"), b.alias("between"))
+        ))
+
+    pairs = _named(matched, lambda all_: F.zip_with(
+        all_, F.slice(between, F.lit(1), F.size(all_)), lambda m, b: F.struct(m.alias("value"), b.alias("between"))
+    ))
+    return _scanned(
+        pairs, F.lit(0), lambda at, pair: at + F.length(pair["between"]) + F.length(pair["value"]), place,
+        "array<struct<start:int,end:int,value:string,before:string>>",
     )
-    return F.aggregate(pairs, start, add, lambda seen: seen["all"])
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -87,6 +138,8 @@ def _valid(kind: str, value: Column) -> Column:
         return F.length(digits).between(12, 19) & F.call_function("luhn_check", digits)
     if kind == "phone":
         return F.length(digits).between(9, 15)
+    if kind == "secret":
+        return value.rlike("[0-9]") & value.rlike("[A-Za-z]")
     return F.lit(True)
 
 
@@ -98,6 +151,8 @@ def _known(kind: str, value: Column) -> Column:
         return value.rlike("^(?:4|5[1-5]|3[47]|6011)")
     if kind == "phone":
         return value.rlike(rf"^\+(?:{'|'.join(DIAL_CODES)})[^0-9]")
+    if kind == "secret":
+        return value.rlike("^(?:AKIA|gh[a-z]_|sk-|xox)|^(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})$")
     return ~value.rlike(r"^0|\.0\.0$")
 
 
@@ -191,13 +246,23 @@ def with_spans(rows: DataFrame, text: str, weights: dict[str, float]) -> DataFra
         names += [F.concat(kind, F.lit(f"|{name}"), s["votes"][i].cast("string")) for i, name in enumerate(LABELERS)]
         return sum((F.coalesce(table[name], F.lit(0.0)) for name in names), F.lit(0.0)) > 0
 
+    def meets(s: Column, t: Column) -> Column:
+        return (t["start"] < s["end"]) & (s["start"] < t["end"])
+
     def free(s: Column) -> Column:
-        return ~F.exists("strict_spans", lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"]))
+        return ~F.exists("stretches", lambda all_: meets(s, all_) & F.exists(all_["spans"], lambda t: meets(s, t)))
+
+    def stretch(spans: Column) -> Column:
+        return F.struct(
+            F.element_at(spans, 1)["start"].alias("start"), F.array_max(F.transform(spans, lambda t: t["end"])).alias("end"), spans.alias("spans")
+        )
 
     proposed = rows.select(*rows.columns, candidates(F.col(text)).alias("proposed"))
-    settled = proposed.withColumn("strict_spans", F.filter("proposed", lambda s: s["strict"] & (s["votes"][1] == 1)))
+    settled = proposed.withColumn("strict_spans", F.array_sort(F.filter("proposed", lambda s: s["strict"] & (s["votes"][1] == 1))))
+    starts = F.filter(F.sequence(F.lit(1), F.size("strict_spans") + 1, F.lit(CHUNK)), lambda at: at <= F.size("strict_spans"))
+    settled = settled.withColumn("stretches", F.transform(starts, lambda at: stretch(F.slice("strict_spans", at, F.lit(CHUNK)))))
     more = F.filter("proposed", lambda s: ~s["strict"] & free(s) & likely(s))
-    return settled.withColumn("spans", F.array_sort(F.concat("strict_spans", more))).drop("proposed", "strict_spans")
+    return settled.withColumn("spans", F.array_sort(F.concat("strict_spans", more))).drop("proposed", "strict_spans", "stretches")
 
 
 def listed(spans: Column) -> Column:
@@ -207,7 +272,7 @@ def listed(spans: Column) -> Column:
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Spans of e-mail addresses, IP addresses, card and phone numbers in every document.
+    """Spans of e-mail addresses, IP addresses, card and phone numbers, and secrets in every document.
 
     Returns one row per row of ``docs``: ``doc_id`` and ``spans``, an array of
     structs in order of ``start`` with ``kind`` (its place in ``KINDS``),
@@ -221,19 +286,24 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def redact(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind in brackets; overlapping spans become one."""
     names = F.array(*(F.lit(f"[{kind.upper()}]") for kind in KINDS))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    size = F.length(text)
 
-    def cut(seen: Column, s: Column) -> Column:
-        new = F.array(F.substring(text, seen["at"] + 1, s["start"] - seen["at"]), names[s["kind"]])
-        return F.struct(
-            F.greatest(seen["at"], s["end"]).alias("at"),
-            F.when(s["start"] >= seen["at"], F.concat(seen["parts"], new)).otherwise(seen["parts"]).alias("parts"),
-        )
+    def from_blocks(blocks: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            """Characters ``start`` to ``end``; Spark counts them from the start of a text, so from that of a block."""
+            first, last = F.floor(start / BLOCK).cast("int"), F.floor(end / BLOCK).cast("int")
+            near = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+            return F.substring(near, start % BLOCK + 1, end - start)
+
+        def cut(at: Column, s: Column) -> Column:
+            return F.when(s["start"] >= at, F.array(piece(at, s["start"]), names[s["kind"]])).otherwise(F.array().cast("array<string>"))
 
-    def rest(seen: Column) -> Column:
-        return F.concat(F.array_join(seen["parts"], ""), F.substring(text, seen["at"] + 1, F.length(text)))
+        last = F.array_max(F.transform(spans, lambda s: s["end"]))
+        parts = _scanned(spans, F.lit(0), lambda at, s: F.greatest(at, s["end"]), cut, "array<string>")
+        return F.array_join(F.concat(parts, F.array(piece(last, size))), "")
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, cut, rest)).otherwise(text)
+    blocks = F.transform(F.sequence(F.lit(1), F.greatest(size, F.lit(1)), F.lit(BLOCK)), lambda at: F.substring(text, at, F.lit(BLOCK)))
+    return F.when(F.size(spans) > 0, _named(blocks, from_blocks)).otherwise(text)
 
 
 def redacted(docs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -77,7 +78,7 @@ CASES = {
     "at 192.0.2.17 not 300.1.1.1 nor 1.2.3": "ip:3:13",
     "card 4111 1111 1111 1111 or 4111 1111 1111 1112": "card:5:24",
     "call +1 (555) 010-9999 now": "phone:5:22",
-    "b@c.example.d@e.example.com": "email:0:12",
+    "b@c.example.d@e.example.com": "email:0:13",
     "8" * 30_000 + " a@b.example": "email:30001:30012",
 }
 
@@ -86,11 +87,62 @@ def test_personal_data_spans(spark, odd_rows):
     rows = [*enumerate(CASES, 10), *odd_rows]
     strict = F.filter("spans", lambda s: s["strict"])
     found = {r["doc_id"]: r["s"] for r in find_personal_data(table(spark, rows)).select("doc_id", listed(strict).alias("s")).collect()}
-    assert [found[i] for i in range(10, 16)][:4] == list(CASES.values())[:4]
-    assert found[15] == CASES["8" * 30_000 + " a@b.example"]
+    assert [found[i] for i in range(10, 16)] == list(CASES.values())
     assert {found[i] for i, _ in odd_rows} == {""}
 
 
+PLAIN = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
+    "card": r"[0-9](?:[ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]",
+}
+
+
+def plain_spans(text):
+    """Valid matches of each pattern, searched one after the other."""
+    out = []
+    for k, (kind, pattern) in enumerate(PLAIN.items()):
+        for m in re.finditer(pattern, text):
+            digits = [int(c) for c in m[0] if c.isdigit()]
+            luhn = sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+            valid = {
+                "email": True, "ip": kind != "ip" or all(int(part) <= 255 for part in m[0].split(".")),
+                "card": 12 <= len(digits) <= 19 and luhn, "phone": 9 <= len(digits) <= 15,
+            }
+            if valid[kind]:
+                out.append((m.start(), k, f"{kind}:{m.start()}:{m.end()}"))
+    return ",".join(s for _, _, s in sorted(out))
+
+
+def test_strict_spans_equal_plain_patterns(spark):
+    """Random texts, and one with more matches than are handled at a time; all numbers are made up."""
+    rng = random.Random(9)
+    pieces = ["1.2.3.4", "300.1.1.1", "a@b.example", "@", ".", "+49 (30) 1234567", "4111 1111 1111 1111", "79927398713", " ", "-", "é", "9", "\n", "x"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(1, 25))) for _ in range(800)]
+    texts.append(" ".join(f"{i % 256}.7.{i % 311}.1, u{i}@mail.example;" for i in range(3000)))
+    strict = F.filter("spans", lambda s: s["strict"])
+    found = {r["doc_id"]: r["s"] for r in find_personal_data(table(spark, enumerate(texts))).select("doc_id", listed(strict).alias("s")).collect()}
+    for i, text in enumerate(texts):
+        assert found[i] == plain_spans(text), text[:200]
+
+
+def test_many_spans_are_redacted(spark):
+    text = "é " + "; ".join(f"10.0.{i % 256}.1 or a{i}@mail.example" for i in range(700)) + " end"
+    expected = "é " + "; ".join(["[IP] or [EMAIL]"] * 700) + " end"
+    assert redacted(table(spark, [(1, text)])).first()["text"] == expected
+
+
+def test_secrets_are_found(spark):
+    # Made-up secrets for the test.
+    texts = [f'token = "{i:08x}aaaabbbbccccdddd0123456789abcdef"' for i in range(20)] + ["key: see the list of interesting-things"]
+    found = find_personal_data(table(spark, enumerate(texts))).select("doc_id", listed(F.col("spans")).alias("s")).collect()
+    assert {r["doc_id"]: r["s"] for r in found} == {i: "secret:9:49" if i < 20 else "" for i in range(21)}
+
+
+def test_no_documents_hold_no_personal_data(spark):
+    assert find_personal_data(table(spark, [(1, None)]).limit(0)).collect() == []
+    assert redacted(table(spark, [(1, None)]).limit(0)).collect() == []
+
+
 def test_redaction_keeps_rows_and_columns(spark, odd_rows):
     docs = table(spark, [(10, "é a@b.example 192.0.2.1."), *odd_rows])
     found = redacted(docs)
