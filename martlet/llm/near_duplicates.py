@@ -9,13 +9,15 @@ computes minima of random hash functions over each set and keeps
 * for each of 512 slots, whether an odd number of shingles fall in it: two
   sets differ in at least as many shingles as in slots, which rules out most
   pairs of short texts that are just below the threshold, and never a link;
-* 32-bit fingerprints of the shingles, on which remaining pairs are confirmed.
+* the hashes of all shingles, on which remaining pairs are confirmed.
 
 Documents with equal sets form a class and are compared once.  In each band
 the classes that share a key are first compared with one of them only, so a
 group of n near copies costs n comparisons.  Classes that share a key and
 still lie in different components are then compared with each other, so no
-link between different components is missed.
+link between different components is missed.  Where very many of them share a
+key, they are matched on their rarest shingles instead: two similar sets share
+one of these, while texts that only have a template in common do not.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ MINIMA = BANDS * ROWS
 LOW_BITS = 2  # bits kept of each minimum
 WORDS_PACKED = MINIMA * LOW_BITS // 64
 SLACK = 0.2  # five standard deviations of the estimate from the packed bits
+CROWDED = 100  # unlinked classes with the same key that are still compared with each other
 PARITY_BITS = 9  # bits of a shingle's hash that choose its slot
 
 _RANDOM = np.random.default_rng(20240229)
@@ -46,7 +49,7 @@ PACKED = [f"bits{i}" for i in range(WORDS_PACKED)]
 PARITY = [f"odd{i}" for i in range(2**PARITY_BITS // 64)]
 SKETCH = [*PACKED, *PARITY]
 SIGNATURE = (
-    "n_shingles long, digest long, keys array<long>, shingles array<int>, " + ", ".join(f"{c} long" for c in SKETCH)
+    "n_shingles long, digest long, keys array<long>, shingles array<long>, " + ", ".join(f"{c} long" for c in SKETCH)
 )
 SIGNATURE = f"struct<{SIGNATURE.replace(' long', ':long').replace(' array', ':array')}>"
 
@@ -91,12 +94,12 @@ def signature(shingle_words: int):
         packed = (low << np.arange(0, 64, LOW_BITS, dtype=np.uint64)).sum(axis=2, dtype=np.uint64).view(np.int64)
         parity = np.array([_parity(s) for s in sets], np.int64).reshape(len(sets), len(PARITY))
         digests = [int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "big", signed=True) for s in sets]
-        fingerprints = np.concatenate([*sets, np.empty(0, np.uint64)]) >> np.uint64(32)
+        shingles = np.concatenate([*sets, np.empty(0, np.uint64)])
         columns = [
             pa.array([len(s) for s in sets], pa.int64()),
             pa.array(digests, pa.int64()),
             lists(keys.view(np.int64).ravel(), [BANDS] * len(sets)),
-            lists(fingerprints.astype(np.uint32).view(np.int32), [len(s) for s in sets]),
+            lists(shingles.view(np.int64), [len(s) for s in sets]),
             *(pa.array(column) for column in np.hstack([packed, parity]).T),
         ]
         return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "keys", "shingles", *SKETCH])
@@ -198,7 +201,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = stored(_confirmed(stored(_similar(stars, classes, percent), "stars"), signed, percent), "links")
     roots = stored(connected_components(links, "a", "b"), "roots")
 
-    rest = _between_components(members, roots, classes, percent)
+    rest = _between_components(members, roots, classes, signed, percent)
     more = stored(_confirmed(stored(rest, "rest"), signed, percent), "links")
     if not more.isEmpty():
         roots = stored(connected_components(links.union(more), "a", "b"), "roots")
@@ -240,34 +243,68 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
     return rest.union(again.select("row.*"))
 
 
-def _between_components(members: DataFrame, roots: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+def _between_components(members: DataFrame, roots: DataFrame, classes: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs that share a key but lie in different components so far.
 
-    A pair comes from the smallest key that it shares, so each comes once.
+    A pair comes from the smallest key that it shares, so each comes once;
+    pairs from crowded keys may come a second time.
     """
     placed = (
         members.select("key", "digest")
         .join(roots, F.col("digest") == F.col("node"), "left")
         .select("key", "digest", F.coalesce("root", "digest").alias("root"))
     )
-    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    open_members = placed.join(mixed.select("key"), "key", "left_semi")
+    in_key = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+    mixed = stored(in_key.where("low <> high").select("key", "n"), "mixed-keys")
+    open_members = placed.join(mixed.where(F.col("n") <= CROWDED), "key", "left_semi")
     packed = (
         open_members.join(open_members.groupBy("digest").agg(F.collect_list("key").alias("keys")), "digest")
         .join(classes.drop("first_doc"), "digest")
         .select("key", "keys", "root", "digest", "n_shingles", *SKETCH)
     )
-    return (
-        packed.alias("l")
-        .join(
-            packed.alias("r"),
-            (F.col("l.key") == F.col("r.key"))
-            & (F.col("l.root") < F.col("r.root"))
-            & _may_reach(percent)
-            & (F.col("l.key") == F.array_min(F.array_intersect("l.keys", "r.keys"))),
-        )
-        .select(
-            F.col("l.digest").alias("a"), F.col("r.digest").alias("b"),
-            F.col("l.n_shingles").alias("n_a"), F.col("r.n_shingles").alias("n_b"),
-        )
+    pairs = packed.alias("l").join(
+        packed.alias("r"),
+        (F.col("l.key") == F.col("r.key"))
+        & (F.col("l.root") < F.col("r.root"))
+        & _may_reach(percent)
+        & (F.col("l.key") == F.array_min(F.array_intersect("l.keys", "r.keys"))),
+    ).select(*_as_pair())
+    if mixed.where(F.col("n") > CROWDED).isEmpty():
+        return pairs
+    crowd = stored(placed.join(mixed.where(F.col("n") > CROWDED), "key", "left_semi").select("digest", "root").distinct(), "crowd")
+    return pairs.union(_by_rare_shingles(crowd, classes, signed, percent))
+
+
+def _as_pair() -> list[Column]:
+    return [
+        F.col("l.digest").alias("a"), F.col("r.digest").alias("b"),
+        F.col("l.n_shingles").alias("n_a"), F.col("r.n_shingles").alias("n_b"),
+    ]
+
+
+def _by_rare_shingles(crowd: DataFrame, classes: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs among the classes in ``crowd`` (``digest``, ``root``) that share one of their rarest shingles.
+
+    Of n shingles a set shares at least ``percent`` percent with a similar one,
+    and more if that one is no smaller.  So if all are put in order of their
+    frequency, one of the few that it may lack, or the next, is shared.
+    """
+    sets = _sets(signed, crowd.select("digest")).join(crowd, "digest").select("digest", F.explode("shingles").alias("shingle"))
+    common = sets.groupBy("shingle").count().where("count > 1")
+    # Shingles of one set only come first in the order, and match nothing.
+    ranked = sets.join(common, "shingle").groupBy("digest").agg(F.array_sort(F.collect_list(F.struct("count", "shingle"))).alias("common"))
+    size, alone = F.col("n_shingles"), F.col("n_shingles") - F.size("common")
+    least = F.ceil(size * percent / 100)
+    least_of_larger = F.ceil(size * (2 * percent) / (100 + percent))
+    placed = stored(
+        ranked.join(crowd, "digest").join(classes.drop("first_doc"), "digest").select(
+            "digest", "root", "n_shingles", *SKETCH, F.posexplode(F.slice("common", F.lit(1), F.greatest(size - least + 1 - alone, F.lit(0)).cast("int"))),
+            (size - least_of_larger + 1 - alone).alias("as_smaller"),
+        ).withColumn("shingle", F.col("col.shingle")).drop("col"),
+        "rare-shingles",
     )
+    order = F.struct("l.n_shingles", "l.digest") < F.struct("r.n_shingles", "r.digest")
+    return placed.where(F.col("pos") < F.col("as_smaller")).alias("l").join(
+        placed.alias("r"),
+        (F.col("l.shingle") == F.col("r.shingle")) & order & (F.col("l.root") != F.col("r.root")) & _may_reach(percent),
+    ).select(*_as_pair()).distinct()

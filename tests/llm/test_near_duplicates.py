@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
+from martlet.llm import near_duplicates as near
 from martlet.llm.components import connected_components
 from martlet.llm.near_duplicates import _parity, near_duplicates, without_near_duplicates
 from tests.llm.conftest import prose, table
@@ -34,7 +36,9 @@ def _edited(text, changes, seed):
     return " ".join(words)
 
 
-def test_groups_match_all_pairs(spark):
+@pytest.mark.parametrize("crowded", [near.CROWDED, 1])
+def test_groups_match_all_pairs(spark, monkeypatch, crowded):
+    monkeypatch.setattr(near, "CROWDED", crowded)
     base = prose(7, 150)
     texts = [base, base.upper(), "a b", "A B", "a", *(_edited(base, n % 7, n) for n in range(30)), *(prose(n, 60) for n in range(9, 20))]
     rows = [*enumerate(texts), (900, None), (901, ""), (902, "  \n")]
@@ -42,6 +46,26 @@ def test_groups_match_all_pairs(spark):
     assert found == _groups(rows, 4)
 
 
+def _from_template(template, i, own):
+    """The template with a passage of ``own`` words that no other text has, at one end or the other."""
+    passage = " ".join(f"t{i}x{k}" for k in range(own))
+    return f"{passage} {template}" if i % 2 else f"{template} {passage}"
+
+
+def test_texts_just_below_the_threshold_are_not_compared_with_each_other(spark, monkeypatch):
+    """Texts share 87 of 100 shingles with each other, a similarity of 0.77; a few have a near copy of their own."""
+    compared = []
+    plain = near._by_rare_shingles
+    monkeypatch.setattr(near, "_by_rare_shingles", lambda *args: compared.append(plain(*args)) or compared[-1])
+    monkeypatch.setattr(near, "CROWDED", 20)
+    template = prose(3, 90, 100_000)
+    texts = [_from_template(template, i, 13) for i in range(120)]
+    texts += [f"{text} more" if i % 2 else f"more {text}" for i, text in enumerate(texts[:10])]
+    found = near_duplicates(table(spark, enumerate(texts)), 4).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i if i < 120 else i - 120 for i in range(130)}
+    assert len(compared) == 1 and compared[0].count() <= 130
+
+
 def test_odd_rows_stay_and_repeated_ones_go(spark, odd_rows):
     docs = table(spark, odd_rows)
     kept = without_near_duplicates(docs)
