@@ -38,6 +38,7 @@ LOW_BITS = 2  # bits kept of each minimum
 WORDS_PACKED = MINIMA * LOW_BITS // 64
 SLACK = 0.2  # five standard deviations of the estimate from the packed bits
 CROWDED = 100  # unlinked classes with the same key that are still compared with each other
+FREQUENCY_BITS = 20  # bits of a shingle's hash by which its frequency is looked up
 PARITY_BITS = 9  # bits of a shingle's hash that choose its slot
 
 _RANDOM = np.random.default_rng(20240229)
@@ -282,6 +283,24 @@ def _as_pair() -> list[Column]:
     ]
 
 
+def _rarest(counts: np.ndarray, percent: int):
+    """A Spark function of a set: the shingles that a similar set may lack, and one more, rarest first.
+
+    Those that no other set can have are counted but left out.
+    """
+
+    def pick(sets: pa.Array) -> pa.Array:
+        out = []
+        for values in sets:
+            shingles = values.values.to_numpy()
+            often = counts[shingles.view(np.uint64) >> np.uint64(64 - FREQUENCY_BITS)]
+            order = np.lexsort((shingles, often))[: len(shingles) * (100 - percent) // 100 + 1]
+            out.append([{"place": int(i), "shingle": int(shingles[k])} for i, k in enumerate(order) if often[k] > 1])
+        return pa.array(out, pa.list_(pa.struct([("place", pa.int32()), ("shingle", pa.int64())])))
+
+    return F.arrow_udf(pick, "array<struct<place:int,shingle:long>>")
+
+
 def _by_rare_shingles(crowd: DataFrame, classes: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs among the classes in ``crowd`` (``digest``, ``root``) that share one of their rarest shingles.
 
@@ -289,22 +308,21 @@ def _by_rare_shingles(crowd: DataFrame, classes: DataFrame, signed: DataFrame, p
     and more if that one is no smaller.  So if all are put in order of their
     frequency, one of the few that it may lack, or the next, is shared.
     """
-    sets = _sets(signed, crowd.select("digest")).join(crowd, "digest").select("digest", F.explode("shingles").alias("shingle"))
-    common = sets.groupBy("shingle").count().where("count > 1")
-    # Shingles of one set only come first in the order, and match nothing.
-    ranked = sets.join(common, "shingle").groupBy("digest").agg(F.array_sort(F.collect_list(F.struct("count", "shingle"))).alias("common"))
-    size, alone = F.col("n_shingles"), F.col("n_shingles") - F.size("common")
-    least = F.ceil(size * percent / 100)
-    least_of_larger = F.ceil(size * (2 * percent) / (100 + percent))
+    sets = stored(_sets(signed, crowd.select("digest")).join(crowd, "digest"), "crowd-sets")
+    slot = F.shiftrightunsigned("shingle", 64 - FREQUENCY_BITS).alias("slot")
+    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(slot).count().where("count > 1").toPandas()
+    counts = np.ones(2**FREQUENCY_BITS, np.int32)  # by slot, so the table has the same size whatever the corpus
+    counts[counted["slot"]] = counted["count"].clip(upper=2**31 - 1)
+    size = F.col("n_shingles")
     placed = stored(
-        ranked.join(crowd, "digest").join(classes.drop("first_doc"), "digest").select(
-            "digest", "root", "n_shingles", *SKETCH, F.posexplode(F.slice("common", F.lit(1), F.greatest(size - least + 1 - alone, F.lit(0)).cast("int"))),
-            (size - least_of_larger + 1 - alone).alias("as_smaller"),
-        ).withColumn("shingle", F.col("col.shingle")).drop("col"),
+        sets.join(classes.drop("first_doc"), "digest")
+        .select("digest", "root", "n_shingles", *SKETCH, _rarest(counts, percent)("shingles").alias("rarest"))
+        .select("*", F.inline("rarest")).withColumn("rarest", F.col("rarest.shingle")).withColumn("as_smaller", F.col("place") <= size - F.ceil(size * (2 * percent) / (100 + percent))),
         "rare-shingles",
     )
     order = F.struct("l.n_shingles", "l.digest") < F.struct("r.n_shingles", "r.digest")
-    return placed.where(F.col("pos") < F.col("as_smaller")).alias("l").join(
+    return placed.where("as_smaller").alias("l").join(
         placed.alias("r"),
-        (F.col("l.shingle") == F.col("r.shingle")) & order & (F.col("l.root") != F.col("r.root")) & _may_reach(percent),
-    ).select(*_as_pair()).distinct()
+        (F.col("l.shingle") == F.col("r.shingle")) & order & (F.col("l.root") != F.col("r.root")) & _may_reach(percent)
+        & (F.col("l.shingle") == F.array_intersect("l.rarest", "r.rarest")[0]),  # once for each pair
+    ).select(*_as_pair())
