@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlet.plans import archive_jobs, audit_jobs, contact_jobs, deposit_jobs, landing_jobs, mart_jobs
+from martlet.plans import archive_jobs, audit_jobs, contact_jobs, deposit_jobs, landing_jobs, mart_jobs, subscription_jobs
 from martlet.streaming import jobs as streaming_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -90,6 +90,8 @@ _JOBS: tuple[Job, ...] = (
     deposit_jobs.with_safe_add,
     deposit_jobs.with_safe_divide,
     deposit_jobs.with_safe_subtract,
+    subscription_jobs.campaign_call_response,
+    subscription_jobs.reconcile_subscriptions,
     archive_jobs.ingest_contact_archives,
     archive_jobs.nightly_mart_run,
     archive_jobs.union_contact_layouts,

@@ -13,7 +13,7 @@ import pytest
 
 from martlet.session import local_session
 
-TABLES = ["contact_raw", "contact_archives", "quality_audits", "landing_hits", "deposit_terms", "branches"]
+TABLES = ["contact_raw", "contact_archives", "quality_audits", "landing_hits", "deposit_terms", "branches", "call_campaigns"]
 
 
 def data_root() -> str:
