@@ -2,7 +2,7 @@
 
 Each job reads its table as a file stream with an explicit schema, keeps
 state and progress in a checkpoint folder, and upserts changed rows into a
-versioned table through ``KeyedUpsertSink``.  No watermark is set because no
+stored table through ``KeyedUpsertSink``.  No watermark is set because no
 row may be dropped for lateness; the state therefore holds one entry per
 result key (and, for the hit stream, per hit id already seen).  The bundled
 jobs process everything available and stop, and return the published table.
@@ -18,8 +18,8 @@ from martlet.session import run_dir
 from martlet.sources.tables import stream_table
 from martlet.streaming.sink import KeyedUpsertSink
 
-# Files per micro-batch.  Each micro-batch rewrites the published table once,
-# so larger batches amortize that rewrite when many files arrive at once.
+# Files per micro-batch.  Each micro-batch rewrites the buckets of the published
+# table that it changes, so larger batches save work when many files arrive at once.
 FILES_PER_TRIGGER = 64
 
 
