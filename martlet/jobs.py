@@ -92,6 +92,7 @@ _JOBS: tuple[Job, ...] = (
     deposit_jobs.with_safe_subtract,
     subscription_jobs.campaign_call_response,
     subscription_jobs.reconcile_subscriptions,
+    subscription_jobs.subscription_propensity,
     archive_jobs.ingest_contact_archives,
     archive_jobs.nightly_mart_run,
     archive_jobs.union_contact_layouts,

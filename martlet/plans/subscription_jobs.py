@@ -1,4 +1,4 @@
-"""Jobs that hold subscriptions on calls against deposits and against landing-page visits."""
+"""Jobs on subscriptions: against deposits, against landing-page visits, and how likely the next ones are."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.columns import conversion_flag, url_parameter, utc_date
 from martlet.plans.deposit_jobs import latest_deposits
+from martlet.plans.propensity import propensity
 from martlet.sources.tables import read_table
 
 
@@ -68,6 +69,11 @@ def campaign_call_response(spark: SparkSession, root: str) -> DataFrame:
     return call_response(*tables)
 
 
+def subscription_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each call from October 2025 on leads to a subscription, learned from the calls before."""
+    return propensity(read_table(spark, root, "contact_raw"))
+
+
 # The same results in SQL (DuckDB dialect).
 
 RECONCILE_SUBSCRIPTIONS_SQL = """
