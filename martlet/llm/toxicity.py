@@ -101,10 +101,9 @@ def learn_stems(sample: DataFrame, max_stems: int = LEARNED_STEMS) -> frozenset[
     return frozenset(row["stem"].encode() for row in counted.orderBy(F.desc("z"), "stem").limit(max_stems).collect())
 
 
-def learn_toxicity(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Fit a model on rows with ``text`` and ``toxic`` (0 or 1), at most about ``max_documents`` of them."""
-    usable = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("double").alias("toxic"))
-    sample = stored(bounded_sample(usable, "text", max_documents), "toxicity-sample")
+def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
+    """Fit a model on all rows of ``labelled``, with ``text`` and ``toxic`` (0 or 1)."""
+    sample = stored(labelled.select("text", F.col("toxic").cast("double").alias("toxic")), "toxicity-sample")
     share = sample.agg(F.coalesce(F.avg("toxic"), F.lit(0.0))).first()[0]
     learned = learn_stems(sample)
     measure = feature_function(learned)
@@ -116,8 +115,11 @@ def learn_toxicity(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS)
     if any(part.select("toxic").distinct().count() < 2 for part in (fit, calibrate)):
         return ToxicityModel(learned, share)
     trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.3, seed=7).fit(fit)
-    margins = trees.transform(calibrate).select("toxic", vector_to_array("rawPrediction")[1].alias("margin"))
-    calibration = IsotonicRegression(labelCol="toxic", featuresCol="margin", predictionCol="score").fit(margins)
+    margins = (  # one row per margin, as equal ones are fitted in one task
+        trees.transform(calibrate).groupBy(vector_to_array("rawPrediction")[1].alias("margin"))
+        .agg(F.avg("toxic").alias("toxic"), F.count("*").cast("double").alias("n"))
+    )
+    calibration = IsotonicRegression(labelCol="toxic", featuresCol="margin", predictionCol="score", weightCol="n").fit(margins)
     return ToxicityModel(learned, share, trees, calibration)
 
 
@@ -136,11 +138,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def learn_from_labels(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Fit a model on the documents that ``labels`` (``doc_id``, ``toxic``) covers, without the held-out fifth."""
-    known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic").where("toxic is not null")
-    labelled = docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
+    """Fit a model on the documents that ``labels`` (``doc_id``, ``toxic``) covers, without the held-out fifth.
+
+    Of more than ``max_documents`` labels about that many are used.  They are
+    chosen by their ids, so copies of a text are chosen one by one, and
+    before any document is read.
+    """
+    known = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    labelled = docs.select("doc_id", "text").join(bounded_sample(known, "doc_id", max_documents), "doc_id")
     with temporary_tables(docs.sparkSession):
-        return learn_toxicity(labelled, max_documents)
+        return learn_toxicity(labelled)
 
 
 def classify_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
