@@ -93,12 +93,14 @@ def _trigram_counts(texts: pa.Array) -> pa.Array:
 
 
 def learn_languages(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Learn from rows with ``text`` and ``lang``, at most about ``max_documents`` of them.
+    """Learn from rows with ``doc_id``, ``text`` and ``lang``, at most about ``max_documents`` of them.
 
+    Copies of a text are chosen one by one, by their ids.
     The table that reaches the Spark driver has at most ``BUCKETS`` rows per
     language.  Without any labelled text the model has no language.
     """
-    sample = bounded_sample(labelled.where("text is not null and lang is not null"), "text", max_documents)
+    known = labelled.where("text is not null and lang is not null")
+    sample = bounded_sample(known, F.struct("doc_id", "text"), max_documents)
     features = text_function(_trigram_counts, "array<int>")
     counts = (
         sample.select("lang", F.explode(features("text")).alias("feature"))
@@ -201,7 +203,7 @@ def identify_languages(docs: DataFrame, max_documents: int = TRAINING_DOCUMENTS)
     ``lang_pred`` (``und`` for a null text or one without letters), ``score``
     (the share of the letters in that language) and ``spans``.
     """
-    model = learn_languages(docs.where(~held_out(F.col("doc_id"))).select("text", "lang"), max_documents)
+    model = learn_languages(docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text", "lang"), max_documents)
     label = language_labeler(model)
     return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), label("text").alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.spans"

@@ -142,8 +142,11 @@ def without(rows: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
     return sure.union(keyed.join(slots, "slot", "left_semi").join(dropped, "key", "left_anti").select("row.*"))
 
 
-def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """About ``max_rows`` of ``rows``, chosen by a hash of ``key``; all of them if they are no more."""
+def bounded_sample(rows: DataFrame, key: Column | str, max_rows: int) -> DataFrame:
+    """About ``max_rows`` of ``rows``, chosen by a hash of ``key``; all of them if they are no more.
+
+    Rows with the same ``key`` are chosen together, so it should tell rows apart.
+    """
     n = rows.count()
     if n <= max_rows:
         return rows

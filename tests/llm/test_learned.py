@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martlet.llm.languages import best_labels, identify_languages
 from martlet.llm.personal_data import estimate, find_personal_data, listed, redacted
+from martlet.llm.texts import bounded_sample
 from martlet.llm.toxicity import classify_toxicity
 from tests.llm.conftest import table
 
@@ -35,6 +36,13 @@ def test_languages_and_spans(spark, odd_rows):
     assert none.first()["lang_pred"] == "und"
 
 
+def test_copies_do_not_fill_a_sample(spark):
+    rows = spark.range(10_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "copy").otherwise(F.hex("id")).alias("text"))
+    sample = bounded_sample(rows, F.struct("doc_id", "text"), 1000)
+    assert 850 < sample.count() < 1150
+    assert 500 < sample.where("text = 'copy'").count() < 830
+
+
 def test_labels_are_the_best_path():
     rng = np.random.default_rng(5)
     lengths = np.array([3, 0, 6, 1])
