@@ -15,13 +15,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.columns import conversion_flag
+from martlet.session import run_dir
 
 CUTOFF = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
 NEVER_CONTACTED = 999  # value of ``pdays`` without an earlier campaign's contact
@@ -53,6 +54,7 @@ def learn_propensity(calls: DataFrame) -> PipelineModel | float:
     result is then the one probability that fits them all (a half if there
     are no calls).
     """
+    path = run_dir(calls.sparkSession, "propensity")  # also names the folder for checkpoints
     known = calls.select(*known_before_call())
     counted = (
         calls.select(*known_before_call(), conversion_flag("y").alias("won"))
@@ -68,7 +70,10 @@ def learn_propensity(calls: DataFrame) -> PipelineModel | float:
     regression = LogisticRegression(
         labelCol="won", weightCol="calls", probabilityCol="chances", regParam=1e-4, standardization=False, maxIter=30
     )
-    return PipelineModel([hasher, regression.fit(hasher.transform(counted))])
+    # A fitted model holds its training summary and with it the session, which cannot be
+    # sent to tasks once any job has observed metrics in it.  A stored model has none.
+    regression.fit(hasher.transform(counted)).save(path)
+    return PipelineModel([hasher, LogisticRegressionModel.load(path)])
 
 
 def score_calls(calls: DataFrame, model: PipelineModel | float) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from martlet.functions.columns import conversion_flag
@@ -38,6 +39,16 @@ def test_outcome_and_duration_of_later_calls_do_not_matter(spark, odd):
         assert a[:3] == b[:3] and abs(a[3] - b[3]) < 1e-9
 
 
+def test_calls_are_scored_after_a_job_that_observed_metrics(spark, odd):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    calls = read_table(spark, odd, "contact_raw")
+    scored = propensity(calls).collect()
+    assert len(scored) == calls.where(F.col("contacted_at") >= F.lit(CUTOFF)).count()
+    assert all(0 <= row["probability"] <= 1 for row in scored)
+
+
 def test_without_both_outcomes_all_calls_are_alike(spark):
     def call(line: int, month: int, y: str | None):
         values = {"source_line": line, "contacted_at": dt.datetime(2025, month, 15), "y": y}
