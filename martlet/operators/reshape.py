@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martlet.functions.columns import row_digest
 from martlet.functions.names import normalized_name
 
 
@@ -213,3 +214,13 @@ def column_values(
     first = F.col(key).desc() if desc else F.col(key).asc()
     ordered = counted.orderBy(first, F.col("value").asc_nulls_first())
     return ordered.limit(max_records) if max_records else ordered
+
+
+def select_distinct_rows(df: DataFrame, *columns: str | Column) -> DataFrame:
+    """``df.distinct().select(*columns)``, without shuffling and holding the other columns.
+
+    They are compared by a digest, which takes a fraction of a wide row.
+    """
+    digest = row_digest(df.columns)
+    selected = df.select(*columns, *digest)
+    return selected.distinct().select(*selected.columns[: -len(digest)])

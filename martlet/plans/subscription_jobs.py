@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.functions.columns import conversion_flag, url_parameter, utc_date
+from martlet.operators.reshape import select_distinct_rows
 from martlet.plans.deposit_jobs import latest_deposits
 from martlet.plans.propensity import propensity
 from martlet.sources.tables import read_table
@@ -18,7 +19,7 @@ def reconciled(calls: DataFrame, deposits: DataFrame) -> DataFrame:
     client with very many of them has no more rows than days.
     """
     subscribed = (
-        calls.where(F.col("client_ref").isNotNull() & (conversion_flag("y") == 1)).distinct()
+        select_distinct_rows(calls.where(F.col("client_ref").isNotNull() & (conversion_flag("y") == 1)), "client_ref", "contacted_at")
         .groupBy("client_ref").agg(F.count("*").alias("calls"), F.min("contacted_at").alias("first_subscribed_at"))
     )
     opened = deposits.where("client_ref is not null").groupBy("client_ref", "opened_on").agg(F.count("*").alias("n"))
@@ -49,7 +50,7 @@ def call_response(calls: DataFrame, campaigns: DataFrame, hits: DataFrame) -> Da
     meets more than one row however many visits there are.
     """
     line = ["source_file", "source_line"]
-    once = calls.distinct().select(*line, "client_ref", "contacted_at", conversion_flag("y").alias("won"))
+    once = select_distinct_rows(calls, *line, "client_ref", "contacted_at", conversion_flag("y").alias("won"))
     named = campaigns.dropDuplicates(line).select(*line, campaign_name(F.col("campaign_code")).alias("campaign"))
     visited = campaign_name(F.substring_index(url_parameter("url", "utm_campaign"), "#", 1))
     first_visits = (

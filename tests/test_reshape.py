@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -147,3 +148,16 @@ def test_pivot_over_distinct_values(spark):
     df = spark.createDataFrame([("a", "x"), ("a", "x")], "k string, v string")
     assert tuple(reshape.pivot(df, ["k"], "v", ["x"], agg="sum", distinct=True).first()) == ("a", 1)
     assert tuple(reshape.pivot(df, ["k"], "v", ["x"], agg="avg", distinct=True).first()) == ("a", 1.0)
+
+
+def test_select_distinct_rows_compares_all_columns_and_shuffles_the_chosen_ones(spark):
+    nan = float("nan")
+    rows = [
+        (1, "a", None, 0.0), (1, "a", None, -0.0), (1, None, "a", 0.0), (1, "", "a", 0.0), (1, None, None, nan),
+        (1, None, None, nan), (1, None, None, None), (2, "a", "b", 1.0), (2, "a", "b", 1.0), (2, "ab", "", 1.0), (None, "a", "b", 1.0),
+    ]
+    df = spark.createDataFrame(rows, "id bigint, wide string, text string, number double")
+    got = reshape.select_distinct_rows(df, "id")
+    assert sorted(map(str, got.collect())) == sorted(map(str, df.distinct().select("id").collect()))
+    keys = re.findall(r"hashpartitioning\(.*", got._jdf.queryExecution().executedPlan().toString())
+    assert keys and not any("wide#" in k for k in keys)
