@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from martlet.session import small_tasks
 from martlet.sources import sinks
 
 log = logging.getLogger(__name__)
@@ -44,7 +45,8 @@ def split_valid(raw: DataFrame, location: str) -> DataFrame:
         *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS],
     )
     path = f"{location.rstrip('/')}/contacts_validation/v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-    counted.write.mode("errorifexists").partitionBy("reason").parquet(path)
+    with small_tasks(spark):  # each task sorts its rows by reason
+        counted.write.mode("errorifexists").partitionBy("reason").parquet(path)
     metrics = obs.get
     log.info("validated %d contacts; quarantined %s", metrics["rows"], {r: metrics[r] for r in REASONS})
 
