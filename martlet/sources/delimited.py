@@ -25,6 +25,7 @@ FORMS = {
     "timestamp": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?(?:Z|[+-][0-9]{2}:[0-9]{2})$",
     "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
 }
+FIRST_ROWS = 1000
 
 
 def _quoted(column: str) -> Column:
@@ -54,20 +55,27 @@ def read_text_fields(spark: SparkSession, paths: str | Sequence[str], sep: str =
     return rows.select(F.substring(path, F.instr(path, folder) + len(folder), F.length(path)).alias("source_file"), "*")
 
 
-def inferred_types(rows: DataFrame) -> dict[str, str]:
-    """The type that all values of each text column have; columns of other texts, or of none, are left out."""
+def _fitting(rows: DataFrame, kinds: dict[str, list[str]]) -> tuple[dict[str, list[str]], set[str]]:
+    """Those of each column's ``kinds`` that all its values in ``rows`` have, and the columns with any values."""
     misfits = [
-        F.count_if(~_quoted(name).rlike(form) | (_quoted(name).isNotNull() & _quoted(name).try_cast(kind).isNull())).alias(f"{i} {kind}")
-        for i, name in enumerate(rows.columns) for kind, form in FORMS.items()
+        F.count_if(~_quoted(name).rlike(FORMS[kind]) | (_quoted(name).isNotNull() & _quoted(name).try_cast(kind).isNull())).alias(f"{i} {kind}")
+        for i, name in enumerate(kinds) for kind in kinds[name]
     ]
-    filled = [F.count(_quoted(name)).alias(str(i)) for i, name in enumerate(rows.columns)]
+    filled = [F.count(_quoted(name)).alias(str(i)) for i, name in enumerate(kinds)]
     found = rows.agg(*filled, *misfits).first().asDict()
-    types = {}
-    for i, name in enumerate(rows.columns):
-        fitting = [kind for kind in FORMS if found[str(i)] and not found[f"{i} {kind}"]]
-        if fitting:
-            types[name] = fitting[0]
-    return types
+    fitting = {name: [kind for kind in kinds[name] if not found[f"{i} {kind}"]] for i, name in enumerate(kinds)}
+    return fitting, {name for i, name in enumerate(kinds) if found[str(i)]}
+
+
+def inferred_types(rows: DataFrame) -> dict[str, str]:
+    """The type that all values of each text column have; columns of other texts, or of none, are left out.
+
+    The first rows rule out most types, so the pass over all rows tests each
+    value only for those that are still possible.
+    """
+    possible, _ = _fitting(rows.limit(FIRST_ROWS), {name: list(FORMS) for name in rows.columns})
+    fitting, filled = _fitting(rows, possible)
+    return {name: kinds[0] for name, kinds in fitting.items() if kinds and name in filled}
 
 
 def read_delimited(

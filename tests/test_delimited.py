@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from martlet.plans import archive_jobs
+from martlet.sources import delimited
 from martlet.sources.delimited import read_delimited
 
 # Made-up export lines for the test.
@@ -50,3 +51,16 @@ def test_another_header_stops_the_load(spark, exports):
     (exports / "in" / "c.csv").write_text("n;text;other;at;code;blank;day\n1;2;3;4;5;6;7\n")
     with pytest.raises(Exception, match="c.csv"):
         read_delimited(spark, str(exports / "in"))
+
+
+def test_all_values_are_tested_only_for_types_that_the_first_ones_allow(spark, monkeypatch):
+    tested = []
+    fitting = delimited._fitting
+    monkeypatch.setattr(delimited, "_fitting", lambda rows, kinds: tested.append(kinds) or fitting(rows, kinds))
+    monkeypatch.setattr(delimited, "FIRST_ROWS", 2)
+    rows = spark.createDataFrame(
+        [("1", "a", "1", None, None), ("2", "b", "2", None, None), ("3", "4", "2.5", "x", None), ("4", "5", "3", "6", None)],
+        "whole string, text string, number string, late string, none string",
+    ).coalesce(1)
+    assert delimited.inferred_types(rows) == {"whole": "bigint", "number": "double"}
+    assert tested[-1]["text"] == [] and tested[-1]["whole"] == ["bigint", "double"]
