@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.functions.columns import instant, utc_date
+from martlet.functions.columns import instant, row_digest, utc_date
 from martlet.operators.ordered import with_neighbour
 
 ColumnOrName = Column | str
@@ -266,16 +266,17 @@ def check_equal_rowcount(a: DataFrame, b: DataFrame, by: Sequence[str] = (), str
 def check_rowcount_under_dedupe(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """``check_equal_rowcount(df, df.distinct(), by)`` computed in one scan.
 
-    Rows are first counted per distinct whole row; per group, ``count_a`` is
-    the sum of those counts and ``count_b`` the number of distinct rows.
-    Groups with a NULL key are not compared, as in the two-table check.
+    Rows are first counted per distinct whole row, told apart by a digest;
+    per group, ``count_a`` is the sum of those counts and ``count_b`` the
+    number of distinct rows.  Groups with a NULL key are not compared, as in
+    the two-table check.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-    keyed = per_row
+    keyed = df
     for c in by:
         keyed = keyed.where(F.col(c).isNotNull())
+    per_row = keyed.select(*by, *row_digest(df.columns)).groupBy(*by, "__digest1", "__digest2").agg(F.count(F.lit(1)).alias("__n"))
     return (
-        keyed.groupBy(*by)
+        per_row.groupBy(*by)
         .agg(F.sum("__n").alias("count_a"), F.count(F.lit(1)).alias("count_b"))
         .withColumn("diff_count", F.col("count_a") - F.col("count_b"))
         .where(F.col("diff_count") > 0)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -201,3 +202,11 @@ def test_run_checks_with_scored_two_table_checks(spark):
     assert out["equality"] == 2
     lopsided = checks.check_equality(a, b.where("v <> 'w'"))
     assert lopsided.agg(checks.equality_score()).first()[0] == 2
+
+
+def test_rowcount_under_dedupe_shuffles_no_whole_rows(spark):
+    df = spark.createDataFrame([("f", "a", None), ("f", "a", None), ("f", None, "a"), ("g", "a", "a"), (None, "a", "a"), (None, "a", "a")], "file string, wide string, text string")
+    found = checks.check_rowcount_under_dedupe(df, ["file"])
+    assert _rows(found) == [("f", 3, 2, 1)]
+    keys = re.findall(r"hashpartitioning\(.*", found._jdf.queryExecution().executedPlan().toString())
+    assert keys and not any("wide#" in k for k in keys)
