@@ -16,7 +16,7 @@ from martlet.operators import approx, checks, ordered, reshape
 from martlet.plans import mart
 from martlet.plans.incremental import export_date
 from martlet.plans.validation import split_valid
-from martlet.session import shared_dir, warehouse_dir
+from martlet.session import run_dir, shared_dir, small_tasks, warehouse_dir
 from martlet.sources import series, sinks
 from martlet.sources.tables import read_table, table_path
 
@@ -145,8 +145,12 @@ def pivot_contacts_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_raw_contacts(spark: SparkSession, root: str) -> DataFrame:
-    """Raw contacts with re-delivered identical lines counted once."""
-    return _raw(spark, root).distinct()
+    """Raw contacts with re-delivered identical lines counted once, stored in the shared folder."""
+    raw = _raw(spark, root)
+    path = run_dir(spark, "distinct-contacts")
+    with small_tasks(spark):
+        raw.distinct().write.parquet(path)
+    return spark.read.schema(raw.schema).parquet(path)
 
 
 def check_equal_rowcount(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,8 @@ import pytest
 
 from martlet import session
 from martlet.plans import contact_jobs
+from martlet.sources.tables import read_table
+from tests.conftest import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -21,3 +23,12 @@ def many_parts(sf001, tmp_path, monkeypatch):
 def test_validation_sorts_a_small_part_in_each_task(spark, many_parts):
     contact_jobs.validate_raw_contacts(spark, many_parts, warehouse=f"{many_parts}/tables")
     assert len(spark.table("contacts_validated").inputFiles()) > 4
+
+
+def test_distinct_contacts_are_stored_and_settings_come_back(spark, many_parts):
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.shuffle.partitions"]
+    before = [spark.conf.get(name) for name in names]
+    once = contact_jobs.dedupe_raw_contacts(spark, many_parts)
+    assert [spark.conf.get(name) for name in names] == before
+    assert "Aggregate" not in once._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(rows_of(once), rows_of(read_table(spark, many_parts, "contact_raw").distinct()))
