@@ -330,11 +330,9 @@ def repeat_contact_intervals(spark: SparkSession, root: str, days: int = 7) -> D
     The previous call is found on a global sort, so a client with a large
     share of all calls is spread over many tasks.
     """
-    calls = (
-        _raw(spark, root)
-        .distinct()
-        .where(F.col("client_ref").isNotNull())
-        .select("client_ref", "contacted_at", "source_file", "source_line", fn.age_segment("age").alias("customer_segment"))
+    calls = reshape.select_distinct_rows(
+        _raw(spark, root).where(F.col("client_ref").isNotNull()),
+        "client_ref", "contacted_at", "source_file", "source_line", fn.age_segment("age").alias("customer_segment"),
     )
     with_prev = ordered.with_neighbour(
         calls,
