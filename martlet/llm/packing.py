@@ -11,18 +11,22 @@ from __future__ import annotations
 import bisect
 import os
 import zlib
-from functools import cache
+from codecs import charmap_decode
+from functools import cached_property
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 from tokenizers.pre_tokenizers import ByteLevel
 
-from martlet.llm.texts import as_bytes, stored, text_function
+from martlet.llm.texts import stored, text_function
 
-KNOWN_CHUNKS = 400_000  # distinct chunks, and words, whose tokens a task remembers
+KNOWN_WORDS = 300_000  # distinct words whose tokens a task remembers
 RANK_GROUPS = 64  # pieces of one length are numbered in so many groups side by side
 
 PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
@@ -30,69 +34,84 @@ PLAN = "length long, first_rank long, last_rank long, first_sequence long, per_s
 
 
 class WordTokens(dict):
-    """Token ids, as bytes, of words that are made of Latin-1 letters only."""
+    """Token ids (little-endian unsigned 32-bit) of words, each encoded once while it is remembered.
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.model = tokenizer.model
-        level = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.letters = {i: level.pre_tokenize_str(chr(i))[0][0] for i in range(256) if chr(i).isalpha()}
+    The tokenizer file is read when the first word is asked for.
+    """
 
-    def __missing__(self, word: str) -> bytes:
-        tokens = self.model.tokenize(word.translate(self.letters))
-        value = self[word] = np.array([t.id for t in tokens], "<u4").tobytes()
-        return value
+    def __init__(self, path: str):
+        super().__init__()
+        self.path = path
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
 
-class ChunkTokens(dict):
-    """Token ids (little-endian unsigned 32-bit) of text between spaces or line ends.
+    @cached_property
+    def model(self) -> Model:
+        return self.tokenizer.model
 
-    The tokenizer puts text in lower case and never joins characters across
-    white space, nor letters with a full stop or comma.  So the tokens of a
-    text are those of its chunks in order, and a word is encoded once however
-    it is written.
-    """
+    @cached_property
+    def letters(self) -> str:
+        """How the model writes each byte of a letter of Latin-1."""
+        level, table = ByteLevel(add_prefix_space=False, use_regex=False), ["\ufffe"] * 256
+        for letter in filter(str.isalpha, map(chr, range(256))):
+            for byte, written in zip(letter.encode(), level.pre_tokenize_str(letter)[0][0]):
+                table[byte] = written
+        return "".join(table)
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
-        self.words = WordTokens(tokenizer)
-        self.marks = {mark: self._ids(mark) for mark in (".", ",")}
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, chunk: str) -> bytes:
-        mark = self.marks.get(chunk[-1:], b"")
-        word = chunk[:-1] if mark else chunk
-        if word.isalpha() and max(word) <= "\xff":
-            ids = self.words[word.lower()] + mark
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(punctuation)
+        last = stem[-1:] if stem != word and "<" not in word else ""
+        if last.isalpha() and last <= "\xff":
+            value = self[word] = self[stem] + self[word[len(stem) :]]
+            return value
+        if word.isascii() and word.isalpha():
+            ids = [t.id for t in self.model.tokenize(word.lower())]
+        elif word.isalpha() and max(word) <= "\xff":
+            ids = [t.id for t in self.model.tokenize(charmap_decode(word.lower().encode(), "strict", self.letters)[0])]
         else:
-            ids = self._ids(chunk)
-        self[chunk] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The ids of the whole text."""
-        for known in (self, self.words):
-            if len(known) > KNOWN_CHUNKS:
-                known.clear()
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
-
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        value = self[word] = np.array(ids, "<u4").tobytes()
+        return value
 
-@cache
-def _chunk_tokens(path: str) -> ChunkTokens:
-    return ChunkTokens(Tokenizer.from_file(path))
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each whole text.
+
+        The tokenizer puts text in lower case and never joins characters
+        across white space, nor a letter with the marks after it.  So the
+        tokens of a text are those of its words and marks in order, and each
+        different word of ``texts`` is looked up once.
+        """
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.string()))
+        chunks = split.flatten().dictionary_encode()
+        words = chunks.dictionary
+        # Special tokens such as <|endoftext|> are only known as they are written.
+        words = pc.if_else(pc.match_substring(words, "<"), words, pc.ascii_lower(words))
+        found = list(map(self.__getitem__, words.to_numpy(zero_copy_only=False)))
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts = np.cumsum(lengths) - lengths
+
+        order = chunks.indices.to_numpy()
+        taken = lengths[order]
+        ends = np.concatenate([[0], np.cumsum(taken)])
+        places = np.repeat(starts[order] - ends[:-1], taken) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(found), "<u4")[places]
+        bounds = ends[np.concatenate([[0], np.cumsum(split.value_lengths().to_numpy())])]
+        return [ids[start:end] for start, end in zip(bounds[:-1], bounds[1:])]
 
 
 def pieces_of(tokenizer: str, end_id: int, sequence_length: int):
     """A Spark function of a text column: the text's pieces with length and checksum of their token ids."""
+    known = WordTokens(tokenizer)
 
     def cut(texts: pa.Array) -> pa.Array:
-        known, end, step = _chunk_tokens(tokenizer), np.array([end_id], "<u4").tobytes(), 4 * sequence_length
+        end, step = np.array([end_id], "<u4").tobytes(), 4 * sequence_length
         rows = []
-        for text in as_bytes(texts):
-            ids = known.encode(text.decode()) + end
+        for encoded in known.encode(texts):
+            ids = encoded.tobytes() + end
             rows.append([
                 {"piece": i, "start": at // 4, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
                 for i, at in enumerate(range(0, len(ids), step))

@@ -7,10 +7,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
-from martlet.llm.packing import pack, plan_packing
+from martlet.llm.packing import WordTokens, pack, plan_packing
 from martlet.llm.token_counts import count_tokens
 from tests.llm.conftest import table
 
@@ -46,6 +47,19 @@ def test_packed_pieces_hold_the_tokenizers_ids(spark, odd_rows, tokenizers):
     assert pack(table(spark, []), sequence_length=64).count() == 0
 
 
+def test_words_are_encoded_once_whatever_follows_them(tokenizers):
+    """Case and marks at the end make no new word; special tokens keep theirs."""
+    path = f"{tokenizers}/word_bpe_49k.json"
+    tokenizer, known = Tokenizer.from_file(path), WordTokens(path)
+    encoded = []
+    plain = known.tokenizer.model
+    known.model = type("Model", (), {"tokenize": lambda _, word: encoded.append(word) or plain.tokenize(word)})()
+    texts = ["Word word. WORD, word%%% (word)", "été ÉTÉ! été... été", "a<|endoftext|> A<|ENDOFTEXT|>. <|endoftext|>.", None, "", "x\u0302. …! a\x01!! x's. 7%."]
+    for text, ids in zip(texts, known.encode(pa.array(texts))):
+        assert list(ids) == tokenizer.encode(text or "", add_special_tokens=False).ids
+    assert encoded.count("word") == 1 and len(encoded) == 3
+
+
 def test_plan_places_every_piece_once():
     rng = random.Random(3)
     for _ in range(200):
