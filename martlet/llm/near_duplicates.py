@@ -8,8 +8,11 @@ computes minima of random hash functions over each set and keeps
   chance, estimates the similarity of a candidate pair from a few bytes;
 * for each of 512 slots, whether an odd number of shingles fall in it: two
   sets differ in at least as many shingles as in slots, which rules out most
-  pairs of short texts that are just below the threshold, and never a link;
-* the hashes of all shingles, on which remaining pairs are confirmed.
+  pairs of short texts that are just below the threshold, and never a link.
+
+Remaining pairs are confirmed on the hashes of all their shingles.  These are
+larger than the texts, so they are computed again for the few texts in such
+pairs instead of being stored for all.
 
 Documents with equal sets form a class and are compared once.  In each band
 the classes that share a key are first compared with one of them only, so a
@@ -23,6 +26,8 @@ one of these, while texts that only have a template in common do not.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.llm.components import connected_components
-from martlet.llm.texts import WordHashes, as_bytes, lists, slot_of, stored, temporary_tables, text_function, without
+from martlet.llm.texts import WordHashes, among, as_bytes, lists, stored, temporary_tables, text_function, without
 
 BANDS, ROWS = 32, 5  # two sets of similarity 0.8 share no key with a chance of 3 in a million
 MINIMA = BANDS * ROWS
@@ -50,8 +55,9 @@ PACKED = [f"bits{i}" for i in range(WORDS_PACKED)]
 PARITY = [f"odd{i}" for i in range(2**PARITY_BITS // 64)]
 SKETCH = [*PACKED, *PARITY]
 SIGNATURE = (
-    "n_shingles long, digest long, keys array<long>, shingles array<long>, " + ", ".join(f"{c} long" for c in SKETCH)
+    "n_shingles long, digest long, keys array<long>, " + ", ".join(f"{c} long" for c in SKETCH)
 )
+SetsOf = Callable[[DataFrame], DataFrame]  # from hashes of texts to the shingles of their classes
 SIGNATURE = f"struct<{SIGNATURE.replace(' long', ':long').replace(' array', ':array')}>"
 
 
@@ -83,6 +89,23 @@ def _parity(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _digest(shingles: np.ndarray) -> int:
+    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "big", signed=True)
+
+
+def shingle_sets(shingle_words: int):
+    """A Spark function of a text column that gives the hashes of a text's distinct shingles, and their digest."""
+    known = WordHashes()
+
+    def find(texts: pa.Array) -> pa.Array:
+        sets = [shingle_hashes(known.of(text.lower().split()), shingle_words) for text in as_bytes(texts)]
+        shingles = np.concatenate([*sets, np.empty(0, np.uint64)])
+        columns = [pa.array(map(_digest, sets), pa.int64()), lists(shingles.view(np.int64), [len(s) for s in sets])]
+        return pa.StructArray.from_arrays(columns, ["digest", "shingles"])
+
+    return text_function(find, "struct<digest:long,shingles:array<long>>")
+
+
 def signature(shingle_words: int):
     """A Spark function of a text column that gives a document's signature (see the module)."""
     known = WordHashes()
@@ -94,16 +117,13 @@ def signature(shingle_words: int):
         low = (minima & np.uint64(2**LOW_BITS - 1)).reshape(len(sets), WORDS_PACKED, -1)
         packed = (low << np.arange(0, 64, LOW_BITS, dtype=np.uint64)).sum(axis=2, dtype=np.uint64).view(np.int64)
         parity = np.array([_parity(s) for s in sets], np.int64).reshape(len(sets), len(PARITY))
-        digests = [int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "big", signed=True) for s in sets]
-        shingles = np.concatenate([*sets, np.empty(0, np.uint64)])
         columns = [
             pa.array([len(s) for s in sets], pa.int64()),
-            pa.array(digests, pa.int64()),
+            pa.array(map(_digest, sets), pa.int64()),
             lists(keys.view(np.int64).ravel(), [BANDS] * len(sets)),
-            lists(shingles.view(np.int64), [len(s) for s in sets]),
             *(pa.array(column) for column in np.hstack([packed, parity]).T),
         ]
-        return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "keys", "shingles", *SKETCH])
+        return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "keys", *SKETCH])
 
     return text_function(sign, SIGNATURE)
 
@@ -138,28 +158,21 @@ def _similar(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
         pairs.join(classes.alias("l"), F.col("a") == F.col("l.digest"))
         .join(classes.alias("r"), F.col("b") == F.col("r.digest"))
         .where(_may_reach(percent))
-        .select("a", "b", F.col("l.n_shingles").alias("n_a"), F.col("r.n_shingles").alias("n_b"))
+        .select(*_as_pair())
     )
 
 
-def _sets(signed: DataFrame, digests: DataFrame) -> DataFrame:
-    """The shingles of the classes in ``digests``, and of a few others.
-
-    The filter is on part of the digest, so it never has more rows than there
-    are slots, and sets that are not needed are not shuffled.
-    """
-    slot = slot_of("digest").alias("slot")
-    return (
-        signed.select("digest", "shingles", slot)
-        .join(F.broadcast(digests.select(slot).distinct()), "slot", "left_semi")
-        .select("digest", "shingles")
-        .dropDuplicates(["digest"])
-    )
+def _sets(docs: DataFrame, shingle_words: int, texts: DataFrame) -> DataFrame:
+    """The shingles of the classes that have a text whose hash is in ``texts`` (``key``), and of a few others."""
+    found = among(docs.select("text"), F.xxhash64("text"), texts)
+    # A digest that is never null lets Spark add no filter on it, which would hash all texts before the lookup.
+    digest = F.coalesce("s.digest", F.lit(0).cast("long")).alias("digest")
+    return found.select(shingle_sets(shingle_words)("text").alias("s")).select(digest, "s.shingles").dropDuplicates(["digest"])
 
 
-def _confirmed(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets_of: SetsOf, percent: int) -> DataFrame:
     """Pairs (a, b) whose whole sets reach the threshold."""
-    sets = _sets(signed, pairs.select(F.explode(F.array("a", "b")).alias("digest")))
+    sets = sets_of(pairs.select(F.explode(F.array("text_a", "text_b")).alias("key")))
     both = F.size(F.array_intersect("l.shingles", "r.shingles"))
     return (
         pairs.join(sets.alias("l"), F.col("a") == F.col("l.digest"))
@@ -182,14 +195,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     ``kept`` (true where they are equal).  A null, empty or blank text has no
     shingles and no links.  Rows with a null ``doc_id`` take part; their
     component is that of the other rows, or null.  Other columns of ``docs``
-    are not read.
+    are not read.  ``docs`` is read several times, so it should be stored.
     """
-    sign = signature(shingle_words)
-    signed = stored(docs.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*"), "signatures")
+    sign, sets_of = signature(shingle_words), partial(_sets, docs, shingle_words)
+    signed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sign("text").alias("s"))
+    signed = stored(signed.select("doc_id", "text_hash", "s.*"), "signatures")
     filled = signed.where("n_shingles > 0")
     classes = stored(
         filled.groupBy("digest").agg(
-            F.min("doc_id").alias("first_doc"), *(F.first(c).alias(c) for c in ["n_shingles", *SKETCH])
+            F.min("doc_id").alias("first_doc"), *(F.first(c).alias(c) for c in ["n_shingles", "text_hash", *SKETCH])
         ),
         "classes",
     )
@@ -199,11 +213,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         keyed.join(centres.where("centre <> last"), "key").select("key", "digest", "centre").distinct(), "members"
     )
     stars = members.where("digest <> centre").select(F.col("digest").alias("a"), F.col("centre").alias("b")).distinct()
-    links = stored(_confirmed(stored(_similar(stars, classes, percent), "stars"), signed, percent), "links")
+    links = stored(_confirmed(stored(_similar(stars, classes, percent), "stars"), sets_of, percent), "links")
     roots = stored(connected_components(links, "a", "b"), "roots")
 
-    rest = _between_components(members, roots, classes, signed, percent)
-    more = stored(_confirmed(stored(rest, "rest"), signed, percent), "links")
+    rest = _between_components(members, roots, classes, sets_of, percent)
+    more = stored(_confirmed(stored(rest, "rest"), sets_of, percent), "links")
     if not more.isEmpty():
         roots = stored(connected_components(links.union(more), "a", "b"), "roots")
 
@@ -244,7 +258,7 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
     return rest.union(again.select("row.*"))
 
 
-def _between_components(members: DataFrame, roots: DataFrame, classes: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+def _between_components(members: DataFrame, roots: DataFrame, classes: DataFrame, sets_of: SetsOf, percent: int) -> DataFrame:
     """Candidate pairs that share a key but lie in different components so far.
 
     A pair comes from the smallest key that it shares, so each comes once;
@@ -261,7 +275,7 @@ def _between_components(members: DataFrame, roots: DataFrame, classes: DataFrame
     packed = (
         open_members.join(open_members.groupBy("digest").agg(F.collect_list("key").alias("keys")), "digest")
         .join(classes.drop("first_doc"), "digest")
-        .select("key", "keys", "root", "digest", "n_shingles", *SKETCH)
+        .select("key", "keys", "root", "digest", "n_shingles", "text_hash", *SKETCH)
     )
     pairs = packed.alias("l").join(
         packed.alias("r"),
@@ -273,13 +287,14 @@ def _between_components(members: DataFrame, roots: DataFrame, classes: DataFrame
     if mixed.where(F.col("n") > CROWDED).isEmpty():
         return pairs
     crowd = stored(placed.join(mixed.where(F.col("n") > CROWDED), "key", "left_semi").select("digest", "root").distinct(), "crowd")
-    return pairs.union(_by_rare_shingles(crowd, classes, signed, percent))
+    return pairs.union(_by_rare_shingles(crowd, classes, sets_of, percent))
 
 
 def _as_pair() -> list[Column]:
     return [
         F.col("l.digest").alias("a"), F.col("r.digest").alias("b"),
         F.col("l.n_shingles").alias("n_a"), F.col("r.n_shingles").alias("n_b"),
+        F.col("l.text_hash").alias("text_a"), F.col("r.text_hash").alias("text_b"),
     ]
 
 
@@ -301,14 +316,15 @@ def _rarest(counts: np.ndarray, percent: int):
     return F.arrow_udf(pick, "array<struct<place:int,shingle:long>>")
 
 
-def _by_rare_shingles(crowd: DataFrame, classes: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+def _by_rare_shingles(crowd: DataFrame, classes: DataFrame, sets_of: SetsOf, percent: int) -> DataFrame:
     """Candidate pairs among the classes in ``crowd`` (``digest``, ``root``) that share one of their rarest shingles.
 
     Of n shingles a set shares at least ``percent`` percent with a similar one,
     and more if that one is no smaller.  So if all are put in order of their
     frequency, one of the few that it may lack, or the next, is shared.
     """
-    sets = stored(_sets(signed, crowd.select("digest")).join(crowd, "digest"), "crowd-sets")
+    texts = crowd.join(classes, "digest").select(F.col("text_hash").alias("key"))
+    sets = stored(sets_of(texts).join(crowd, "digest"), "crowd-sets")
     slot = F.shiftrightunsigned("shingle", 64 - FREQUENCY_BITS).alias("slot")
     counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(slot).count().where("count > 1").toPandas()
     counts = np.ones(2**FREQUENCY_BITS, np.int32)  # by slot, so the table has the same size whatever the corpus
@@ -316,7 +332,7 @@ def _by_rare_shingles(crowd: DataFrame, classes: DataFrame, signed: DataFrame, p
     size = F.col("n_shingles")
     placed = stored(
         sets.join(classes.drop("first_doc"), "digest")
-        .select("digest", "root", "n_shingles", *SKETCH, _rarest(counts, percent)("shingles").alias("rarest"))
+        .select("digest", "root", "n_shingles", "text_hash", *SKETCH, _rarest(counts, percent)("shingles").alias("rarest"))
         .select("*", F.inline("rarest")).withColumn("rarest", F.col("rarest.shingle")).withColumn("as_smaller", F.col("place") <= size - F.ceil(size * (2 * percent) / (100 + percent))),
         "rare-shingles",
     )

@@ -124,22 +124,35 @@ def stored(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def slot_of(key: Column | str) -> Column:
-    """A number below ``SLOTS`` from a hash of ``key``."""
-    return F.pmod(F.xxhash64(key), F.lit(SLOTS))
+def _looked_up(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """``rows`` (as ``row``) with their ``key`` and whether it is ``listed``: true for all in ``keys`` and few others.
+
+    Each of at most ``SLOTS`` broadcast rows holds 64 bits, and a key sets one
+    of them, so even millions of keys leave most other rows unlisted.
+    """
+    hashed = F.xxhash64("key")
+    slot, bit = F.pmod(hashed, F.lit(SLOTS)).alias("slot"), F.shiftrightunsigned(hashed, 58).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    masks = keys.select(slot, mask.alias("mask")).groupBy("slot").agg(F.bit_or("mask").alias("mask"))
+    keyed = rows.select(F.struct("*").alias("row"), key.alias("key")).select("*", slot, bit.alias("bit"))
+    listed = F.coalesce(F.getbit("mask", F.col("bit")) == 1, F.lit(False))
+    return keyed.join(F.broadcast(masks), "slot", "left").select("row", "key", listed.alias("listed"))
+
+
+def among(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """``rows`` whose ``key`` is in ``keys`` (one column, ``key``), and a few others; nothing is shuffled."""
+    return _looked_up(rows, key, keys).where("listed").select("row.*")
 
 
 def without(rows: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
     """``rows`` whose ``key`` is not among those in ``dropped`` (one column, ``key``).
 
-    Hashes of the dropped keys are broadcast as at most ``SLOTS`` numbers.
-    Only rows that share one are shuffled for an exact look; whole texts of
-    the others stay where they are.
+    Only rows that may be dropped are shuffled for an exact look; whole texts
+    of the others stay where they are.
     """
-    slots = F.broadcast(dropped.select(slot_of("key").alias("slot")).distinct())
-    keyed = rows.select(F.struct("*").alias("row"), key.alias("key")).withColumn("slot", slot_of("key"))
-    sure = keyed.join(slots, "slot", "left_anti").select("row.*")
-    return sure.union(keyed.join(slots, "slot", "left_semi").join(dropped, "key", "left_anti").select("row.*"))
+    keyed = _looked_up(rows, key, dropped)
+    sure = keyed.where("not listed").select("row.*")
+    return sure.union(keyed.where("listed").join(dropped, "key", "left_anti").select("row.*"))
 
 
 def bounded_sample(rows: DataFrame, key: Column | str, max_rows: int) -> DataFrame:

@@ -6,10 +6,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from martlet.llm import near_duplicates as near
 from martlet.llm.components import connected_components
 from martlet.llm.near_duplicates import _parity, near_duplicates, without_near_duplicates
+from martlet.llm.texts import among, stored, without
 from tests.llm.conftest import prose, table
 
 
@@ -89,3 +91,19 @@ def test_slot_parity_never_exceeds_the_shingles_that_differ():
         right = np.unique(np.concatenate([left[n // 9 :], extra]))
         differ = _parity(left) ^ _parity(right)
         assert np.unpackbits(differ.view(np.uint8)).sum() <= len(np.setxor1d(left, right))
+
+
+def test_few_rows_are_shuffled_for_many_keys(spark):
+    keys, rows = spark.range(300_000).select(F.col("id").alias("key")), spark.range(290_000, 400_000)
+    found = among(rows, F.col("id"), keys)
+    assert found.where("id < 300000").count() == 10_000
+    assert found.count() < 10_000 + 5_000
+    assert without(rows, F.col("id"), keys).agg(F.min("id"), F.count("*")).first()[:] == (300_000, 100_000)
+
+
+def test_whole_sets_are_only_kept_for_texts_that_may_be_linked(spark, monkeypatch):
+    columns = []
+    monkeypatch.setattr(near, "stored", lambda df, *args, **kwargs: columns.append(df.columns) or stored(df, *args, **kwargs))
+    texts = [prose(n, 60, 100_000) for n in range(5)]
+    assert near_duplicates(table(spark, enumerate(texts))).where("kept").count() == 5
+    assert columns and not any("shingles" in names for names in columns)
