@@ -8,7 +8,6 @@ documents in training sequences.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martlet.llm import contamination, near_duplicates, packing, personal_data, toxicity
 from martlet.llm.texts import stored
@@ -16,8 +15,7 @@ from martlet.llm.texts import stored
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely harmless than toxic; a null text is harmless."""
-    model = toxicity.learn_from_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score_toxicity(docs, model).where((F.col("score") < 0.5) | F.col("row.text").isNull()).select("row.*")
+    return toxicity.without_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.texts import SLOTS, as_bytes, lists, slices, stored, temporary_tables, without
+from martlet.llm.texts import SLOTS, as_bytes, lists, release_memory, slices, stored, temporary_tables, without
 
 WINDOW = 10
 NEAR = 2  # places that each word of a proximity match may be off
@@ -121,6 +121,7 @@ def build_index(docs: DataFrame, words: DataFrame) -> DataFrame:
                     ["segment", "row", "doc_id", "n_words", "word", "places"],
                 )
                 done += n
+            release_memory()
 
     schema = INDEX.format(doc_id=docs.schema["doc_id"].dataType.simpleString())
     return stored(docs.select("doc_id", "text").mapInArrow(index, schema), "postings")

@@ -30,7 +30,7 @@ KNOWN_WORDS = 300_000  # distinct words whose tokens a task remembers
 RANK_GROUPS = 64  # pieces of one length are numbered in so many groups side by side
 
 PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
-PLAN = "length long, first_rank long, last_rank long, first_sequence long, per_sequence long, first_offset long"
+PLAN = ["length", "first_rank", "last_rank", "first_sequence", "per_sequence", "first_offset"]
 
 
 class WordTokens(dict):
@@ -208,7 +208,9 @@ def pack(
     cut = pieces_of(path, end_id, sequence_length)
     pieces = stored(docs.select("doc_id", F.explode(cut("text")).alias("p")).select("doc_id", "p.*"), "pieces")
     histogram = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
-    plan = docs.sparkSession.createDataFrame(plan_packing(histogram, sequence_length), PLAN)
+    # From an Arrow table Spark makes a data frame without starting Python processes on the executors.
+    places = np.array(plan_packing(histogram, sequence_length), np.int64).reshape(-1, len(PLAN))
+    plan = docs.sparkSession.createDataFrame(pa.table(dict(zip(PLAN, places.T))))
     ranked = _ranked(pieces)
     # The plan's size depends on the number of different lengths, not on the corpus.
     placed = ranked.join(F.broadcast(plan), "length").where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))

@@ -38,6 +38,15 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield texts.slice(start, end - start)
 
 
+def release_memory() -> None:
+    """Give memory that Arrow no longer uses back to the system.
+
+    Spark keeps its Python processes for later tasks, which would otherwise
+    run beside the memory that earlier ones needed at their peak.
+    """
+    pa.default_memory_pool().release_unused()
+
+
 def text_function(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
     """A Spark function of one text column from a function of Arrow string arrays.
 
@@ -46,8 +55,9 @@ def text_function(function: Callable[[pa.Array], pa.Array], returns: str) -> Cal
 
     @F.arrow_udf(returns)
     def apply(texts: pa.Array) -> pa.Array:
-        parts = [function(part) for part in slices(texts)] or [function(texts)]
-        return pa.concat_arrays(parts)
+        parts = pa.concat_arrays([function(part) for part in slices(texts)] or [function(texts)])
+        release_memory()
+        return parts
 
     return apply
 

@@ -22,7 +22,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.texts import as_bytes, bounded_sample, held_out, stored, temporary_tables, text_function
+from martlet.llm.texts import as_bytes, bounded_sample, held_out, stored, temporary_tables, text_function, without
 
 TRAINING_DOCUMENTS = 20_000  # bound on the labelled documents that a model learns from
 LEARNED_STEMS = 200  # bound on the learned lexicon
@@ -150,6 +150,18 @@ def learn_from_labels(docs: DataFrame, labels: DataFrame, max_documents: int = T
         return learn_toxicity(labelled)
 
 
+def without_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without those that are more likely toxic than harmless; all columns are returned.
+
+    A null text is harmless.  Texts are scored here, in small batches, and not
+    when the result is read, so its reader needs no memory for them.
+    """
+    model, text = learn_from_labels(docs, labels), F.md5(F.col("text").cast("binary"))
+    scored = score_toxicity(docs.where("text is not null").select(text.alias("key"), "text"), model)
+    dropped = stored(scored.where("score >= 0.5").select("row.key").distinct(), "toxic", lasting=True)
+    return without(docs, F.coalesce(text, F.lit("")), dropped)
+
+
 def classify_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document for toxicity with a model learned from ``labels``.
 

@@ -67,6 +67,16 @@ def test_addresses_are_replaced(spark, folder):
     assert sorted(rows, key=str) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
+def test_results_are_read_without_python_processes(spark, folder, tokenizers, capsys, name):
+    """Texts go to Python in small batches only while a stage runs, not when its result is written."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    dict(corpus_pipeline.STAGES)[name](spark, docs, folder).explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan or "FileScan" in plan
+    assert "Python" not in plan and "ExistingRDD" not in plan
+
+
 def test_all_stages_in_order(spark, folder, tokenizers):
     packed = corpus_pipeline.run(spark, folder).collect()
     ids = [r["doc_id"] for r in packed]
